@@ -65,3 +65,25 @@ def feed_ingest_last_put_job(spark: SparkSession, base: str) -> DataFrame:
 def read_review_export(spark: SparkSession, path: str) -> DataFrame:
     """The review export CSV with inferred types, keeping the searchable columns."""
     return read_csv_inferred(spark, path).select(*REVIEW_EXPORT_COLUMNS)
+
+
+# DuckDB statements of what the feed jobs return, used to check the jobs.
+REVIEWS_FEED_SQL = """
+SELECT 'id:product-reviews:doc::' || id AS put,
+       {'doc_id': id, 'title': name,
+        'text': concat_ws(' ', coalesce(review_title, ''), coalesce(review_text, ''),
+                          coalesce(categories, ''))} AS fields
+FROM reviews
+"""
+
+FEED_INGEST_LAST_PUT_SQL = """
+SELECT 'id:product-reviews:doc::' || doc_id AS put, doc_id, title, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id
+                               ORDER BY review_date DESC NULLS LAST, text DESC NULLS LAST,
+                                        title DESC NULLS LAST) AS rn
+  FROM (SELECT id AS doc_id, name AS title, review_date,
+               concat_ws(' ', coalesce(review_title, ''), coalesce(review_text, ''),
+                         coalesce(categories, '')) AS text
+        FROM reviews))
+WHERE rn = 1
+"""

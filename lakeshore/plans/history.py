@@ -110,3 +110,22 @@ def session_history_build_job(spark: SparkSession, base: str,
     if not wh.read(failures).take(1):
         run_snapshot(wh, rows.where(F.col("ts").isNotNull()), run_ts)
     return wh.read(failures)
+
+
+# DuckDB statement of the first snapshot run, used to check the job.
+SNAPSHOT_INITIAL_SQL = """
+WITH j AS (SELECT c.userId, c.sessionId, c.channel, t.ts
+           FROM user_session_channel c JOIN session_timestamp t ON c.sessionId = t.sessionId),
+     d AS (SELECT * FROM (
+             SELECT *,
+                    row_number() OVER (PARTITION BY sessionId
+                                       ORDER BY ts ASC NULLS LAST, userId ASC NULLS LAST,
+                                                channel ASC NULLS LAST) AS row_num,
+                    count(*) OVER (PARTITION BY userId, sessionId, channel) AS duplicate_count
+             FROM j)
+           WHERE row_num = 1 AND duplicate_count = 1)
+SELECT userId, sessionId, channel, ts,
+       md5(sessionId || '|' || strftime(ts, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       ts AS updated_at, ts AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM d WHERE ts IS NOT NULL
+"""

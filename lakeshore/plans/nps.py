@@ -95,3 +95,27 @@ def _enforce_field_count(spark: SparkSession, path: str, rows: DataFrame) -> Dat
     if bad:
         raise ValueError(f"malformed CSV record: {bad[0][0]!r}")
     return rows
+
+
+# DuckDB statements of what the survey reports return, used to check the jobs.
+MONTHLY_NPS_SQL = """
+SELECT month,
+       CASE WHEN net = 0 THEN 0.0
+            ELSE sign(net) * ((2000 * abs(net) + n) // (2 * n)) / 10.0 END AS average_nps
+FROM (SELECT strftime(created, '%Y-%m') AS month,
+             sum(CASE WHEN score >= 9 THEN 1 WHEN score <= 6 THEN -1 ELSE 0 END) AS net,
+             count(*) AS n
+      FROM nps GROUP BY 1)
+"""
+
+NPS_NULL_AUDIT_SQL = """
+SELECT id, created, score FROM nps WHERE id IS NULL OR created IS NULL OR score IS NULL
+"""
+
+NPS_RANGE_AUDIT_SQL = """
+SELECT id, created, score FROM nps WHERE score < 0 OR score > 10
+"""
+
+NPS_DUPLICATE_ID_AUDIT_SQL = """
+SELECT id, count(*) AS n_rows FROM nps GROUP BY id HAVING count(*) > 1
+"""

@@ -152,3 +152,55 @@ def prices_daily_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "prices")
     table, _ = backfill_days(wh, read_table(spark, base, "quote_days"))
     return wh.read(table).select(*DAILY_COLUMNS)
+
+
+# DuckDB statements of what the price jobs return, used to check the jobs.
+SERIES_BARS_SQL = """
+WITH r AS (SELECT response_id, symbol, fetched_at, body::JSON -> 'Time Series (Daily)' AS s
+           FROM series_responses),
+     e AS (SELECT response_id, symbol, fetched_at, s, unnest(json_keys(s)) AS k
+           FROM r WHERE s IS NOT NULL AND json_type(s) = 'OBJECT')
+SELECT response_id, symbol, fetched_at, CAST(k AS DATE) AS date,
+       CAST((s -> k) ->> '1. open' AS DOUBLE) AS open,
+       CAST((s -> k) ->> '2. high' AS DOUBLE) AS high,
+       CAST((s -> k) ->> '3. low' AS DOUBLE) AS low,
+       CAST((s -> k) ->> '4. close' AS DOUBLE) AS close,
+       CAST((s -> k) ->> '5. volume' AS BIGINT) AS volume
+FROM e
+"""
+
+DAILY_SERIES_EXTRACT_SQL = f"""
+SELECT response_id, symbol, date, open, high, low, close, volume FROM ({SERIES_BARS_SQL})
+"""
+
+PRICE_HISTORY_MERGE_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM ({SERIES_BARS_SQL}))
+WHERE rn = 1
+"""
+
+LATEST_90_BARS_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM ({PRICE_HISTORY_MERGE_SQL}))
+WHERE rn <= 90
+"""
+
+PRICES_FULL_REFRESH_SQL = f"""
+WITH b AS ({SERIES_BARS_SQL}),
+     latest AS (SELECT symbol, arg_max(response_id, (fetched_at, response_id)) AS response_id
+                FROM (SELECT DISTINCT symbol, fetched_at, response_id FROM b) GROUP BY symbol),
+     chosen AS (SELECT b.* FROM b JOIN latest USING (symbol, response_id)),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM chosen)
+SELECT date, symbol, open, high, low, close, CAST(volume AS DOUBLE) AS volume FROM ranked WHERE rn <= 90
+"""
+
+PRICES_DAILY_BACKFILL_SQL = """
+WITH l AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY symbol, logical_date ORDER BY fetched_at DESC) AS rn
+             FROM quote_days) WHERE rn = 1),
+     bad AS (SELECT DISTINCT logical_date FROM l WHERE len(Close) = 0)
+SELECT logical_date AS date, Open[1] AS open, Close[1] AS close, High[1] AS high, Low[1] AS low,
+       Volume[1] AS volume, symbol
+FROM l WHERE logical_date NOT IN (SELECT logical_date FROM bad)
+"""

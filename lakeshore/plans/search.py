@@ -185,3 +185,136 @@ def semantic_search_with_encoder_job(spark: SparkSession, base: str, encoder=Non
         .persist(StorageLevel.MEMORY_AND_DISK)
     qs = embed_search_queries_job(spark, base, encoder)
     return semantic_search(spark, docs, doc_vecs, qs, k)
+
+
+# DuckDB statements of what the search jobs return, used to check the jobs.
+CORPUS_SQL = """
+SELECT doc_id, title, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id
+                               ORDER BY review_date DESC NULLS LAST, text DESC NULLS LAST,
+                                        title DESC NULLS LAST) AS rn
+  FROM (SELECT id AS doc_id, name AS title, review_date,
+               concat_ws(' ', coalesce(review_title, ''), coalesce(review_text, ''),
+                         coalesce(categories, '')) AS text
+        FROM reviews))
+WHERE rn = 1
+"""
+
+TERMS_SQL = "list_transform(regexp_extract_all({col}, '[\\pL\\pN]+'), lambda t: lower(t))"
+
+POSTINGS_SQL = f"""
+SELECT doc_id, field, term, count(*) AS tf FROM (
+  SELECT doc_id, 'title' AS field, unnest({TERMS_SQL.format(col='title')}) AS term FROM ({CORPUS_SQL})
+  UNION ALL
+  SELECT doc_id, 'text' AS field, unnest({TERMS_SQL.format(col='text')}) AS term FROM ({CORPUS_SQL}))
+GROUP BY ALL
+"""
+
+DOCUMENT_FREQUENCY_SQL = f"SELECT field, term, count(*) AS df FROM ({POSTINGS_SQL}) GROUP BY ALL"
+
+FIELD_LENGTHS_SQL = f"""
+SELECT doc_id, 'title' AS field, coalesce(len({TERMS_SQL.format(col='title')}), 0) AS len FROM ({CORPUS_SQL})
+UNION ALL
+SELECT doc_id, 'text' AS field, coalesce(len({TERMS_SQL.format(col='text')}), 0) AS len FROM ({CORPUS_SQL})
+"""
+
+QUERY_TERMS_SQL = f"""
+SELECT query_id, unnest(list_distinct({TERMS_SQL.format(col='query_text')})) AS term FROM search_queries
+"""
+
+QUERY_TERM_MATCH_SQL = f"""
+SELECT q.query_id, p.doc_id, count(DISTINCT q.term) AS matched_terms
+FROM ({QUERY_TERMS_SQL}) q JOIN ({POSTINGS_SQL}) p USING (term) GROUP BY ALL
+"""
+
+
+def bm25_sql(require_all: bool, k: int = 5) -> str:
+    """BM25 top-k per query (k1 = 1.2, b = 0.75)."""
+    having = "WHERE m = n_terms" if require_all else ""
+    return f"""
+WITH corpus AS ({CORPUS_SQL}),
+     post AS ({POSTINGS_SQL}),
+     df AS (SELECT field, term, count(*) AS df FROM post GROUP BY ALL),
+     lens AS ({FIELD_LENGTHS_SQL}),
+     avgl AS (SELECT field, avg(len) AS avglen FROM lens GROUP BY field),
+     n AS (SELECT count(*) AS n_docs FROM corpus),
+     q AS ({QUERY_TERMS_SQL}),
+     qn AS (SELECT query_id, count(*) AS n_terms FROM q GROUP BY query_id),
+     s AS (SELECT q.query_id, p.doc_id, q.term,
+                  ln(1 + (n.n_docs - df.df + 0.5) / (df.df + 0.5))
+                    * p.tf * 2.2 / (p.tf + 1.2 * (0.25 + 0.75 * l.len / a.avglen)) AS s
+           FROM q JOIN post p USING (term) JOIN df USING (field, term)
+                JOIN lens l USING (doc_id, field) JOIN avgl a USING (field), n),
+     per AS (SELECT query_id, doc_id, sum(s) AS score, count(DISTINCT term) AS m
+             FROM s GROUP BY ALL),
+     ranked AS (SELECT per.*, qn.n_terms,
+                       row_number() OVER (PARTITION BY per.query_id ORDER BY round(score, 6) DESC, doc_id)
+                         AS rank
+                FROM per JOIN qn USING (query_id) {having})
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, title, score
+FROM ranked JOIN corpus USING (doc_id) WHERE rank <= {k}
+"""
+
+
+USABLE_VECTORS_SQL = f"""
+SELECT doc_id, CAST(embedding AS DOUBLE[]) AS embedding FROM review_vectors
+WHERE doc_id IN (SELECT doc_id FROM ({CORPUS_SQL})) AND embedding IS NOT NULL
+  AND list_max(list_transform(embedding, lambda x: abs(x))) > 0
+"""
+
+
+def nearest_sql(k: int) -> str:
+    """Exact top-k documents per query vector by angular closeness."""
+    return f"""
+WITH v AS ({USABLE_VECTORS_SQL}),
+     q AS (SELECT query_id, CAST(query_vector AS DOUBLE[]) AS qv FROM search_queries
+           WHERE query_vector IS NOT NULL AND list_max(list_transform(query_vector, lambda x: abs(x))) > 0),
+     p AS (SELECT query_id, doc_id,
+                  1 / (1 + acos(greatest(-1.0, least(1.0, list_cosine_similarity(qv, embedding)))))
+                    AS closeness
+           FROM q, v),
+     r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(closeness, 6) DESC, doc_id)
+                       AS rank FROM p)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, closeness FROM r WHERE rank <= {k}
+"""
+
+
+SEMANTIC_SEARCH_SQL = f"""
+SELECT n.query_id, n.rank, n.doc_id, c.title, n.closeness
+FROM ({nearest_sql(5)}) n JOIN ({CORPUS_SQL}) c USING (doc_id)
+"""
+
+DOC_LOOKUP_SQL = f"""
+WITH c AS ({CORPUS_SQL}),
+     m AS (SELECT q.query_id, c.doc_id, c.title, c.text,
+                  row_number() OVER (PARTITION BY q.query_id
+                                     ORDER BY (c.doc_id = q.anchor_doc_id) DESC, c.doc_id) AS rn
+           FROM search_queries q JOIN c ON lower(c.doc_id) = lower(q.anchor_doc_id))
+SELECT m.query_id, m.doc_id, m.title, m.text, v.embedding
+FROM m LEFT JOIN review_vectors v USING (doc_id) WHERE rn = 1
+"""
+
+RECOMMEND_SIMILAR_SQL = f"""
+WITH v AS ({USABLE_VECTORS_SQL}),
+     c AS ({CORPUS_SQL}),
+     seeds AS (SELECT l.query_id, v.embedding AS sv FROM ({DOC_LOOKUP_SQL}) l JOIN v USING (doc_id)),
+     p AS (SELECT s.query_id, v.doc_id,
+                  1 / (1 + acos(greatest(-1.0, least(1.0, list_cosine_similarity(s.sv, v.embedding)))))
+                    AS closeness
+           FROM seeds s, v),
+     r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(closeness, 6) DESC, doc_id)
+                       AS rank FROM p)
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.doc_id, c.title, c.text, r.closeness
+FROM r JOIN c USING (doc_id) WHERE rank <= 5
+"""
+
+SIMILAR_ITEMS_SQL = f"""
+WITH v AS ({USABLE_VECTORS_SQL}),
+     p AS (SELECT a.doc_id, b.doc_id AS similar_doc_id,
+                  1 / (1 + acos(greatest(-1.0, least(1.0, list_cosine_similarity(a.embedding, b.embedding)))))
+                    AS closeness
+           FROM v a, v b WHERE a.doc_id <> b.doc_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(closeness, 6) DESC, similar_doc_id)
+                       AS rank FROM p)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, similar_doc_id, closeness FROM r WHERE rank <= 5
+"""

@@ -170,3 +170,81 @@ def session_atomic_load_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if n.endswith("_job")] + ["load_sessions", "session_summary_refresh", "FILE_COLS"]
+
+
+# DuckDB statements of what the session models return, used to check the jobs.
+SESSION_JOIN_SQL = """
+SELECT c.userId, c.sessionId, c.channel, t.ts
+FROM user_session_channel c JOIN session_timestamp t ON c.sessionId = t.sessionId
+"""
+
+STAGE_SESSION_CHANNEL_SQL = """
+SELECT userId, sessionId, channel FROM user_session_channel WHERE sessionId IS NOT NULL
+"""
+
+STAGE_SESSION_TIMESTAMP_SQL = """
+SELECT sessionId, ts FROM session_timestamp WHERE sessionId IS NOT NULL
+"""
+
+SESSION_ROW_NUMBER_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY sessionId
+                             ORDER BY ts ASC NULLS LAST, userId ASC NULLS LAST, channel ASC NULLS LAST) AS row_num
+FROM ({SESSION_JOIN_SQL})
+"""
+
+SESSION_DUPLICATE_COUNT_SQL = f"""
+SELECT *, count(*) OVER (PARTITION BY userId, sessionId, channel) AS duplicate_count
+FROM ({SESSION_JOIN_SQL})
+"""
+
+SESSION_DEDUP_SUMMARY_SQL = f"""
+SELECT * FROM (
+  SELECT *,
+         row_number() OVER (PARTITION BY sessionId
+                            ORDER BY ts ASC NULLS LAST, userId ASC NULLS LAST, channel ASC NULLS LAST) AS row_num,
+         count(*) OVER (PARTITION BY userId, sessionId, channel) AS duplicate_count
+  FROM ({SESSION_JOIN_SQL}))
+WHERE row_num = 1 AND duplicate_count = 1
+"""
+
+SESSION_NOT_NULL_TEST_SQL = """
+SELECT userId, channel FROM user_session_channel WHERE sessionId IS NULL
+"""
+
+SESSION_UNIQUE_TEST_SQL = f"""
+SELECT sessionId, count(*) AS n_rows FROM ({SESSION_JOIN_SQL})
+WHERE sessionId IS NOT NULL GROUP BY sessionId HAVING count(*) > 1
+"""
+
+WEEKLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start, count(DISTINCT userId) AS active_users
+FROM ({SESSION_JOIN_SQL}) WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_ACTIVE_USERS_SQL = f"""
+SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT userId) AS active_users
+FROM ({SESSION_JOIN_SQL}) WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+SESSION_COLUMN_CONTRACT_SQL = """
+SELECT userId, sessionId, channel, 'userId_null' AS rule FROM user_session_channel WHERE userId IS NULL
+UNION ALL
+SELECT userId, sessionId, channel, 'sessionId_length' FROM user_session_channel WHERE length(sessionId) > 32
+UNION ALL
+SELECT userId, sessionId, channel, 'channel_length' FROM user_session_channel WHERE length(channel) > 32
+"""
+
+SESSION_LOAD_DEDUP_SUMMARY_SQL = f"""
+WITH c AS (SELECT * FROM user_session_channel
+           WHERE userId IS NOT NULL AND coalesce(length(sessionId), 0) <= 32
+             AND coalesce(length(channel), 0) <= 32),
+     t AS (SELECT * FROM session_timestamp WHERE coalesce(length(sessionId), 0) <= 32),
+     j AS (SELECT c.userId, c.sessionId, c.channel, t.ts FROM c JOIN t ON c.sessionId = t.sessionId)
+SELECT * FROM (
+  SELECT *,
+         row_number() OVER (PARTITION BY sessionId
+                            ORDER BY ts ASC NULLS LAST, userId ASC NULLS LAST, channel ASC NULLS LAST) AS row_num,
+         count(*) OVER (PARTITION BY userId, sessionId, channel) AS duplicate_count
+  FROM j)
+WHERE row_num = 1 AND duplicate_count = 1
+"""

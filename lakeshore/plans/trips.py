@@ -221,3 +221,35 @@ def trip_rows_delete_job(spark: SparkSession, base: str, day: dt.date | str | No
             day = source.agg(F.max(F.to_date("start_time"))).first()[0]
         wh.delete_rows(trips, F.to_date(F.col("start_time")) == F.lit(day).cast("date"))
     return wh.read(trips).select(*TRIP_FIELDS)
+
+
+# DuckDB statements of what the trip reports return, used to check the jobs.
+HOURLY_TRIP_REPORT_SQL = """
+WITH t AS (
+  SELECT start_time, trip_duration,
+         pow(sin(radians(end_station_lat - start_station_lat) / 2), 2)
+           + cos(radians(start_station_lat)) * cos(radians(end_station_lat))
+             * pow(sin(radians(end_station_lon - start_station_lon) / 2), 2) AS h
+  FROM trip_data)
+SELECT strftime(start_time, '%H') AS hour,
+       count(*) AS total_count_of_trips,
+       avg(trip_duration / 60.0) AS avg_duration_mins,
+       avg(2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END))) AS avg_distance_kms
+FROM t GROUP BY 1
+"""
+
+TRIP_ENRICH_SQL = """
+WITH t AS (
+  SELECT id, start_time, trip_duration,
+         pow(sin(radians(end_station_lat - start_station_lat) / 2), 2)
+           + cos(radians(start_station_lat)) * cos(radians(end_station_lat))
+             * pow(sin(radians(end_station_lon - start_station_lon) / 2), 2) AS h
+  FROM trip_data)
+SELECT id, start_time, strftime(start_time, '%H') AS hour, trip_duration / 60.0 AS duration_mins,
+       2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)) AS distance_km
+FROM t
+"""
+
+STAGE_FILE_LISTING_SQL = """
+SELECT DISTINCT file_path, file_size, modified_at FROM staged_trip_lines
+"""
