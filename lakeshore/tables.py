@@ -140,9 +140,14 @@ class Warehouse:
         return StagedLoad(table, load_id, location)
 
     def commit(self, staged: list[StagedLoad]) -> None:
-        """Make staged loads visible, each as one new partition."""
+        """Make staged loads visible, each as one new partition.
+
+        A load id that is already registered is left as it is, so committing
+        the same deterministic load id twice (a retried stream batch) adds
+        its rows once.
+        """
         for s in staged:
-            self.spark.sql(f"ALTER TABLE {s.table} ADD PARTITION ({LOAD_ID}='{s.load_id}') "
+            self.spark.sql(f"ALTER TABLE {s.table} ADD IF NOT EXISTS PARTITION ({LOAD_ID}='{s.load_id}') "
                            f"LOCATION '{s.location}'")
         for table in {s.table for s in staged}:
             self.spark.catalog.refreshTable(table)
@@ -152,9 +157,9 @@ class Warehouse:
         self.commit([self.stage(table, df, load_id)])
         return load_id
 
-    def atomic_load(self, frames_by_table: dict[str, DataFrame]) -> str:
+    def atomic_load(self, frames_by_table: dict[str, DataFrame], load_id: str | None = None) -> str:
         """Append to several tables so that a failure in any write changes none."""
-        load_id = new_load_id()
+        load_id = load_id or new_load_id()
         staged = [self.stage(t, df, load_id) for t, df in frames_by_table.items()]
         self.commit(staged)
         return load_id
