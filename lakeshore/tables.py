@@ -168,8 +168,17 @@ class Warehouse:
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
         columns = [f.name for f in self.read(table).schema.fields]
-        (df.select(*columns).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(table, overwrite=True))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key, None)
+        # insertInto takes the overwrite mode from the session, not from writer options.
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*columns).write.insertInto(table, overwrite=True)
+        finally:
+            if previous is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, previous)
         self.spark.catalog.refreshTable(table)
 
     # ---------------------------------------------------------------- delete
