@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.operators import prices
 from lakeshore.schemas import DAILY_PRICE_SCHEMA
@@ -100,25 +101,45 @@ def default_day(quotes: DataFrame) -> dt.date:
     return ok
 
 
-def price_table(wh: Warehouse) -> str:
-    """The daily price table, partitioned by date (created if absent)."""
-    table = wh.table("raw", "stock_price")
-    schema = DAILY_PRICE_SCHEMA
-    wh.create_table(table, schema, partition_by=["date"])
+def price_table(wh: Warehouse, name: str = "stock_price") -> str:
+    """The daily price table, partitioned by month (created if absent).
+
+    Month partitions stay a useful size (a day holds one row per symbol); a
+    day is replaced by rewriting the partition of its month.
+    """
+    table = wh.table("raw", name)
+    schema = T.StructType(list(DAILY_PRICE_SCHEMA.fields) + [T.StructField("month", T.StringType())])
+    wh.create_table(table, schema, partition_by=["month"])
     return table
 
 
+def replace_days(wh: Warehouse, table: str, bars: DataFrame) -> None:
+    """Replace the rows of every (day) present in ``bars``, keeping all other days.
+
+    The months touched are rewritten with their other days' stored rows plus
+    the new bars.  The merge reads the partitions it replaces, so it is
+    checkpointed to the shared checkpoint folder before the overwrite; the
+    overwrite swaps whole month partitions when the job commits.
+    """
+    new = bars.withColumn("month", F.date_format("date", "yyyy-MM"))
+    days = new.select("date", "month").distinct()
+    old = (wh.read(table).join(days.select("month").distinct(), "month", "left_semi")
+           .join(days.select("date"), "date", "left_anti"))
+    merged = old.unionByName(new.select(*old.columns))
+    wh.overwrite_partitions(table, merged.checkpoint(eager=True))
+
+
 def replace_day(wh: Warehouse, quotes: DataFrame, day) -> str:
     """Delete one logical day and insert its bars, as one atomic step.
 
     For each symbol fetched that day the latest fetch wins; if any latest fetch
-    has no bar the write fails and the table keeps its old rows.  Rerunning a
-    day gives the same table.
+    has no bar the job fails before anything is written and the table keeps
+    its old rows.  Rerunning a day gives the same table.
     """
     table = price_table(wh)
     first = quote_src.first_bars(quote_src.day_range(quotes, day))
     rows = prices.daily_bars_or_fail(prices.latest_fetch_per_symbol_day(first))
-    wh.overwrite_partitions(table, rows)
+    replace_days(wh, table, rows)
     return table
 
 
@@ -137,14 +158,14 @@ def backfill_days(wh: Warehouse, quotes: DataFrame) -> tuple[str, str]:
     date order one by one and running them together give the same table.
     Here one job computes every day's bars, days where some symbol's latest
     fetch has no bar are recorded as failed and add nothing, and all other
-    days are written in one dynamic partition overwrite.
+    days are written in one overwrite of their month partitions.
     """
     table = price_table(wh)
     failed_table = wh.table("audit", "stock_price_failed_days")
     latest = prices.latest_fetch_per_symbol_day(quote_src.first_bars(quotes))
     bars, failed = prices.split_days(latest)
     wh.replace_table(failed_table, failed)
-    wh.overwrite_partitions(table, bars)
+    replace_days(wh, table, bars)
     return table, failed_table
 
 

@@ -77,28 +77,30 @@ def nps_monthly_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- upsert streams
 def quote_upsert_stream(wh: Warehouse, quotes: DataFrame, checkpoint: str) -> str:
-    """Upsert first bars into the daily price table as downloads arrive.
+    """Upsert first bars into a daily price table as downloads arrive.
 
     Downloads without a bar are skipped.  Each batch keeps its latest fetch per
-    (symbol, day), merges with the stored rows of the same days and rewrites
-    only those day partitions, so a late re-fetch replaces an earlier one in
-    whichever order they arrive.
+    (symbol, day), merges it with the stored rows of the months it touches
+    (the later fetch wins) and rewrites only those month partitions, so a late
+    re-fetch replaces an earlier one in whichever order they arrive, and a
+    retried batch gives the same table.
     """
     table = wh.table("raw", "stock_price_upserts")
-    schema = T.StructType([T.StructField("open", T.DoubleType()), T.StructField("close", T.DoubleType()),
-                           T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
-                           T.StructField("volume", T.LongType()), T.StructField("symbol", T.StringType()),
+    schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("open", T.DoubleType()),
+                           T.StructField("close", T.DoubleType()), T.StructField("high", T.DoubleType()),
+                           T.StructField("low", T.DoubleType()), T.StructField("volume", T.LongType()),
+                           T.StructField("symbol", T.StringType()),
                            T.StructField("fetched_at", T.TimestampNTZType()),
-                           T.StructField("date", T.DateType())])
-    wh.create_table(table, schema, partition_by=["date"])
+                           T.StructField("month", T.StringType())])
+    wh.create_table(table, schema, partition_by=["month"])
+    cols = ["open", "close", "high", "low", "volume", "fetched_at", "month"]
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         bars = quote_src.first_bars(batch).where(F.col("n_bars") > 0)
-        new = prices.latest_fetch_per_symbol_day(bars).withColumnRenamed("logical_date", "date")
-        days = new.select("date").distinct()
-        old = wh.read(table).join(days, "date", "left_semi")
-        cols = ["open", "close", "high", "low", "volume", "fetched_at"]
-        merged = prices.latest_per_key(old.unionByName(new.select(*cols, "symbol", "date")),
+        new = (prices.latest_fetch_per_symbol_day(bars).withColumnRenamed("logical_date", "date")
+               .withColumn("month", F.date_format("date", "yyyy-MM")))
+        old = wh.read(table).join(new.select("month").distinct(), "month", "left_semi")
+        merged = prices.latest_per_key(old.unionByName(new.select(*old.columns)),
                                        ["symbol", "date"], ["fetched_at"], cols)
         # The merge reads the partitions it replaces, so it is checkpointed first.
         wh.overwrite_partitions(table, merged.checkpoint(eager=True))

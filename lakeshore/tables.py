@@ -172,8 +172,11 @@ class Warehouse:
         previous = self.spark.conf.get(key, None)
         # insertInto takes the overwrite mode from the session, not from writer options.
         self.spark.conf.set(key, "dynamic")
+        # Rebalancing on the partition columns writes one file per small
+        # partition; adaptive execution splits a partition that is too large.
+        parts = self.partition_columns(table)
         try:
-            df.select(*columns).write.insertInto(table, overwrite=True)
+            df.select(*columns).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
         finally:
             if previous is None:
                 self.spark.conf.unset(key)
