@@ -239,7 +239,8 @@ def session_summary_stream(wh: Warehouse, channels: DataFrame, timestamps: DataF
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         changed = batch.select("sessionId").distinct()
-        kept = wh.read(table).join(changed, "sessionId", "left_anti")
+        kept = wh.read(table).join(changed, "sessionId", "left_anti") \
+            .select("userId", "sessionId", "channel", "ts")
         now = batch.where("present").select("userId", "sessionId", "channel", "ts")
         wh.replace_table(table, kept.unionByName(now))
     run_available(status.writeStream.outputMode("update").foreachBatch(write), checkpoint)

@@ -26,3 +26,37 @@ def test_stream_resumes_without_loss_or_repeat(spark):
     expected = sorted((tuple(r) for r in monthly_nps(spark.createDataFrame(first + later, SCHEMA)).collect()),
                       key=repr)
     assert got == expected
+
+
+def test_session_summary_stream_over_several_batches(spark):
+    from lakeshore.operators.sessions import dedup_session_summary
+    from lakeshore.streaming.jobs import session_summary_stream
+
+    c_schema = "userId long, sessionId string, channel string"
+    t_schema = "sessionId string, ts timestamp_ntz"
+    t1, t2 = dt.datetime(2024, 6, 1, 9), dt.datetime(2024, 6, 2, 9)
+    channel_batches = [
+        [(1, "a", "web"), (2, "b", "web"), (3, "c", "web"), (5, "e", "b"), (None, "f", None)],
+        [(3, "c", "web"), (4, "d", "app"), (5, "e", "b"), (6, "g", "x")],
+        [(0, "e", "a"), (7, None, "web")],
+    ]
+    stamp_batches = [
+        [("a", t1), ("b", t1), ("c", t1), ("e", t1), ("f", None)],
+        [("b", t2), ("d", t1)],
+        [("g", t1), (None, t1)],
+    ]
+    landing_c, landing_t = scratch_path(spark, "landing-c"), scratch_path(spark, "landing-t")
+    checkpoint = scratch_path(spark, "checkpoint")
+    wh = Warehouse.scratch(spark, "s")
+    for i, (cb, tb) in enumerate(zip(channel_batches, stamp_batches)):
+        spark.createDataFrame(cb, c_schema).write.parquet(f"{landing_c}/part={i}")
+        spark.createDataFrame(tb, t_schema).write.parquet(f"{landing_t}/part={i}")
+        channels = spark.readStream.schema(c_schema).option("recursiveFileLookup", "true").parquet(landing_c)
+        stamps = spark.readStream.schema(t_schema).option("recursiveFileLookup", "true").parquet(landing_t)
+        table = session_summary_stream(wh, channels, stamps, checkpoint)
+    got = sorted((tuple(r) for r in wh.read(table).collect()), key=repr)
+    all_c = spark.createDataFrame([r for b in channel_batches for r in b], c_schema)
+    all_t = spark.createDataFrame([r for b in stamp_batches for r in b], t_schema)
+    expected = sorted((tuple(r) for r in dedup_session_summary(all_c, all_t)
+                       .select("userId", "sessionId", "channel", "ts").collect()), key=repr)
+    assert got == expected
