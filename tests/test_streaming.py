@@ -60,3 +60,28 @@ def test_session_summary_stream_over_several_batches(spark):
     expected = sorted((tuple(r) for r in dedup_session_summary(all_c, all_t)
                        .select("userId", "sessionId", "channel", "ts").collect()), key=repr)
     assert got == expected
+
+
+def test_quote_upsert_latest_fetch_wins_in_any_arrival_order(spark):
+    from lakeshore.streaming.jobs import quote_upsert_stream
+
+    schema = ("symbol string, logical_date date, fetched_at timestamp_ntz, Open array<double>, "
+              "Close array<double>, High array<double>, Low array<double>, Volume array<bigint>")
+    d1, d2 = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
+    early, late = dt.datetime(2024, 2, 1, 2, 30), dt.datetime(2024, 5, 1, 2, 30)
+    batches = [
+        [("AAAAA", d1, late, [2.0], [2.5], [3.0], [1.0], [200]),      # a late re-fetch arrives first
+         ("BBBBB", d2, early, [5.0], [float("nan")], [6.0], [4.0], [50])],
+        [("AAAAA", d1, early, [1.0], [1.5], [2.0], [0.5], [100]),
+         ("AAAAA", d2, early, [], [], [], [], [])],                     # no bar: skipped
+    ]
+    landing, checkpoint = scratch_path(spark, "landing-q"), scratch_path(spark, "checkpoint")
+    wh = Warehouse.scratch(spark, "q")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{landing}/part={i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        table = quote_upsert_stream(wh, stream, checkpoint)
+    got = {(r["symbol"], r["date"]): r for r in wh.read(table).collect()}
+    assert set(got) == {("AAAAA", d1), ("BBBBB", d2)}
+    assert got[("AAAAA", d1)]["open"] == 2.0 and got[("AAAAA", d1)]["volume"] == 200
+    assert got[("BBBBB", d2)]["close"] != got[("BBBBB", d2)]["close"]
