@@ -129,3 +129,15 @@ SELECT userId, sessionId, channel, ts,
        ts AS updated_at, ts AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
 FROM d WHERE ts IS NOT NULL
 """
+
+# DuckDB statement of the data-test failures of the session summary model.
+SESSION_HISTORY_BUILD_SQL = """
+WITH m AS (SELECT c.userId, c.sessionId, c.channel, t.ts
+           FROM (SELECT * FROM user_session_channel WHERE sessionId IS NOT NULL) c
+           JOIN (SELECT * FROM session_timestamp WHERE sessionId IS NOT NULL) t ON c.sessionId = t.sessionId)
+SELECT 'unique' AS test_name, sessionId, count(*) AS n_rows FROM m
+WHERE sessionId IS NOT NULL GROUP BY sessionId HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null' AS test_name, NULL AS sessionId, count(*) AS n_rows FROM m
+WHERE sessionId IS NULL HAVING count(*) > 0
+"""

@@ -225,3 +225,27 @@ SELECT logical_date AS date, Open[1] AS open, Close[1] AS close, High[1] AS high
        Volume[1] AS volume, symbol
 FROM l WHERE logical_date NOT IN (SELECT logical_date FROM bad)
 """
+
+LATEST_FETCH_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, logical_date ORDER BY fetched_at DESC) AS rn
+  FROM quote_days)
+WHERE rn = 1
+"""
+
+DEFAULT_DAY_SQL = f"""
+SELECT max(logical_date) FROM (
+  SELECT logical_date FROM ({LATEST_FETCH_SQL}) GROUP BY logical_date HAVING min(len(Close)) > 0)
+"""
+
+DAY_RANGE_EXTRACT_SQL = f"""
+SELECT symbol, fetched_at, CAST(len(Close) AS INTEGER) AS n_bars, Open[1] AS open, Close[1] AS close,
+       High[1] AS high, Low[1] AS low, Volume[1] AS volume
+FROM quote_days WHERE logical_date = ({DEFAULT_DAY_SQL})
+"""
+
+PRICES_DAILY_REPLACE_SQL = f"""
+SELECT logical_date AS date, Open[1] AS open, Close[1] AS close, High[1] AS high, Low[1] AS low,
+       Volume[1] AS volume, symbol
+FROM ({LATEST_FETCH_SQL}) WHERE logical_date = ({DEFAULT_DAY_SQL})
+"""

@@ -318,3 +318,11 @@ WITH v AS ({USABLE_VECTORS_SQL}),
                        AS rank FROM p)
 SELECT doc_id, CAST(rank AS INTEGER) AS rank, similar_doc_id, closeness FROM r WHERE rank <= 5
 """
+
+SEARCH_REQUEST_BATCH_SQL = f"""
+SELECT query_id, 'keyword' AS kind, rank, doc_id, title, score FROM ({bm25_sql(require_all=False)})
+UNION ALL
+SELECT query_id, 'semantic' AS kind, rank, doc_id, title, closeness AS score FROM ({SEMANTIC_SEARCH_SQL})
+UNION ALL
+SELECT query_id, 'similar' AS kind, rank, doc_id, title, closeness AS score FROM ({RECOMMEND_SIMILAR_SQL})
+"""

@@ -253,3 +253,11 @@ FROM t
 STAGE_FILE_LISTING_SQL = """
 SELECT DISTINCT file_path, file_size, modified_at FROM staged_trip_lines
 """
+
+TRIP_ROWS_DELETE_SQL = """
+SELECT trip_duration, start_time, stop_time, start_station_id, start_station_name, start_station_lat,
+       start_station_lon, end_station_id, end_station_name, end_station_lat, end_station_lon, id,
+       membership, user_type, birth_year, gender
+FROM trip_data
+WHERE NOT coalesce(CAST(start_time AS DATE) = (SELECT max(CAST(start_time AS DATE)) FROM trip_data), false)
+"""

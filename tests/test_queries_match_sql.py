@@ -10,6 +10,11 @@ CASES = [
     (trips.hourly_trip_report_job, trips.HOURLY_TRIP_REPORT_SQL),
     (trips.trip_enrich_job, trips.TRIP_ENRICH_SQL),
     (trips.stage_file_listing_job, trips.STAGE_FILE_LISTING_SQL),
+    (trips.trip_rows_delete_job, trips.TRIP_ROWS_DELETE_SQL),
+    (prices.day_range_extract_job, prices.DAY_RANGE_EXTRACT_SQL),
+    (prices.prices_daily_replace_job, prices.PRICES_DAILY_REPLACE_SQL),
+    (history.session_history_build_job, history.SESSION_HISTORY_BUILD_SQL),
+    (search.search_request_batch_job, search.SEARCH_REQUEST_BATCH_SQL),
     (nps.monthly_nps_job, nps.MONTHLY_NPS_SQL),
     (nps.nps_load_audit_summary_job, nps.MONTHLY_NPS_SQL),
     (nps.nps_null_audit_job, nps.NPS_NULL_AUDIT_SQL),
