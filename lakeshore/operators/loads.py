@@ -58,19 +58,28 @@ class LoadReport:
     files_loaded: DataFrame
 
 
-def repair_loaded_files(wh: Warehouse, table: str) -> str | None:
-    """Record files whose rows are in the table but missing from the record."""
-    rows = wh.read(table)
-    record = wh.read(loaded_files_table(table))
-    missing = (rows.groupBy(*FILE_COLS).agg(F.count(F.lit(1)).alias("n_rows"))
-               .join(record, (F.col("_file_path") == F.col("file_path"))
-                     & (F.col("_file_size") == F.col("file_size"))
-                     & (F.col("_file_modified_at") == F.col("modified_at")), "left_anti")
-               .select(F.col("_file_path").alias("file_path"), F.col("_file_size").alias("file_size"),
-                       F.col("_file_modified_at").alias("modified_at"), "n_rows"))
-    if missing.take(1):
-        return wh.append(loaded_files_table(table), missing)
-    return None
+def _load_ids(wh: Warehouse, table: str) -> set[str]:
+    """Load ids registered for a table (catalog metadata only)."""
+    rows = wh.spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return {r[0].split("=", 1)[1] for r in rows}
+
+
+def repair_loaded_files(wh: Warehouse, table: str) -> list[str]:
+    """Record files whose rows were committed but whose file record was not.
+
+    Rows and their file record share a load id, so loads missing from the
+    record are found from partition metadata alone; only their partitions
+    are scanned.  Each repaired record takes the load id of its rows.
+    """
+    record_table = loaded_files_table(table)
+    missing = sorted(_load_ids(wh, table) - _load_ids(wh, record_table))
+    for load_id in missing:
+        rows = wh.read(table).where(F.col(LOAD_ID) == load_id)
+        files = (rows.groupBy(*FILE_COLS).agg(F.count(F.lit(1)).alias("n_rows"))
+                 .select(F.col("_file_path").alias("file_path"), F.col("_file_size").alias("file_size"),
+                         F.col("_file_modified_at").alias("modified_at"), "n_rows"))
+        wh.append(record_table, files, load_id=load_id)
+    return missing
 
 
 def copy_into(wh: Warehouse, table: str, records: DataFrame, files: DataFrame,
