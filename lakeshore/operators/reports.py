@@ -61,6 +61,19 @@ def hourly_trip_report(trips: DataFrame) -> DataFrame:
     return finish_hourly_report(hourly_trip_partials(trips))
 
 
+def station_trip_report(trips: DataFrame) -> DataFrame:
+    """Trips, mean minutes and mean km per start station (NULL station is a group).
+
+    Station popularity is skewed; partial aggregation reduces even the busiest
+    station to one row per task before the shuffle.
+    """
+    minutes = duration_minutes(F.col("trip_duration"))
+    return (trips.groupBy("start_station_id")
+            .agg(F.count(F.lit(1)).alias("total_count_of_trips"),
+                 F.avg(minutes).alias("avg_duration_mins"),
+                 F.avg(trip_distance_km(trips)).alias("avg_distance_kms")))
+
+
 def nps_partials(responses: DataFrame) -> DataFrame:
     """Per month label: the summed promoter/detractor weight and the row count."""
     return (responses.groupBy(month_label(F.col("created")).alias("month"))

@@ -30,6 +30,11 @@ def hourly_trip_report_job(spark: SparkSession, base: str) -> DataFrame:
     return reports.hourly_trip_report(read_table(spark, base, "trip_data"))
 
 
+def trip_station_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Trips started, mean minutes and mean km per start station."""
+    return reports.station_trip_report(read_table(spark, base, "trip_data"))
+
+
 def trip_enrich_job(spark: SparkSession, base: str) -> DataFrame:
     """Every trip with hour label, duration in minutes and distance in km."""
     return reports.enrich_trips(read_table(spark, base, "trip_data"))
@@ -261,3 +266,15 @@ SELECT trip_duration, start_time, stop_time, start_station_id, start_station_nam
 FROM trip_data
 WHERE NOT coalesce(CAST(start_time AS DATE) = (SELECT max(CAST(start_time AS DATE)) FROM trip_data), false)
 """
+
+TRIP_STATION_REPORT_SQL = """
+WITH t AS (
+  SELECT start_station_id, trip_duration,
+         pow(sin(radians(end_station_lat - start_station_lat) / 2), 2)
+           + cos(radians(start_station_lat)) * cos(radians(end_station_lat))
+             * pow(sin(radians(end_station_lon - start_station_lon) / 2), 2) AS h
+  FROM trip_data)
+SELECT start_station_id, count(*) AS total_count_of_trips, avg(trip_duration / 60.0) AS avg_duration_mins,
+       avg(2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END))) AS avg_distance_kms
+FROM t GROUP BY 1
+"""

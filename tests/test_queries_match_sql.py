@@ -9,6 +9,7 @@ from oracle import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 CASES = [
     (trips.hourly_trip_report_job, trips.HOURLY_TRIP_REPORT_SQL),
     (trips.trip_enrich_job, trips.TRIP_ENRICH_SQL),
+    (trips.trip_station_report_job, trips.TRIP_STATION_REPORT_SQL),
     (trips.stage_file_listing_job, trips.STAGE_FILE_LISTING_SQL),
     (trips.trip_rows_delete_job, trips.TRIP_ROWS_DELETE_SQL),
     (prices.day_range_extract_job, prices.DAY_RANGE_EXTRACT_SQL),
