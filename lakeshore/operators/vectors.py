@@ -50,11 +50,15 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def _local_top_k(query_keys, q: np.ndarray, k: int, exclude_self: bool,
-                 dim: int, probe: dict | None):
-    """mapInPandas function: per document batch, the top ``k`` per query."""
+def _local_top_k(chunk, k: int, exclude_self: bool, dim: int):
+    """mapInPandas function: per document batch, the top ``k`` per query.
+
+    ``chunk`` is a broadcast of (query keys, unit query matrix, allowed
+    clusters or None), sent once per executor rather than with every task.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        query_keys, q, allowed_clusters = chunk.value
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -69,8 +73,8 @@ def _local_top_k(query_keys, q: np.ndarray, k: int, exclude_self: bool,
             if exclude_self:
                 rounded = np.where(np.asarray(query_keys, dtype=object)[:, None] == ids[None, :],
                                    -np.inf, rounded)
-            if probe is not None:
-                allowed = probe["allowed"][:, pdf["cluster"].to_numpy()]
+            if allowed_clusters is not None:
+                allowed = allowed_clusters[:, pdf["cluster"].to_numpy()]
                 rounded = np.where(allowed, rounded, -np.inf)
             kk = min(k, rounded.shape[1])
             kth = -np.partition(-rounded, kk - 1, axis=1)[:, kk - 1]
@@ -121,11 +125,10 @@ def nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame,
     doc_cols = ["doc_id", "embedding"] + (["cluster"] if probe is not None else [])
     parts = []
     for keys, q, dim in _query_chunks(spark, qs, key_col, vec_col):
-        chunk_probe = None
-        if probe is not None:
-            chunk_probe = {"allowed": probe["allowed_for"](q)}
+        allowed = probe["allowed_for"](q) if probe is not None else None
+        chunk = spark.sparkContext.broadcast((keys, q, allowed))
         parts.append(docs.select(*doc_cols).mapInPandas(
-            _local_top_k(keys, q, k, exclude_self, dim, chunk_probe), out_schema))
+            _local_top_k(chunk, k, exclude_self, dim), out_schema))
     if not parts:
         return spark.createDataFrame([], T.StructType([
             T.StructField(key_col, key_type), T.StructField("rank", T.IntegerType()),
