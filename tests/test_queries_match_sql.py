@@ -79,3 +79,13 @@ def test_copy_once_and_forced(spark, sf001):
     once = {r["file_path"]: r["rows_in_table"] for r in trips.stage_copy_once_job(spark, sf001).collect()}
     forced = {r["file_path"]: r["rows_in_table"] for r in trips.stage_copy_forced_job(spark, sf001).collect()}
     assert once == kept and forced == {k: 2 * v for k, v in kept.items()}
+
+
+def test_staged_load_reports_equal_report_over_parsed_lines(spark, sf001):
+    from lakeshore.operators.reports import hourly_trip_report
+    from lakeshore.sources.stage import lenient_trip_records
+    from lakeshore.sources.tables import read_table
+
+    expected = rows_of_spark(hourly_trip_report(lenient_trip_records(read_table(spark, sf001, "staged_trip_lines"))))
+    assert rows_of_spark(trips.trip_stage_load_hourly_report_job(spark, sf001)) == expected
+    assert rows_of_spark(trips.trip_daily_incremental_report_job(spark, sf001)) == expected
