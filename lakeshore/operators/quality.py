@@ -59,3 +59,8 @@ def apply_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
         if name not in df.columns:
             df = df.withColumn(name, F.lit(value))
     return df
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep only the mapped columns, renamed (``{"id": "doc_id", ...}``), in mapping order."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])

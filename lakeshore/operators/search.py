@@ -139,3 +139,16 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 5,
     top = rank_hits(bm25_scores(docs, queries, require_all), "score", k)
     return (top.join(docs.select("doc_id", "title"), "doc_id", "inner")
             .select("query_id", "rank", "doc_id", "title", "score"))
+
+
+def flatten_hits(responses: DataFrame, fields: list[str], hits_col: str = "hits",
+                 keys: list[str] | None = None) -> DataFrame:
+    """One row per hit of nested search responses, in hit order.
+
+    ``responses`` has an array of hit structs with a ``fields`` struct inside;
+    the output keeps ``keys``, the 1-based ``rank`` and the requested fields.
+    """
+    keys = keys or []
+    exploded = responses.select(*keys, F.posexplode(hits_col).alias("_pos", "_hit"))
+    return exploded.select(*keys, (F.col("_pos") + 1).cast("int").alias("rank"),
+                           *[F.col(f"_hit.fields.{f}").alias(f) for f in fields])

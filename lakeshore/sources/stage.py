@@ -62,6 +62,25 @@ def list_stage_location(spark: SparkSession, location: str, glob: str | None = N
     )
 
 
+def read_stage_lines(spark: SparkSession, location: str, glob: str | None = None) -> DataFrame:
+    """Lines of real staged CSV files in the staged-lines form.
+
+    File identity comes from each file's metadata.  Spark's text source does
+    not report line positions, so ``line_no`` is NULL; loads and reports do
+    not need it, only quarantine listings lose the position.  Compressed
+    files must carry their codec's extension.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.text(location).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"))
+
+
 def split_fields(line: Column) -> Column:
     """Raw field texts of one record (quotes and escapes still in place)."""
     record = F.regexp_replace(line, r"\r$", "")

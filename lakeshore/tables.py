@@ -131,6 +131,20 @@ class Warehouse:
         self.spark.catalog.refreshTable(table)
         return table
 
+    def materialize(self, df: DataFrame, table: str, kind: str = "view") -> DataFrame:
+        """Keep a model as ``ephemeral`` (composed into its readers' plans),
+        ``view`` (a temporary view named after the table) or ``table``
+        (stored, replacing the previous contents); returns the model."""
+        if kind == "ephemeral":
+            return df
+        if kind == "view":
+            df.createOrReplaceTempView(table.split(".")[-1])
+            return df
+        if kind == "table":
+            self.replace_table(table, df)
+            return self.read(table)
+        raise ValueError(f"unknown materialization {kind!r}")
+
     # ---------------------------------------------------------------- append
     def stage(self, table: str, df: DataFrame, load_id: str) -> StagedLoad:
         """Write one load's rows to a fresh folder without making them visible."""
