@@ -141,3 +141,24 @@ UNION ALL
 SELECT 'not_null' AS test_name, NULL AS sessionId, count(*) AS n_rows FROM m
 WHERE sessionId IS NULL HAVING count(*) > 0
 """
+
+# The daily replay's closed form: every key seen in some window has one version,
+# closed at the first midnight more than 30 days after its ts if that run happened.
+SNAPSHOT_DAILY_REPLAY_SQL = """
+WITH j AS (SELECT c.userId, c.sessionId, c.channel, t.ts
+           FROM user_session_channel c JOIN session_timestamp t ON c.sessionId = t.sessionId),
+     d AS (SELECT * FROM (
+             SELECT *,
+                    row_number() OVER (PARTITION BY sessionId
+                                       ORDER BY ts ASC NULLS LAST, userId ASC NULLS LAST,
+                                                channel ASC NULLS LAST) AS row_num,
+                    count(*) OVER (PARTITION BY userId, sessionId, channel) AS duplicate_count
+             FROM j)
+           WHERE row_num = 1 AND duplicate_count = 1)
+SELECT userId, sessionId, channel, ts,
+       md5(sessionId || '|' || strftime(ts, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       ts AS updated_at, ts AS valid_from,
+       CASE WHEN date_trunc('day', ts + INTERVAL 30 DAY) + INTERVAL 1 DAY <= TIMESTAMP '2024-10-01'
+            THEN date_trunc('day', ts + INTERVAL 30 DAY) + INTERVAL 1 DAY END AS valid_to
+FROM d WHERE ts >= TIMESTAMP '2024-05-03' AND ts < TIMESTAMP '2024-10-01'
+"""

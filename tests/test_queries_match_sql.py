@@ -37,6 +37,7 @@ CASES = [
     (prices.prices_full_refresh_job, prices.PRICES_FULL_REFRESH_SQL),
     (prices.prices_daily_backfill_job, prices.PRICES_DAILY_BACKFILL_SQL),
     (history.snapshot_initial_job, history.SNAPSHOT_INITIAL_SQL),
+    (history.snapshot_daily_replay_job, history.SNAPSHOT_DAILY_REPLAY_SQL),
     (feed.reviews_feed_export_job, feed.REVIEWS_FEED_SQL),
     (feed.feed_ingest_last_put_job, feed.FEED_INGEST_LAST_PUT_SQL),
     (search.review_terms_job, search.POSTINGS_SQL),
@@ -89,3 +90,17 @@ def test_staged_load_reports_equal_report_over_parsed_lines(spark, sf001):
     expected = rows_of_spark(hourly_trip_report(lenient_trip_records(read_table(spark, sf001, "staged_trip_lines"))))
     assert rows_of_spark(trips.trip_stage_load_hourly_report_job(spark, sf001)) == expected
     assert rows_of_spark(trips.trip_daily_incremental_report_job(spark, sf001)) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_monthly_active_users_error(spark, data_dir, folder):
+    import os
+    base = os.path.join(data_dir, folder)
+    exact = {r["month"]: r["active_users"] for r in sessions.monthly_active_users_job(spark, base).collect()}
+    approx = {r["month"]: r["active_users"] for r in sessions.approx_monthly_active_users_job(spark, base).collect()}
+    assert set(approx) == set(exact)
+    for month, n in exact.items():
+        if n < 100:
+            assert approx[month] == n
+        else:
+            assert abs(approx[month] - n) <= 0.05 * n
