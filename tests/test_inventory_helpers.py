@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from lakeshore.operators.quality import project_rename
 from lakeshore.operators.search import flatten_hits

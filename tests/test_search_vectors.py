@@ -2,12 +2,10 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.operators.search import keyword_search
 from lakeshore.operators.vectors import approximate_nearest_neighbors, nearest_neighbors, usable_vectors
 from lakeshore.plans import search as search_jobs
-from lakeshore.sources.tables import read_table
 
 
 def test_bm25_case(spark):

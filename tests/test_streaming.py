@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from lakeshore.operators.reports import finish_nps, monthly_nps
 from lakeshore.session import scratch_path
