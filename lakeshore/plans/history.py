@@ -55,7 +55,7 @@ def snapshot_two_runs(spark: SparkSession, v1: DataFrame, run1: dt.datetime,
 def snapshot_daily_replay_job(spark: SparkSession, base: str,
                               first_day: dt.date = dt.date(2024, 6, 2),
                               last_day: dt.date = dt.date(2024, 10, 1),
-                              window_days: int = 30, persist_every: int = 10) -> DataFrame:
+                              window_days: int = 30, persist_every: int = 20) -> DataFrame:
     """Replay one hard-delete snapshot per day over a sliding window of the summary.
 
     Day ``d`` snapshots the rows with ``ts`` in ``[d - window, d)`` at run time
