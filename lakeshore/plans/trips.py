@@ -154,36 +154,96 @@ def resume_trip_load(wh: Warehouse, lines: DataFrame) -> DataFrame:
             .select("file_path", F.coalesce("rows_in_table", F.lit(0)).cast("long").alias("rows_in_table")))
 
 
-def trip_daily_incremental_report_job(spark: SparkSession, base: str) -> DataFrame:
-    """Each staging day, load that day's new files once and refresh the report.
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("staged_on", T.DateType()),
+    T.StructField("hour", T.StringType()), T.StructField("total_count_of_trips", T.LongType()),
+    T.StructField("sum_duration_mins", T.DoubleType()), T.StructField("n_duration", T.LongType()),
+    T.StructField("sum_distance_kms", T.DoubleType()), T.StructField("n_distance", T.LongType())])
+REPORT_SCHEMA = T.StructType([
+    T.StructField("hour", T.StringType()), T.StructField("total_count_of_trips", T.LongType()),
+    T.StructField("avg_duration_mins", T.DoubleType()), T.StructField("avg_distance_kms", T.DoubleType()),
+    T.StructField("report_date", T.DateType())])
+
+
+def _incremental_tables(wh: Warehouse) -> tuple[str, str, str]:
+    trips, _ = prepare_trip_tables(wh)
+    partials = wh.table("analytics", "hourly_trip_partials")
+    daily = wh.table("analytics", "hourly_trip_report_daily")
+    wh.create_append_table(partials, PARTIAL_SCHEMA)
+    wh.create_table(daily, REPORT_SCHEMA, partition_by=["report_date"])
+    return trips, partials, daily
+
+
+def _load_new_files(wh: Warehouse, lines: DataFrame, files: DataFrame) -> None:
+    """Load the files not loaded before, once each, with their report partials
+    (per staging day and hour) in the same atomic load."""
+    trips, partials_table, _ = _incremental_tables(wh)
+    _, quarantine = prepare_trip_tables(wh)
+    repair_loaded_files(wh, trips)
+    identity = ["file_path", "file_size", "modified_at"]
+    new_files = files.join(wh.read(loaded_files_table(trips)).select(*identity), identity, "left_anti")
+    new_lines = lines.join(new_files, identity, "left_semi")
+    parsed = stage.parse_trip_lines(new_lines).persist()
+    try:
+        kept = stage.lenient_trip_records(None, with_identity=True, parsed=parsed) \
+            .withColumn("staged_on", F.to_date("modified_at"))
+        partials = _partials_by_day(kept)
+        copy_into(wh, trips, _stamped_records(parsed), new_files, force=True,
+                  extra={quarantine: _quarantine_rows(new_lines, parsed)}, also={partials_table: partials})
+    finally:
+        parsed.unpersist()
+
+
+def _partials_by_day(kept: DataFrame) -> DataFrame:
+    """Hourly report partials per staging day of the loaded rows."""
+    minutes = F.col("trip_duration").cast("double") / 60.0
+    km = reports.trip_distance_km(kept)
+    return (kept.groupBy("staged_on", F.date_format("start_time", "HH").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("total_count_of_trips"),
+                 F.sum(minutes).alias("sum_duration_mins"), F.count(minutes).alias("n_duration"),
+                 F.sum(km).alias("sum_distance_kms"), F.count(km).alias("n_distance")))
+
+
+def _daily_reports(partials: DataFrame, days: list) -> DataFrame:
+    """The report as of each staging day: partials staged up to that day, summed."""
+    parts = [reports.finish_hourly_report(_sum_partials(partials.where(F.col("staged_on") <= F.lit(d))))
+             .withColumn("report_date", F.lit(d)) for d in days]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
 
-    The report is kept as additive partial sums per load, so each day only
-    aggregates the rows it loaded; the stored report for a day is the sum of
-    all partials so far.  Rerunning a day loads nothing and leaves it equal.
+def load_staging_day(wh: Warehouse, lines: DataFrame, day) -> None:
+    """The daily run: load the files staged up to ``day`` that are not loaded
+    yet, then store the report as of ``day``.  Rerunning a day loads nothing."""
+    _, partials, daily = _incremental_tables(wh)
+    files = stage.list_stage_files(lines).where(F.to_date("modified_at") <= F.lit(day))
+    _load_new_files(wh, lines, files)
+    wh.overwrite_partitions(daily, _daily_reports(wh.read(partials), [day]))
+
+
+def trip_daily_incremental_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill the daily incremental trip load and its daily reports.
+
+    Every file loads on the first day it is staged, and the loaded-files
+    record makes each file identity load once, so running the days one by one
+    (``load_staging_day``) and loading all not-yet-loaded files at once give the
+    same table.  The report partials are kept per staging day, so each day's
+    stored report, and the final report, is a sum over the partials of the
+    files staged up to that day.  Rerunning changes nothing.
     """
     wh = Warehouse.scratch(spark, "trips")
     lines = read_table(spark, base, "staged_trip_lines")
-    trips, _ = prepare_trip_tables(wh, replace=True)
-    partials_table = wh.table("analytics", "hourly_trip_partials")
-    report_table = wh.table("analytics", "hourly_trip_report_daily")
-    files = stage.list_stage_files(lines).withColumn("staged_on", F.to_date("modified_at"))
-    days = [r[0] for r in files.select("staged_on").distinct().orderBy("staged_on").collect()]
-    partial_schema = T.StructType([
-        T.StructField("hour", T.StringType()), T.StructField("total_count_of_trips", T.LongType()),
-        T.StructField("sum_duration_mins", T.DoubleType()), T.StructField("n_duration", T.LongType()),
-        T.StructField("sum_distance_kms", T.DoubleType()), T.StructField("n_distance", T.LongType())])
-    wh.create_append_table(partials_table, partial_schema)
-    report_schema = T.StructType([
-        T.StructField("hour", T.StringType()), T.StructField("total_count_of_trips", T.LongType()),
-        T.StructField("avg_duration_mins", T.DoubleType()), T.StructField("avg_distance_kms", T.DoubleType()),
-        T.StructField("report_date", T.DateType())])
-    wh.create_table(report_table, report_schema, partition_by=["report_date"])
-    for day in days:
-        due = files.where(F.col("staged_on") <= F.lit(day)).drop("staged_on")
-        report = copy_into_with_partials(wh, trips, lines, due, partials_table)
-        wh.overwrite_partitions(report_table, report.withColumn("report_date", F.lit(day)))
-    final = _sum_partials(wh.read(partials_table))
-    return reports.finish_hourly_report(final)
+    prepare_trip_tables(wh, replace=True)
+    _, partials_table, daily = _incremental_tables(wh)
+    files = stage.list_stage_files(lines)
+    _load_new_files(wh, lines, files)
+    partials = wh.read(partials_table)
+    days = [r[0] for r in partials.select("staged_on").distinct().orderBy("staged_on").collect()]
+    if days:
+        wh.overwrite_partitions(daily, _daily_reports(partials, days))
+    return reports.finish_hourly_report(_sum_partials(partials))
 
 
 def _sum_partials(partials: DataFrame) -> DataFrame:
@@ -192,24 +252,6 @@ def _sum_partials(partials: DataFrame) -> DataFrame:
                                            "sum_distance_kms", "n_distance"]])
 
 
-def copy_into_with_partials(wh: Warehouse, trips: str, lines: DataFrame, files: DataFrame,
-                            partials_table: str) -> DataFrame:
-    """Load new files once; add the loaded rows' report partials in the same load."""
-    _, quarantine = prepare_trip_tables(wh)
-    repair_loaded_files(wh, trips)
-    new_files = files.join(wh.read(loaded_files_table(trips)).select("file_path", "file_size", "modified_at"),
-                           ["file_path", "file_size", "modified_at"], "left_anti")
-    new_lines = lines.join(new_files, ["file_path", "file_size", "modified_at"], "left_semi")
-    parsed = stage.parse_trip_lines(new_lines).persist()
-    try:
-        partials = reports.hourly_trip_partials(stage.lenient_trip_records(None, parsed=parsed))
-        copy_into(wh, trips, _stamped_records(parsed), new_files, force=True,
-                  extra={quarantine: _quarantine_rows(new_lines, parsed)}, also={partials_table: partials})
-    finally:
-        parsed.unpersist()
-    return reports.finish_hourly_report(_sum_partials(wh.read(partials_table)))
-
-
 def trip_rows_delete_job(spark: SparkSession, base: str, day: dt.date | str | None = None,
                          delete_all: bool = False) -> DataFrame:
     """Copy the trips into a table, delete the trips that started on ``day``

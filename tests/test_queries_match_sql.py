@@ -104,3 +104,30 @@ def test_approx_monthly_active_users_error(spark, data_dir, folder):
             assert approx[month] == n
         else:
             assert abs(approx[month] - n) <= 0.05 * n
+
+
+def test_day_by_day_runs_equal_backfill(spark, data_dir):
+    import os
+    from pyspark.sql import functions as F
+    from lakeshore.sources import stage
+    from lakeshore.sources.tables import read_table
+    from lakeshore.tables import Warehouse
+
+    base = os.path.join(data_dir, "odd")
+    lines = read_table(spark, base, "staged_trip_lines")
+    days = [r[0] for r in stage.list_stage_files(lines).select(F.to_date("modified_at")).distinct()
+            .orderBy(1).collect()]
+    daily_wh = Warehouse.scratch(spark, "trips")
+    trips.prepare_trip_tables(daily_wh, replace=True)
+    for day in days + days[-1:]:
+        trips.load_staging_day(daily_wh, lines, day)
+    daily = daily_wh.read(daily_wh.table("analytics", "hourly_trip_report_daily"))
+
+    back_wh = Warehouse.scratch(spark, "trips")
+    trips.prepare_trip_tables(back_wh, replace=True)
+    trips._load_new_files(back_wh, lines, stage.list_stage_files(lines))
+    partials = back_wh.read(back_wh.table("analytics", "hourly_trip_partials"))
+    backfill = trips._daily_reports(partials, days)
+    assert rows_of_spark(daily) == rows_of_spark(backfill.select(*daily.columns))
+    loaded = daily_wh.read(daily_wh.table("raw", "trip_data")).count()
+    assert loaded == back_wh.read(back_wh.table("raw", "trip_data")).count()
