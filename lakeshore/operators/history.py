@@ -64,7 +64,7 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
 
     Open versions are full-outer-joined with the source on the key, and every
     joined row emits its (possibly closed) old version and its new version in
-    one ``explode``, so the join is evaluated once.  By default closed versions
+    one ``inline``, so the join is evaluated once.  By default closed versions
     bypass the join; with ``single_scan`` they go through it unmatched, so the
     history is read once and chained runs that are not written out between
     them build a plan that grows linearly.
@@ -107,6 +107,5 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
                                  new_id.alias("scd_id"), s_ts.alias("updated_at"),
                                  s_ts.alias("valid_from"),
                                  F.lit(None).cast("timestamp_ntz").alias("valid_to")))
-    versions = (j.select(F.explode(F.array(old, new)).alias("v")).where(F.col("v").isNotNull())
-                .select(*[F.col(f"v.{c}").alias(c) for c in hist_cols]))
+    versions = j.select(F.inline(F.filter(F.array(old, new), lambda v: v.isNotNull())))
     return versions if closed is None else closed.unionByName(versions)

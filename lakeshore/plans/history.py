@@ -77,8 +77,7 @@ def snapshot_daily_replay_job(spark: SparkSession, base: str,
         window = wh.read(summary).where((F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
                                         & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
         current = history.snapshot(current, window, "sessionId", "ts", run_ts=end,
-                                   hard_deletes=True, check=False,
-                                   single_scan=True).select(*HISTORY_COLUMNS)
+                                   hard_deletes=True, check=False, single_scan=True)
         n += 1
         day += dt.timedelta(days=1)
         if n % persist_every == 0 or day > last_day:
