@@ -29,3 +29,9 @@ def logical_date(ts: Column) -> Column:
 def day_after(day: Column) -> Column:
     """The next calendar day."""
     return F.date_add(day, 1)
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal, built from its text so no time zone
+    (of the machine or the session) can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

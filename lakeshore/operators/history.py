@@ -26,6 +26,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.functions.time import ntz_literal
+
 HISTORY_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -97,7 +99,7 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
     missing = is_open & ~in_source
     close_at = F.when(advanced, s_ts)
     if hard_deletes:
-        close_at = close_at.when(missing, F.lit(run_ts).cast("timestamp_ntz"))
+        close_at = close_at.when(missing, ntz_literal(run_ts))
     old_valid_to = F.when(is_open, close_at).otherwise(F.col("o_valid_to"))
     old = F.when(has_old, F.struct(*[F.col(f"o_{c}").alias(c) for c in hist_cols[:-1]],
                                    old_valid_to.alias("valid_to")))

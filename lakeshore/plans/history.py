@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.functions.time import ntz_literal
 from lakeshore.operators import history, quality, sessions
 from lakeshore.sources.tables import read_table
 from lakeshore.tables import Warehouse
@@ -74,8 +75,8 @@ def snapshot_daily_replay_job(spark: SparkSession, base: str,
     while day <= last_day:
         start = dt.datetime.combine(day - dt.timedelta(days=window_days), dt.time())
         end = dt.datetime.combine(day, dt.time())
-        window = wh.read(summary).where((F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-                                        & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+        window = wh.read(summary).where((F.col("ts") >= ntz_literal(start))
+                                        & (F.col("ts") < ntz_literal(end)))
         current = history.snapshot(current, window, "sessionId", "ts", run_ts=end,
                                    hard_deletes=True, check=False, single_scan=True)
         n += 1
