@@ -84,3 +84,25 @@ def test_quote_upsert_latest_fetch_wins_in_any_arrival_order(spark):
     assert set(got) == {("AAAAA", d1), ("BBBBB", d2)}
     assert got[("AAAAA", d1)]["open"] == 2.0 and got[("AAAAA", d1)]["volume"] == 200
     assert got[("BBBBB", d2)]["close"] != got[("BBBBB", d2)]["close"]
+
+
+def test_feed_stream_keeps_last_put_in_feed_order_not_arrival(spark):
+    from lakeshore.streaming.jobs import feed_ingest_stream
+
+    # Made-up review rows for the test.
+    schema = ("id string, name string, categories string, review_date string, "
+              "review_title string, review_text string")
+    batches = [
+        [("P1", "Lamp", "Home", "2021-05-01", "great", "bright lamp"),
+         ("P2", None, None, None, None, None)],
+        [("P1", "Lamp", "Home", "2020-01-01", "old", "older review"),
+         ("P2", "Desk", "Office", "2019-01-01", "ok", "fine desk")],
+    ]
+    landing, checkpoint = scratch_path(spark, "landing-r"), scratch_path(spark, "checkpoint")
+    wh = Warehouse.scratch(spark, "f")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{landing}/part={i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        table = feed_ingest_stream(wh, stream, checkpoint)
+    got = {r["doc_id"]: (r["title"], r["text"]) for r in wh.read(table).collect()}
+    assert got == {"P1": ("Lamp", "great bright lamp Home"), "P2": ("Desk", "ok fine desk Office")}
