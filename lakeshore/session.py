@@ -8,8 +8,11 @@ session, as in tests) do we create one.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,13 +45,16 @@ def build_session(master: str | None = None, app_name: str = "lakeshore",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set one only when the session has none."""
+    """The session's checkpoint folder; only a local session may go without the setting."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and every executor share: "
+                             "intermediate tables and stream checkpoints are kept there")
         configured = tempfile.mkdtemp(prefix="lakeshore-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -65,30 +71,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark application.
 
-    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) need the
-    package there.  When it is not installed on the executors, a zip of it is
-    added with ``addPyFile``, the programmatic form of ``--py-files``.
+    Jobs that run Python on executors need the package there.  A zip of it is built in a folder of
+    the driver and sent with ``addPyFile``, which reaches executors without a shared file system.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{scratch_path(spark, 'pyfiles')}/lakeshore.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        # Shared storage that is not a local path: the package must be installed on executors.
-        _SHIPPED.add(app)
+    if sc.applicationId in _SHIPPED:
         return
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(local)
-    _SHIPPED.add(app)
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="lakeshore-pyfiles-")) / "lakeshore.zip"
+    with zipfile.ZipFile(target, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)
