@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +31,9 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def null_safe(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
-    """The join condition under which null keys meet null keys."""
-    condition = F.lit(True)
-    for name in names:
-        condition = condition & left[name].eqNullSafe(right[name])
-    return condition
+def record_batches(rows: Iterable[dict], schema: pa.Schema, size: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Rows as they come, in Arrow batches."""
+    return (pa.RecordBatch.from_pylist(list(part), schema) for part in batched(rows, size))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
