@@ -37,6 +37,9 @@ COORDINATES = BANDS * ROWS
 #: Shingles that a verifying task holds of one block, and what a document counts besides its own.
 BLOCK_SHINGLES, DOCUMENT_WEIGHT = 1_000_000, 250
 
+#: Hash buckets of the candidates, which are broadcast so that most other texts needn't be shuffled.
+CANDIDATE_BUCKETS = 2**20
+
 _WORDS_REMEMBERED = 300_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -215,7 +218,10 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: in
         (F.col("blocks") == 1).alias("packed"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(packs))).otherwise(F.col("root")).alias("task"),
         F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    candidates = docs.select(F.col("doc_id").alias("node"), "text").join(tasks, "node")
+    bucket = F.pmod(F.xxhash64("node"), F.lit(CANDIDATE_BUCKETS)).alias("bucket")
+    probable = docs.select(F.col("doc_id").alias("node"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(CANDIDATE_BUCKETS)).alias("bucket")).join(
+        F.broadcast(weighed.select(bucket).distinct()), "bucket", "left_semi")
+    candidates = probable.select("node", "text").join(tasks, "node")
     copies = signed.join(same_words, "digest").where("doc_id != node").select("node", F.col("doc_id").alias("to"))
     groups = connected_components(copies.unionByName(_verified_links(candidates, width, min_percent)))
 
