@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BYTE_BASE = 0x100
 
 #: Pre-tokens remembered by a Python worker before it starts afresh.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 100_000
 
 
 def _varint(n: int) -> bytes:

@@ -40,7 +40,7 @@ BLOCK_SHINGLES, DOCUMENT_WEIGHT = 1_000_000, 250
 #: Hash buckets of the candidates, which are broadcast so that most other texts needn't be shuffled.
 CANDIDATE_BUCKETS = 2**20
 
-_WORDS_REMEMBERED = 300_000
+_WORDS_REMEMBERED = 100_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
