@@ -8,9 +8,7 @@ batch at a time.
 ``HashingEncoder`` is the built-in default: signed feature hashing of terms
 into a fixed number of dimensions, L2-normalised.  It needs no model files,
 is deterministic across machines, and keeps the whole embedding path testable;
-it captures shared vocabulary, not meaning.  ``OnnxEncoder`` runs a
-transformer exported to ONNX with CLS pooling when ``onnxruntime`` and
-``tokenizers`` are installed and the model files are available locally.
+it captures shared vocabulary, not meaning.
 """
 
 from __future__ import annotations
@@ -53,49 +51,6 @@ class HashingEncoder:
         return (out / np.where(norms == 0, 1.0, norms)).astype(np.float32)
 
 
-class OnnxEncoder:
-    """A transformer encoder in ONNX format with CLS pooling.
-
-    ``model_path`` and ``tokenizer_path`` are local files readable on every
-    executor.  The session is created lazily on the executor.
-    """
-
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.max_length = max_length
-        self._session = None
-        self._tokenizer = None
-
-    def __getstate__(self):
-        state = dict(self.__dict__)
-        state["_session"] = None
-        state["_tokenizer"] = None
-        return state
-
-    def _load(self):
-        if self._session is None:
-            import onnxruntime
-            from tokenizers import Tokenizer
-            self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
-            self._tokenizer.enable_truncation(self.max_length)
-            self._tokenizer.enable_padding()
-            self._session = onnxruntime.InferenceSession(self.model_path)
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        self._load()
-        enc = self._tokenizer.encode_batch([t or "" for t in texts])
-        ids = np.asarray([e.ids for e in enc], dtype=np.int64)
-        mask = np.asarray([e.attention_mask for e in enc], dtype=np.int64)
-        feeds = {"input_ids": ids, "attention_mask": mask}
-        names = {i.name for i in self._session.get_inputs()}
-        if "token_type_ids" in names:
-            feeds["token_type_ids"] = np.zeros_like(ids)
-        hidden = self._session.run(None, feeds)[0]
-        cls = hidden[:, 0, :].astype(np.float64)
-        return (cls / np.linalg.norm(cls, axis=1, keepdims=True)).astype(np.float32)
-
-
 def embed_column(text: Column, encoder=None, prefix: str = "") -> Column:
     """Embed a text column into a bfloat16-precision float array."""
     from pyspark.sql import SparkSession

@@ -52,6 +52,10 @@ def create_load_table(wh: Warehouse, table: str, schema: T.StructType, replace:
     wh.create_append_table(loaded_files_table(table), LOADED_FILES_SCHEMA, replace=replace)
 
 
+#: Begins the load ids of :func:`copy_into`.
+COPY_PREFIX = "copy-"
+
+
 @dataclass
 class LoadReport:
     load_id: str | None
@@ -64,24 +68,43 @@ def _load_ids(wh: Warehouse, table: str) -> set[str]:
     return {r[0].split("=", 1)[1] for r in rows}
 
 
-def repair_loaded_files(wh: Warehouse, table: str) -> list[str]:
-    """Record files whose rows were committed but whose file record was not.
+def repair_loaded_files(wh: Warehouse, table: str, others: tuple[str, ...] = ()) -> list[str]:
+    """Finish or discard loads that stopped between two commits.
 
-    Rows and their file record share a load id, so loads missing from the
-    record are found from partition metadata alone; only their partitions
-    are scanned.  Each repaired record takes the load id of its rows.
+    A load commits ``others`` first, then ``table``, and the record of its files
+    last.  Without rows in ``table`` it is discarded from the others and its
+    files load again; otherwise only the record is missing and is written now,
+    from the files of all its tables.  Partition metadata alone tells which
+    loads these are, and only their partitions are scanned.
     """
     record_table = loaded_files_table(table)
-    missing = sorted(_load_ids(wh, table) - _load_ids(wh, record_table))
+    committed = _load_ids(wh, table)
+    for other in others:
+        for load_id in _load_ids(wh, other) - committed:
+            if load_id.startswith(COPY_PREFIX):
+                wh.spark.sql(f"ALTER TABLE {other} DROP IF EXISTS PARTITION ({LOAD_ID}='{load_id}')")
+                wh.spark.catalog.refreshTable(other)
+    missing = sorted(committed - _load_ids(wh, record_table))
     for load_id in missing:
-        rows = wh.read(table).where(F.col(LOAD_ID) == load_id)
-        files = (rows.groupBy(*FILE_COLS).agg(F.count(F.lit(1)).alias("n_rows"))
+        rows = wh.read(table).where(F.col(LOAD_ID) == load_id).select(*FILE_COLS, F.lit(1).alias("own"))
+        for other in others:
+            held = wh.read(other)
+            if set(FILE_COLS) <= set(held.columns):
+                rows = rows.unionByName(held.where(F.col(LOAD_ID) == load_id).select(*FILE_COLS, F.lit(0).alias("own")))
+        files = (rows.groupBy(*FILE_COLS).agg(F.sum("own").cast("long").alias("n_rows"))
                  .select(F.col("_file_path").alias("file_path"), F.col("_file_size").alias("file_size"),
                          F.col("_file_modified_at").alias("modified_at"), "n_rows"))
         wh.append(record_table, files, load_id=load_id)
     return missing
 
 
+def pending_files(wh: Warehouse, table: str, files: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
+    """Files that ``table`` hasn't loaded yet, after mending loads that stopped half-way."""
+    repair_loaded_files(wh, table, others)
+    identity = ["file_path", "file_size", "modified_at"]
+    return files.join(wh.read(loaded_files_table(table)).select(*identity), identity, "left_anti")
+
+
 def copy_into(wh: Warehouse, table: str, records: DataFrame, files: DataFrame,
               force: bool = False, extra: dict[str, DataFrame] | None = None,
               also: dict[str, DataFrame] | None = None) -> LoadReport:
@@ -96,9 +119,7 @@ def copy_into(wh: Warehouse, table: str, records: DataFrame, files: DataFrame,
     """
     record_table = loaded_files_table(table)
     if not force:
-        repair_loaded_files(wh, table)
-        files = files.join(wh.read(record_table).select("file_path", "file_size", "modified_at"),
-                           ["file_path", "file_size", "modified_at"], "left_anti")
+        files = pending_files(wh, table, files, (*(extra or {}), *(also or {})))
     new_files = files.select(F.col("file_path").alias("_file_path"),
                              F.col("file_size").alias("_file_size"),
                              F.col("modified_at").alias("_file_modified_at"))
@@ -110,13 +131,14 @@ def copy_into(wh: Warehouse, table: str, records: DataFrame, files: DataFrame,
                          F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
     if not file_rows.take(1):
         return LoadReport(None, file_rows)
-    load_id = new_load_id()
-    staged = [wh.stage(table, rows, load_id), wh.stage(record_table, file_rows, load_id)]
+    load_id = COPY_PREFIX + new_load_id()
+    staged = []
     for t, df in (extra or {}).items():
         staged.append(wh.stage(t, df.join(new_files, FILE_COLS, "left_semi"), load_id))
     for t, df in (also or {}).items():
         staged.append(wh.stage(t, df, load_id))
-    wh.commit(staged)
+    staged += [wh.stage(table, rows, load_id), wh.stage(record_table, file_rows, load_id)]
+    wh.commit(staged)  # in this order: see repair_loaded_files
     return LoadReport(load_id, file_rows)
 
 
@@ -127,5 +149,5 @@ def rows_per_file(wh: Warehouse, table: str) -> DataFrame:
                     F.col("_file_modified_at").alias("modified_at"), "rows_in_table"))
 
 
-__all__ = ["copy_into", "create_load_table", "repair_loaded_files", "rows_per_file",
+__all__ = ["copy_into", "create_load_table", "pending_files", "repair_loaded_files", "rows_per_file",
            "stamp_file_identity", "loaded_files_table", "LOAD_ID", "FILE_COLS"]

@@ -36,14 +36,16 @@ def _fields_long(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
     return docs.select("doc_id", stacked.alias("_f")).select("doc_id", "_f.field", "_f.value")
 
 
-def postings(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
+def postings(docs: DataFrame, fields=SEARCH_FIELDS, wanted: DataFrame | None = None) -> DataFrame:
     """(doc_id, field, term, tf): occurrences of each term in each field.
 
-    NULL fields give no rows.
+    NULL fields give no rows.  ``wanted`` (term) keeps only some terms, before
+    anything is shuffled.
     """
-    return (_fields_long(docs, fields)
-            .select("doc_id", "field", F.explode(terms(F.col("value"))).alias("term"))
-            .groupBy("doc_id", "field", "term").agg(F.count(F.lit(1)).alias("tf")))
+    found = _fields_long(docs, fields).select("doc_id", "field", F.explode(terms(F.col("value"))).alias("term"))
+    if wanted is not None:
+        found = found.join(_bounded(wanted.select("term").distinct(), MAX_BROADCAST_QUERY_TERMS), "term", "left_semi")
+    return (found.groupBy("doc_id", "field", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def document_frequencies(post: DataFrame) -> DataFrame:
@@ -96,15 +98,12 @@ def bm25_scores(docs: DataFrame, queries: DataFrame, require_all: bool = False,
     ``tf * (k1 + 1) / (tf + k1 * (1 - b + b * len / avglen))``.  With
     ``require_all`` a document must hold every query term in some field.
     """
-    post = postings(docs)
+    qterms = query_terms(queries)
+    post = postings(docs, wanted=qterms)
     lengths = field_lengths(docs)
     stats = corpus_stats(docs, lengths)
-    qterms = query_terms(queries)
     hits = match_terms(post, qterms)
-    # Document frequencies are needed only for the query terms.
-    df_terms = (post.join(_bounded(qterms.select("term").distinct(), MAX_BROADCAST_QUERY_TERMS),
-                          "term", "left_semi")
-                .groupBy("field", "term").agg(F.count(F.lit(1)).alias("df")))
+    df_terms = document_frequencies(post)
     avglen = F.when(F.col("field") == "title", F.lit(stats["avglen"].get("title") or 0.0)) \
         .otherwise(F.lit(stats["avglen"].get("text") or 0.0))
     n = F.col("df")

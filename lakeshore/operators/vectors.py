@@ -3,22 +3,21 @@
 ``closeness = 1 / (1 + acos(c))`` with ``c`` the cosine of the two vectors
 clamped to [-1, 1].  NULL and all-zero vectors take no part.
 
-Exact search compares every document with every query, which no index can
-avoid.  It never materialises the pairs: the query batch is broadcast (its
-size is checked, and a larger batch is processed in chunks), and each task
-scores its slice of documents against all queries with one matrix product,
-keeping only its local top ``k`` per query.  A final group limit picks the
-global top ``k`` from at most ``k`` candidates per task and query.
+Queries and documents are dealt into blocks of bounded size, and blocks meet on
+executors: each task scores one block of documents against one of queries with
+a matrix product and keeps its local top ``k`` per query.  A final group limit
+picks the global top ``k``.  Exact search pairs every block of queries with
+every block of documents; approximate search pairs queries with the blocks of
+their closest clusters only.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +25,9 @@ from lakeshore.functions.vectors import is_usable_vector
 from lakeshore.session import ship_package
 from lakeshore.operators.topk import top_k_per_group
 
-# Query vectors broadcast at once; larger batches are split into chunks of this size.
-MAX_QUERY_VECTORS_PER_BROADCAST = 20_000
+# Documents and queries in a block, on average.
+DOC_BLOCK = 8_192
+QUERY_BLOCK = 1_024
 ROUND_PLACES = 6
 
 
@@ -50,95 +50,69 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def _local_top_k(chunk, k: int, exclude_self: bool, dim: int):
-    """mapInPandas function: per document batch, the top ``k`` per query.
+def _matrix(rows: pd.Series) -> np.ndarray:
+    lengths = {len(v) for v in rows}
+    if len(lengths) != 1:
+        raise ValueError(f"vectors of unequal length: {sorted(lengths)}")
+    return _unit_rows(np.stack(rows.tolist()).astype(np.float64))
+
+
+def _top_k_of_blocks(docs: DataFrame, queries: DataFrame, blocks: list[str], k: int, exclude_self: bool) -> DataFrame:
+    """(query_key, doc_id, closeness): per pair of blocks the best ``k`` documents of each query, and their ties."""
+
+    def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or d.empty:
+            return pd.DataFrame({"query_key": [], "doc_id": [], "closeness": []})
+        queries, documents = _matrix(q["query_vector"]), _matrix(d["embedding"])
+        if queries.shape[1] != documents.shape[1]:
+            raise ValueError(f"vectors of unequal length: queries have {queries.shape[1]}, documents {documents.shape[1]}")
+        keys, ids = q["query_key"].to_numpy(dtype=object), d["doc_id"].to_numpy(dtype=object)
+        closeness = _closeness_matrix(queries, documents)
+        rounded = np.round(closeness, ROUND_PLACES)
+        if exclude_self:
+            rounded[keys[:, None] == ids[None, :]] = -np.inf
+        kth = -np.partition(-rounded, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+        qi, di = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
+        return pd.DataFrame({"query_key": keys[qi], "doc_id": ids[di], "closeness": closeness[qi, di]})
+
+    schema = T.StructType([T.StructField("query_key", queries.schema["query_key"].dataType),
+                           T.StructField("doc_id", T.StringType()), T.StructField("closeness", T.DoubleType())])
+    return queries.groupBy(*blocks).cogroup(docs.groupBy(*blocks)).applyInPandas(score, schema)
+
+
+def _ranked(candidates: DataFrame, key_col: str, k: int) -> DataFrame:
+    top = top_k_per_group(candidates, ["query_key"],
+                          [F.round(F.col("closeness"), ROUND_PLACES).desc(), F.col("doc_id").asc()], k)
+    return top.select(F.col("query_key").alias(key_col), "rank", "doc_id", "closeness")
+
+
+def _usable_queries(queries: DataFrame, key_col: str, vec_col: str) -> DataFrame:
+    return queries.where(is_usable_vector(F.col(vec_col))).select(
+        F.col(key_col).alias("query_key"), F.col(vec_col).alias("query_vector"))
 
-    ``chunk`` is a broadcast of (query keys, unit query matrix, allowed
-    clusters or None), sent once per executor rather than with every task.
-    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        query_keys, q, allowed_clusters = chunk.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vecs = pdf["embedding"].tolist()
-            lengths = {len(v) for v in vecs}
-            if lengths != {dim}:
-                raise ValueError(f"vectors of unequal length: queries have {dim}, documents {sorted(lengths)}")
-            d = _unit_rows(np.asarray(np.stack(vecs), dtype=np.float64))
-            ids = pdf["doc_id"].to_numpy(dtype=object)
-            score = _closeness_matrix(q, d)
-            rounded = np.round(score, ROUND_PLACES)
-            if exclude_self:
-                rounded = np.where(np.asarray(query_keys, dtype=object)[:, None] == ids[None, :],
-                                   -np.inf, rounded)
-            if allowed_clusters is not None:
-                allowed = allowed_clusters[:, pdf["cluster"].to_numpy()]
-                rounded = np.where(allowed, rounded, -np.inf)
-            kk = min(k, rounded.shape[1])
-            kth = -np.partition(-rounded, kk - 1, axis=1)[:, kk - 1]
-            qi, di = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
-            if len(qi):
-                yield pd.DataFrame({"query_key": np.asarray(query_keys, dtype=object)[qi],
-                                    "doc_id": ids[di], "closeness": score[qi, di]})
-
-    return run
-
-
-def _query_chunks(spark: SparkSession, queries: DataFrame, key_col: str, vec_col: str):
-    """Yield (keys, unit matrix) chunks of the query batch, each of bounded size."""
-    n = queries.count()
-    n_chunks = max(1, math.ceil(n / MAX_QUERY_VECTORS_PER_BROADCAST))
-    for i in range(n_chunks):
-        part = queries if n_chunks == 1 else \
-            queries.where(F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_chunks)) == i)
-        rows = part.select(key_col, vec_col).collect()
-        if not rows:
-            continue
-        dims = {len(r[vec_col]) for r in rows}
-        if len(dims) != 1:
-            raise ValueError(f"query vectors of unequal length: {sorted(dims)}")
-        keys = [r[key_col] for r in rows]
-        q = _unit_rows(np.asarray([r[vec_col] for r in rows], dtype=np.float64))
-        yield keys, q, dims.pop()
+def _all(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
 def nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame, k: int,
                       key_col: str = "query_id", vec_col: str = "query_vector",
-                      exclude_self: bool = False, probe: dict | None = None) -> DataFrame:
+                      exclude_self: bool = False) -> DataFrame:
     """(key, rank, doc_id, closeness): the ``k`` closest usable documents per query.
 
     ``docs`` has ``doc_id, embedding`` (usable vectors only); ``queries`` has a
     key and a vector.  Queries with NULL or zero vectors are skipped.  Ties are
     broken by closeness rounded to 6 places, descending, then ``doc_id``.
     With ``exclude_self`` a document is never its own neighbour (the key is a
-    ``doc_id``).  ``probe`` restricts each query to some document clusters (see
-    ``approximate_nearest_neighbors``).
+    ``doc_id``).
     """
     ship_package(spark)
-    key_type = queries.schema[key_col].dataType
-    out_schema = T.StructType([T.StructField("query_key", key_type),
-                               T.StructField("doc_id", T.StringType()),
-                               T.StructField("closeness", T.DoubleType())])
-    qs = queries.where(is_usable_vector(F.col(vec_col)))
-    doc_cols = ["doc_id", "embedding"] + (["cluster"] if probe is not None else [])
-    parts = []
-    for keys, q, dim in _query_chunks(spark, qs, key_col, vec_col):
-        allowed = probe["allowed_for"](q) if probe is not None else None
-        chunk = spark.sparkContext.broadcast((keys, q, allowed))
-        parts.append(docs.select(*doc_cols).mapInPandas(
-            _local_top_k(chunk, k, exclude_self, dim), out_schema))
-    if not parts:
-        return spark.createDataFrame([], T.StructType([
-            T.StructField(key_col, key_type), T.StructField("rank", T.IntegerType()),
-            T.StructField("doc_id", T.StringType()), T.StructField("closeness", T.DoubleType())]))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    top = top_k_per_group(candidates, ["query_key"],
-                          [F.round(F.col("closeness"), ROUND_PLACES).desc(), F.col("doc_id").asc()], k)
-    return top.select(F.col("query_key").alias(key_col), "rank", "doc_id", "closeness")
+    asked = _usable_queries(queries, key_col, vec_col)
+    doc_blocks, query_blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((docs, DOC_BLOCK), (asked, QUERY_BLOCK)))
+    dealt_docs = docs.select("doc_id", "embedding", F.pmod(F.xxhash64("doc_id"), F.lit(doc_blocks)).cast("int").alias("d"),
+                             _all(query_blocks).alias("q"))
+    dealt_queries = asked.select("*", F.pmod(F.xxhash64("query_key"), F.lit(query_blocks)).cast("int").alias("q"), _all(doc_blocks).alias("d"))
+    return _ranked(_top_k_of_blocks(dealt_docs, dealt_queries, ["d", "q"], k, exclude_self), key_col, k)
 
 
 def approximate_nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame,
@@ -174,13 +148,17 @@ def approximate_nearest_neighbors(spark: SparkSession, docs: DataFrame, queries:
     for r in assigned.groupBy("cluster").count().collect():
         sizes[r["cluster"]] = r["count"]
 
-    def allowed_for(q: np.ndarray) -> np.ndarray:
-        order = np.argsort(-(q @ cent.T), axis=1)[:, :min(n_probe, len(cent))]
-        allowed = np.zeros((q.shape[0], len(cent)), dtype=bool)
-        np.put_along_axis(allowed, order, True, axis=1)
-        short = (allowed * sizes[None, :]).sum(axis=1) < k
-        allowed[short, :] = True
-        return allowed
+    parts = np.maximum(1, -(-sizes // DOC_BLOCK))
+
+    @F.pandas_udf("array<struct<cluster:int,part:int>>")
+    def probed(vectors: pd.Series) -> pd.Series:
+        closest = np.argsort(-(_matrix(vectors) @ bc.value.T), axis=1)
+        short = sizes[closest[:, :n_probe]].sum(axis=1) < k
+        return pd.Series([[{"cluster": int(c), "part": p} for c in (row if few else row[:n_probe]) for p in range(parts[c])]
+                          for row, few in zip(closest, short)])
 
-    return nearest_neighbors(spark, assigned, queries, k, key_col, vec_col,
-                             probe={"allowed_for": allowed_for})
+    in_cluster = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("cluster") + 1)
+    dealt_docs = assigned.withColumn("part", F.pmod(F.xxhash64("doc_id"), in_cluster).cast("int"))
+    dealt_queries = _usable_queries(queries, key_col, vec_col).select("*", F.explode(probed("query_vector")).alias("b")).select(
+        "query_key", "query_vector", "b.cluster", "b.part")
+    return _ranked(_top_k_of_blocks(dealt_docs, dealt_queries, ["cluster", "part"], k, exclude_self=False), key_col, k)

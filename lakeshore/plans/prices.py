@@ -43,7 +43,11 @@ def merge_series_into_history(wh: Warehouse, responses: DataFrame) -> str:
     current = wh.read(history) if wh.exists(history) else None
     merged = prices.upsert_price_history(current, bars.select(
         "symbol", "date", *prices.BAR_FIELDS, "fetched_at", "response_id"))
-    wh.replace_table(wh.table("quarantine", "series_responses"), series.rejected_responses(responses))
+    quarantine, rejected = wh.table("quarantine", "series_responses"), series.rejected_responses(responses)
+    if wh.exists(quarantine):
+        earlier = wh.read(quarantine).join(rejected.select("response_id"), "response_id", "left_anti")
+        rejected = rejected.unionByName(earlier)
+    wh.replace_table(quarantine, rejected)
     wh.replace_table(history, merged)
     return history
 
@@ -72,7 +76,11 @@ def prices_full_refresh(wh: Warehouse, responses: DataFrame, n: int = 90) -> str
     chosen = responses.join(latest_ids, "response_id", "left_semi")
     bars = series.series_bars(chosen, volume_type="double")
     table = wh.table("raw", "stock_prices")
-    wh.replace_table(wh.table("quarantine", "series_responses"), series.rejected_responses(responses))
+    quarantine, rejected = wh.table("quarantine", "series_responses"), series.rejected_responses(responses)
+    if wh.exists(quarantine):
+        earlier = wh.read(quarantine).join(rejected.select("response_id"), "response_id", "left_anti")
+        rejected = rejected.unionByName(earlier)
+    wh.replace_table(quarantine, rejected)
     wh.replace_table(table, prices.latest_n_bars(bars, n)
                      .select("date", "symbol", "open", "high", "low", "close", "volume"))
     return table

@@ -40,7 +40,8 @@ def review_field_lengths_job(spark: SparkSession, base: str) -> DataFrame:
 
 def query_term_match_job(spark: SparkSession, base: str) -> DataFrame:
     """(query_id, doc_id, matched_terms) for documents holding any query term."""
-    hits = search.match_terms(search.postings(corpus(spark, base)), search.query_terms(queries(spark, base)))
+    wanted = search.query_terms(queries(spark, base))
+    hits = search.match_terms(search.postings(corpus(spark, base), wanted=wanted), wanted)
     return search.matched_term_counts(hits).select("query_id", "doc_id", "matched_terms")
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators import reports
-from lakeshore.operators.loads import (copy_into, create_load_table, loaded_files_table,
-                                       repair_loaded_files, rows_per_file, stamp_file_identity)
+from lakeshore.operators.loads import (copy_into, create_load_table, pending_files, rows_per_file, stamp_file_identity)
 from lakeshore.operators.topk import order_by_key, preview
 from lakeshore.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from lakeshore.sources import stage
@@ -68,10 +67,9 @@ def _stamped_records(parsed: DataFrame) -> DataFrame:
     return stamp_file_identity(recs).withColumnRenamed("line_no", "_line_no")
 
 
-def _quarantine_rows(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def _quarantine_rows(parsed: DataFrame) -> DataFrame:
     rejected = stage.rejected_trip_records(None, strict=False, parsed=parsed)
-    return (rejected.join(lines.select("file_path", "line_no", "line"), ["file_path", "line_no"], "inner")
-            .select(F.col("file_path").alias("_file_path"), F.col("file_size").alias("_file_size"),
+    return (rejected.select(F.col("file_path").alias("_file_path"), F.col("file_size").alias("_file_size"),
                     F.col("modified_at").alias("_file_modified_at"),
                     "file_path", "line_no", "reason", "line"))
 
@@ -93,10 +91,13 @@ def load_staged_trips(wh: Warehouse, lines: DataFrame, force: bool,
     unconvertible records into quarantine, atomically."""
     trips, quarantine = prepare_trip_tables(wh)
     files = files if files is not None else stage.list_stage_files(lines)
+    if not force:
+        files = pending_files(wh, trips, files, (quarantine,))
+        lines = lines.join(files, stage.FILE_IDENTITY, "left_semi")
     parsed = stage.parse_trip_lines(lines).persist()
     try:
         copy_into(wh, trips, _stamped_records(parsed), files, force=force,
-                  extra={quarantine: _quarantine_rows(lines, parsed)})
+                  extra={quarantine: _quarantine_rows(parsed)})
     finally:
         parsed.unpersist()
 
@@ -179,17 +180,15 @@ def _load_new_files(wh: Warehouse, lines: DataFrame, files: DataFrame) -> None:
     (per staging day and hour) in the same atomic load."""
     trips, partials_table, _ = _incremental_tables(wh)
     _, quarantine = prepare_trip_tables(wh)
-    repair_loaded_files(wh, trips)
-    identity = ["file_path", "file_size", "modified_at"]
-    new_files = files.join(wh.read(loaded_files_table(trips)).select(*identity), identity, "left_anti")
-    new_lines = lines.join(new_files, identity, "left_semi")
+    new_files = pending_files(wh, trips, files, (quarantine, partials_table))
+    new_lines = lines.join(new_files, stage.FILE_IDENTITY, "left_semi")
     parsed = stage.parse_trip_lines(new_lines).persist()
     try:
         kept = stage.lenient_trip_records(None, with_identity=True, parsed=parsed) \
             .withColumn("staged_on", F.to_date("modified_at"))
         partials = _partials_by_day(kept)
         copy_into(wh, trips, _stamped_records(parsed), new_files, force=True,
-                  extra={quarantine: _quarantine_rows(new_lines, parsed)}, also={partials_table: partials})
+                  extra={quarantine: _quarantine_rows(parsed)}, also={partials_table: partials})
     finally:
         parsed.unpersist()
 

@@ -28,7 +28,7 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
                     timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
     """Positional CSV with a fixed schema that fails on any malformed record.
 
-    ``quote=""`` turns quoting off, so quote characters are data.  A record
+    Quotes inside a quoted field are doubled; ``quote=""`` turns quoting off, so quote characters are data.  A record
     with too few or too many fields, or a value that does not convert, fails
     the job when the rows are read with every column (as a load's write does).
     """
@@ -38,6 +38,8 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if quote is not None:
         reader = reader.option("quote", quote)
+    if quote != "":
+        reader = reader.option("escape", '"')
     return reader.csv(path)
 
 

@@ -27,7 +27,8 @@ FILE_IDENTITY = ["file_path", "file_size", "modified_at"]
 # One CSV field, preceded by its separating comma (a comma is prepended to the
 # record so every field has one): either a quoted field with doubled quotes
 # inside, or an unquoted run where a backslash escapes the next character.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|(?:\\.|[^,\\])*(?:\\$)?)'
+# Possessive repeats never step back, so a field may be of any length.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|$)|(?:\\.|[^,\\])*+(?:\\$)?)'
 
 # The three textual timestamp forms.
 TS_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -129,12 +130,12 @@ def convert(text: Column, dtype: T.DataType) -> Column:
 def parse_trip_lines(lines: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
     """Parse every staged line into typed trip fields plus two checks.
 
-    Output columns: the file identity, ``line_no``, one column per trip field,
+    Output columns: the file identity, ``line_no``, ``line``, one column per trip field,
     ``n_fields`` (fields found in the record) and ``bad_fields`` (names of
     non-empty fields that did not convert).  Each step is its own projection
     so every field text is split, unquoted and converted exactly once.
     """
-    keys = FILE_IDENTITY + ["line_no"]
+    keys = FILE_IDENTITY + ["line_no", "line"]
     texts = lines.select(*keys, F.transform(split_fields(F.col("line")), unquote).alias("_t"))
     fields = texts.select(*keys, F.size("_t").alias("n_fields"),
                           *[F.get(F.col("_t"), i).alias(f"_t{i}") for i in range(len(columns))])
@@ -183,6 +184,6 @@ def rejected_trip_records(lines: DataFrame, strict: bool,
     reason = F.when(F.size("bad_fields") > 0, F.lit("conversion"))
     if strict:
         reason = F.when(F.col("n_fields") != width, F.lit("field_count")).otherwise(reason)
-    with_reason = parsed.select(*FILE_IDENTITY, "line_no", reason.alias("reason"), "bad_fields")
+    with_reason = parsed.select(*FILE_IDENTITY, "line_no", "line", reason.alias("reason"), "bad_fields")
     return rows_where(with_reason, F.col("reason").isNotNull(),
-                      FILE_IDENTITY + ["line_no", "reason", "bad_fields"])
+                      FILE_IDENTITY + ["line_no", "line", "reason", "bad_fields"])

@@ -120,14 +120,14 @@ class Warehouse:
         """Replace a table's rows (and schema) with ``df`` in one step."""
         location = self._fresh(table, "v")
         df.write.mode("errorifexists").parquet(location)
-        if self.exists(table) and not self.partition_columns(table) \
-                and self.read(table).schema == df.schema:
+        if self.exists(table) and not self.partition_columns(table) and self.read(table).dtypes == df.dtypes:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         else:
-            if self.exists(table):
-                self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({_ddl(df.schema)}) USING parquet "
-                           f"LOCATION '{location}'")
+            # Other columns need another table; it is complete before the old one goes.
+            new = f"{table}_{uuid.uuid4().hex[:8]}"
+            self.spark.sql(f"CREATE TABLE {new} ({_ddl(df.schema)}) USING parquet LOCATION '{location}'")
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
         self.spark.catalog.refreshTable(table)
         return table
 
