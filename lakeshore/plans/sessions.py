@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators import quality, reports, sessions
-from lakeshore.operators.loads import copy_into, create_load_table, stamp_file_identity
+from lakeshore.operators.loads import FILE_COLS, copy_into, create_load_table, pending_files, stamp_file_identity
 from lakeshore.plans.common import file_list, read_with_file_identity
 from lakeshore.schemas import SESSION_TIMESTAMP_SCHEMA, USER_SESSION_CHANNEL_SCHEMA
 from lakeshore.sources.tables import read_table
@@ -112,11 +112,12 @@ def _split(stamped: DataFrame, columns: list[str], not_null: list[str],
     return good, bad
 
 
-def load_sessions(wh: Warehouse, channels: DataFrame, timestamps: DataFrame) -> dict[str, str]:
+def load_sessions(wh: Warehouse, channels: DataFrame, timestamps: DataFrame, strict: bool = False) -> dict[str, str]:
     """Load both staged session files under their column rules, together or not at all.
 
-    Rows breaking NOT NULL userId or a 32-character limit are quarantined;
-    each staged file loads only once.  ``channels`` and ``timestamps`` carry
+    Rows breaking NOT NULL userId or a 32-character limit are quarantined; with
+    ``strict`` one such row in a new file fails the load, and no row is written.
+    Each staged file loads only once.  ``channels`` and ``timestamps`` carry
     their file identity (``file_path, file_size, modified_at``).
     """
     names = _prepare(wh)
@@ -126,9 +127,15 @@ def load_sessions(wh: Warehouse, channels: DataFrame, timestamps: DataFrame) ->
     files = file_list(channels).unionByName(file_list(timestamps))
     # Both raw tables share one loaded-files record through the channel table's
     # load; the timestamp rows and both quarantines ride along atomically.
-    copy_into(wh, names["channel"], c_good, files, force=False,
-              extra={names["timestamp"]: t_good, names["channel_quarantine"]: c_bad,
-                     names["timestamp_quarantine"]: t_bad})
+    extra = {names["timestamp"]: t_good, names["channel_quarantine"]: c_bad,
+             names["timestamp_quarantine"]: t_bad}
+    if strict:
+        pending = pending_files(wh, names["channel"], files, tuple(extra)).toDF(*FILE_COLS)
+        for bad in (c_bad, t_bad):
+            broken = bad.join(pending, FILE_COLS, "left_semi").select("_file_path", "rule").first()
+            if broken:
+                raise ValueError(f"a row of {broken['_file_path']} breaks the rule {broken['rule']}; nothing was loaded")
+    copy_into(wh, names["channel"], c_good, files, force=False, extra=extra)
     return names
 
 

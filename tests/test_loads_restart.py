@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from lakeshore.plans import prices, trips
+from lakeshore.plans import prices, sessions, trips
 from lakeshore.schemas import TRIP_COLUMNS
 from lakeshore.sources import stage
 from lakeshore.tables import Warehouse
@@ -54,3 +54,23 @@ def test_earlier_rejected_responses_stay_in_quarantine(spark):
                                           "response_id long, symbol string, fetched_at timestamp_ntz, body string")
         prices.merge_series_into_history(wh, responses)
     assert sorted(r.response_id for r in wh.read(wh.table("quarantine", "series_responses")).collect()) == [1, 2]
+
+
+def test_a_strict_session_load_fails_on_a_broken_rule(spark):
+    wh = Warehouse.scratch(spark, "strict")
+    stamp = "file_path string, file_size long, modified_at timestamp_ntz"
+
+    def load(users, session="s1"):
+        path = f"{len(users)}.csv"
+        channels = spark.createDataFrame([(user, "s1", "web", path, 1, STAMP) for user in users],
+                                         f"userId int, sessionId string, channel string, {stamp}")
+        timestamps = spark.createDataFrame([(session, STAMP, f"ts-{path}", 1, STAMP)], f"sessionId string, ts timestamp_ntz, {stamp}")
+        return sessions.load_sessions(wh, channels, timestamps, strict=True)
+
+    names = load([1])
+    for users, session, rule in (([1, None], "s1", "userId_null"), ([1, 2], "s" * 33, "sessionId_length")):
+        with pytest.raises(ValueError, match=rule):
+            load(users, session)
+    assert [wh.read(names[n]).count() for n in names] == [1, 1, 0, 0]
+    load([1, 2])
+    assert [wh.read(names[n]).count() for n in names] == [3, 2, 0, 0]
