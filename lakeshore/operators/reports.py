@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.geo import duration_minutes, haversine_km
@@ -61,19 +61,37 @@ def hourly_trip_report(trips: DataFrame) -> DataFrame:
     return finish_hourly_report(hourly_trip_partials(trips))
 
 
-def station_trip_report(trips: DataFrame) -> DataFrame:
+def station_trip_report(trips: DataFrame, by_hour: bool = False) -> DataFrame:
     """Trips, mean minutes and mean km per start station (NULL station is a group).
 
-    Station popularity is skewed; partial aggregation reduces even the busiest
-    station to one row per task before the shuffle.
+    With ``by_hour`` each station has one row per hour of day; trips without a
+    start time form a group of their own.  Station popularity is skewed; partial
+    aggregation reduces even the busiest station to one row per task and group
+    before the shuffle.
     """
     minutes = duration_minutes(F.col("trip_duration"))
-    return (trips.groupBy("start_station_id")
+    hour = [hour_label(F.col("start_time")).alias("hour")] if by_hour else []
+    return (trips.groupBy("start_station_id", *hour)
             .agg(F.count(F.lit(1)).alias("total_count_of_trips"),
                  F.avg(minutes).alias("avg_duration_mins"),
                  F.avg(trip_distance_km(trips)).alias("avg_distance_kms")))
 
 
+def station_balance(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and their difference per station and date.
+
+    A trip counts at both of its ends, each on its own date; an end without a
+    station or a time is left out.  One scan gives both ends.
+    """
+    def end(station: str, time: str, departures: int) -> F.Column:
+        return F.struct(F.col(station).alias("station_id"), F.to_date(time).alias("date"),
+                        F.lit(departures).alias("departed"))
+    ends = trips.select(F.inline(F.array(end("start_station_id", "start_time", 1), end("end_station_id", "stop_time", 0))))
+    departures, arrivals = F.sum("departed"), F.sum(1 - F.col("departed"))
+    return (ends.where(F.col("station_id").isNotNull() & F.col("date").isNotNull()).groupBy("station_id", "date")
+            .agg(departures.alias("departures"), arrivals.alias("arrivals"), (arrivals - departures).alias("net_bikes")))
+
+
 def nps_partials(responses: DataFrame) -> DataFrame:
     """Per month label: the summed promoter/detractor weight and the row count."""
     return (responses.groupBy(month_label(F.col("created")).alias("month"))
@@ -113,6 +131,23 @@ def active_users(session_rows: DataFrame, period: str) -> DataFrame:
             .groupBy(name).agg(F.count(F.lit(1)).alias("active_users")))
 
 
+def retention_cohorts(session_rows: DataFrame) -> DataFrame:
+    """How many users of each cohort are active in that and every later month.
+
+    A user's cohort is the month of their first session.  Each user shrinks to
+    the set of their active months, which the calendar bounds, so a user with
+    many sessions costs no more than others after the partial aggregation.
+    """
+    rows = session_rows.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    months = rows.groupBy("userId").agg(F.collect_set(month_label(F.col("ts"))).alias("months"))
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users")))
+    # Every user is active in their first month, so that month counts the cohort.
+    everyone = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_users", everyone)
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users")))
+
+
 def period_user_sketches(session_rows: DataFrame, period: str = "month", lg_k: int = 14) -> DataFrame:
     """One mergeable HyperLogLog sketch of user ids per period.
 

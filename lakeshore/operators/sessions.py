@@ -31,6 +31,29 @@ def session_join(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
             .select("userId", "sessionId", "channel", "ts"))
 
 
+def session_days(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """(userId, ts): the users of each session and the dates it started on.
+
+    Enough for counting active users.  Repeated rows of a session collapse on
+    both sides before the join, where they would multiply.
+    """
+    users = stage_session_channel(channels).where(F.col("userId").isNotNull()).select("sessionId", "userId").distinct()
+    days = stage_session_timestamp(timestamps).where(F.col("ts").isNotNull()).select("sessionId", F.to_date("ts").alias("ts")).distinct()
+    return users.join(days, "sessionId").select("userId", "ts")
+
+
+def repeated_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """(sessionId, n_rows) of sessions with more than one row in the session join.
+
+    The number of joined rows is the product of both sides' counts, so the join
+    itself isn't built.
+    """
+    counts = [side.groupBy("sessionId").agg(F.count(F.lit(1)).alias(name))
+              for side, name in ((stage_session_channel(channels), "n_channels"), (stage_session_timestamp(timestamps), "n_ts"))]
+    return (counts[0].join(counts[1], "sessionId")
+            .select("sessionId", (F.col("n_channels") * F.col("n_ts")).alias("n_rows")).where("n_rows > 1"))
+
+
 def with_row_number(joined: DataFrame) -> DataFrame:
     """Number each session's rows by ts, userId, channel (NULLs last)."""
     w = Window.partitionBy("sessionId").orderBy(*session_order())

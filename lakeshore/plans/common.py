@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from lakeshore.sources.tables import read_table
 
 
-def read_with_file_identity(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A stored table with each row's source file path, size and modification time.
-
-    Treating a table's files as staged files lets loads skip files they have
-    already loaded.
-    """
-    return read_table(spark, base, name).select(
+def with_file_identity(rows: DataFrame) -> DataFrame:
+    """Rows read from files, each with its file's path, size and modification time."""
+    return rows.select(
         "*",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -22,5 +18,14 @@ def read_with_file_identity(spark: SparkSession, base: str, name: str) -> DataFr
     )
 
 
+def read_with_file_identity(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A stored table with the identity of each row's source file.
+
+    Treating a table's files as staged files lets loads skip files they have
+    already loaded.
+    """
+    return with_file_identity(read_table(spark, base, name))
+
+
 def file_list(stamped: DataFrame) -> DataFrame:
     return stamped.select("file_path", "file_size", "modified_at").distinct()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import quality, reports
-from lakeshore.operators.loads import copy_into, create_load_table, stamp_file_identity
-from lakeshore.plans.common import file_list, read_with_file_identity
+from lakeshore.operators.loads import copy_into, create_load_table, pending_files, stamp_file_identity
+from lakeshore.plans.common import file_list, read_with_file_identity, with_file_identity
 from lakeshore.schemas import NPS_SCHEMA
 from lakeshore.sources.csvfiles import read_csv_strict
 from lakeshore.sources.tables import read_table
@@ -83,7 +83,26 @@ def load_nps_csv(wh: Warehouse, path: str) -> DataFrame:
     return wh.read(raw)
 
 
-def _enforce_field_count(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+def append_nps_csv(wh: Warehouse, folder: str) -> str:
+    """Append the survey CSV files under ``folder`` that weren't loaded before, and refresh the summary.
+
+    Only new files are parsed.  A malformed record in one of them fails the
+    load, and nothing is written.  Returns the raw table.
+    """
+    spark, raw = wh.spark, wh.table("raw", "nps")
+    create_load_table(wh, raw, NPS_SCHEMA)
+    present = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(folder)
+    present = with_file_identity(present.select("path"))  # without their content
+    new = [r.path for r in pending_files(wh, raw, present).select("path").collect()]
+    if new:
+        rows = with_file_identity(read_csv_strict(spark, new, NPS_SCHEMA, header=True, quote=""))
+        records = stamp_file_identity(_enforce_field_count(spark, new, rows)).withColumn("_line_no", F.lit(None).cast("long"))
+        copy_into(wh, raw, records, present.drop("path"))
+    wh.replace_table(wh.table("analytics", "nps_summary"), reports.monthly_nps(wh.read(raw)))
+    return raw
+
+
+def _enforce_field_count(spark: SparkSession, path: str | list[str], rows: DataFrame) -> DataFrame:
     """Fail when any data line lacks exactly three comma-separated fields.
 
     With quoting off a comma always separates fields, so the count is a plain

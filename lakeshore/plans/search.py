@@ -7,14 +7,24 @@ cached, since the index, the scoring and the title lookups all read it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.encoders import QUERY_PREFIX, embed_column
+from lakeshore.functions.text import pack_fields
 from lakeshore.operators import search, vectors
-from lakeshore.operators.feed import review_corpus
+from lakeshore.operators.feed import review_corpus, review_feed_order, reviews_to_feed
+from lakeshore.operators.search import flatten_hits
+from lakeshore.operators.topk import top_k_per_group
 from lakeshore.sources.tables import read_table
+from lakeshore.tables import Warehouse
+
+
+#: What a stored response holds of each hit besides its rank.
+HIT_FIELDS = ["doc_id", "title", "score"]
 
 
 def corpus(spark: SparkSession, base: str) -> DataFrame:
@@ -165,6 +175,49 @@ def search_request_batch_job(spark: SparkSession, base: str, k: int = 5) -> Data
     return keyword.unionByName(semantic).unionByName(similar)
 
 
+def fuse_rankings(rankings: list[DataFrame], k: int = 5, offset: int = 60) -> DataFrame:
+    """Merge rankings of documents per query by reciprocal rank.
+
+    Each ranking has ``query_id``, ``rank`` (from 1) and ``doc_id``.  A document
+    scores 1 / (``offset`` + rank) in each ranking that holds it.  Returns the
+    ``k`` best per query; scores that agree to 9 decimals stand by ``doc_id``.
+    """
+    parts = [r.select("query_id", "doc_id", (1 / (offset + F.col("rank"))).alias("part")) for r in rankings]
+    scores = reduce(DataFrame.unionByName, parts).groupBy("query_id", "doc_id").agg(F.sum("part").alias("score"))
+    return top_k_per_group(scores, ["query_id"], [F.round("score", 9).desc(), F.col("doc_id").asc()], k)
+
+
+def store_responses(wh: Warehouse, hits: DataFrame) -> str:
+    """Store each query's hits as one nested response, in order of rank."""
+    table = wh.table("search", "responses")
+    hit = F.struct("rank", pack_fields(**{name: F.col(name) for name in HIT_FIELDS}).alias("fields"))
+    wh.replace_table(table, hits.groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits")))
+    return table
+
+
+def hybrid_search_job(spark: SparkSession, base: str, k: int = 5, depth: int = 100) -> DataFrame:
+    """The best documents of keyword and semantic search together, for every request."""
+    docs, qs = corpus(spark, base), queries(spark, base)
+    keyword = search.keyword_search(docs, qs, depth)
+    semantic = vectors.nearest_neighbors(spark, doc_vectors(spark, base, docs), qs, depth)
+    best = fuse_rankings([keyword, semantic], k).join(docs.select("doc_id", "title"), "doc_id")
+    wh = Warehouse.scratch(spark, "hybrid")
+    return flatten_hits(wh.read(store_responses(wh, best)), HIT_FIELDS, keys=["query_id"])
+
+
+def product_review_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews, mean rating and share of recommendations per product, with its document's title.
+
+    One aggregation gives the title too: that of the last put in feed order.
+    """
+    feed = reviews_to_feed(read_table(spark, base, "reviews"), keep=["review_date", "review_rating", "review_do_recommend"])
+    return feed.groupBy(F.col("fields.doc_id").alias("doc_id")).agg(
+        F.max_by("fields", review_feed_order(feed)).getField("title").alias("title"),
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg("review_rating").alias("avg_rating"),
+        F.avg(F.col("review_do_recommend").cast("int")).alias("recommend_share"))
+
+
 # ---------------------------------------------------------------- encoders
 def embed_review_documents_job(spark: SparkSession, base: str, encoder=None) -> DataFrame:
     """(doc_id, embedding): title, a space and text of every document, encoded."""
@@ -327,3 +380,21 @@ SELECT query_id, 'semantic' AS kind, rank, doc_id, title, closeness AS score FRO
 UNION ALL
 SELECT query_id, 'similar' AS kind, rank, doc_id, title, closeness AS score FROM ({RECOMMEND_SIMILAR_SQL})
 """
+
+HYBRID_SEARCH_SQL = f"""
+WITH f AS (SELECT query_id, doc_id, sum(1 / (60 + rank)) AS score
+           FROM (SELECT query_id, doc_id, rank FROM ({bm25_sql(require_all=False, k=100)})
+                 UNION ALL SELECT query_id, doc_id, rank FROM ({nearest_sql(100)}))
+           GROUP BY query_id, doc_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id) AS rank FROM f)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, title, score
+FROM r JOIN ({CORPUS_SQL}) USING (doc_id) WHERE rank <= 5
+"""
+
+PRODUCT_REVIEW_SUMMARY_SQL = f"""
+SELECT doc_id, title, n_reviews, avg_rating, recommend_share
+FROM ({CORPUS_SQL}) JOIN (
+  SELECT id AS doc_id, count(*) AS n_reviews, avg(review_rating) AS avg_rating,
+         avg(CAST(review_do_recommend AS INTEGER)) AS recommend_share
+  FROM reviews GROUP BY id) USING (doc_id)
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from lakeshore.operators import quality, reports, sessions
 from lakeshore.operators.loads import FILE_COLS, copy_into, create_load_table, pending_files, stamp_file_identity
-from lakeshore.plans.common import file_list, read_with_file_identity
+from lakeshore.plans.common import file_list, read_with_file_identity, with_file_identity
 from lakeshore.schemas import SESSION_TIMESTAMP_SCHEMA, USER_SESSION_CHANNEL_SCHEMA
+from lakeshore.sources.csvfiles import read_csv_strict
 from lakeshore.sources.tables import read_table
 from lakeshore.tables import Warehouse
 
@@ -56,19 +57,54 @@ def session_not_null_test_job(spark: SparkSession, base: str) -> DataFrame:
 
 def session_unique_test_job(spark: SparkSession, base: str) -> DataFrame:
     """Data test: session ids repeated in the session model (passes when empty)."""
-    return quality.check_unique(sessions.session_join(*_inputs(spark, base)), "sessionId", "n_rows")
+    return sessions.repeated_sessions(*_inputs(spark, base))
 
 
 def weekly_active_users_job(spark: SparkSession, base: str) -> DataFrame:
-    return reports.active_users(sessions.session_join(*_inputs(spark, base)), "week")
+    return reports.active_users(sessions.session_days(*_inputs(spark, base)), "week")
 
 
 def monthly_active_users_job(spark: SparkSession, base: str) -> DataFrame:
-    return reports.active_users(sessions.session_join(*_inputs(spark, base)), "month")
+    return reports.active_users(sessions.session_days(*_inputs(spark, base)), "month")
 
 
 def approx_monthly_active_users_job(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_active_users(sessions.session_join(*_inputs(spark, base)), "month")
+    return reports.approx_active_users(sessions.session_days(*_inputs(spark, base)), "month")
+
+
+def approx_weekly_active_users_job(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly active users estimated from one mergeable sketch per week."""
+    return reports.approx_active_users(sessions.session_days(*_inputs(spark, base)), "week")
+
+
+def user_retention_cohorts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Users first seen in each month who are active in that and every later month."""
+    return reports.retention_cohorts(sessions.session_days(*_inputs(spark, base)))
+
+
+def build_active_user_models(wh: Warehouse, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """Build the active-user models and report how each is kept.
+
+    Both input models are ephemeral: they exist only inside the plan of the
+    session summary, which replaces its table.  Monthly active users are a
+    catalog view over that table, so they follow it.  Returns ``model``,
+    ``kind`` and ``n_rows``, the rows read back (NULL for ephemeral models).
+    """
+    inputs = [wh.materialize(sessions.stage_session_channel(channels), "user_session_channel", "ephemeral"),
+              wh.materialize(sessions.stage_session_timestamp(timestamps), "session_timestamp", "ephemeral")]
+    summary, view = wh.table("analytics", "session_summary"), wh.table("analytics", "monthly_active_users")
+    wh.materialize(sessions.session_summary_model(*inputs), summary, "table")
+    wh.spark.sql(f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT date_format(ts, 'yyyy-MM') AS month, count(DISTINCT userId) AS active_users
+        FROM {summary} WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY date_format(ts, 'yyyy-MM')""")
+    kinds = [("user_session_channel", "ephemeral", None), ("session_timestamp", "ephemeral", None),
+             ("session_summary", "table", wh.read(summary).count()), ("monthly_active_users", "view", wh.read(view).count())]
+    return wh.spark.createDataFrame(kinds, "model string, kind string, n_rows long")
+
+
+def active_user_models_build_job(spark: SparkSession, base: str) -> DataFrame:
+    return build_active_user_models(Warehouse.scratch(spark, "models"), *_inputs(spark, base))
 
 
 def session_column_contract_job(spark: SparkSession, base: str) -> DataFrame:
@@ -139,6 +175,19 @@ def load_sessions(wh: Warehouse, channels: DataFrame, timestamps: DataFrame, str
     return names
 
 
+def load_session_csv(wh: Warehouse, channels_path: str, timestamps_path: str) -> dict[str, str]:
+    """Load one delivery of session CSV files, both tables or neither.
+
+    Files have a header line; an empty field without quotes is NULL, and quoted
+    fields may hold commas, doubled quotes and line breaks.  A row that breaks a
+    column rule or can't be read fails the load.  Files loaded before are skipped.
+    """
+    channels, timestamps = (
+        with_file_identity(read_csv_strict(wh.spark, path, schema, multi_line=True))
+        for path, schema in ((channels_path, USER_SESSION_CHANNEL_SCHEMA), (timestamps_path, SESSION_TIMESTAMP_SCHEMA)))
+    return load_sessions(wh, channels, timestamps, strict=True)
+
+
 def session_summary_refresh(wh: Warehouse, names: dict[str, str]) -> str:
     """Replace the deduplicated session summary from the raw tables."""
     summary = wh.table("analytics", "session_summary")
@@ -252,3 +301,20 @@ SELECT * FROM (
   FROM j)
 WHERE row_num = 1 AND duplicate_count = 1
 """
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT userId, strftime(ts, '%Y-%m') AS month
+           FROM ({SESSION_JOIN_SQL}) WHERE userId IS NOT NULL AND ts IS NOT NULL),
+     c AS (SELECT userId, min(month) AS cohort_month FROM a GROUP BY userId),
+     n AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY cohort_month)
+SELECT cohort_month, month, count(*) AS active_users, any_value(cohort_users) AS cohort_users,
+       count(*) / any_value(cohort_users) AS retention
+FROM a JOIN c USING (userId) JOIN n USING (cohort_month) GROUP BY cohort_month, month
+"""
+
+ACTIVE_USER_MODELS_SQL = f"""
+SELECT 'user_session_channel' AS model, 'ephemeral' AS kind, NULL::BIGINT AS n_rows
+UNION ALL SELECT 'session_timestamp', 'ephemeral', NULL
+UNION ALL SELECT 'session_summary', 'table', count(*) FROM ({SESSION_JOIN_SQL})
+UNION ALL SELECT 'monthly_active_users', 'view', count(*) FROM ({MONTHLY_ACTIVE_USERS_SQL})
+"""

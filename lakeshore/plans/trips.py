@@ -34,6 +34,16 @@ def trip_station_report_job(spark: SparkSession, base: str) -> DataFrame:
     return reports.station_trip_report(read_table(spark, base, "trip_data"))
 
 
+def trip_station_hourly_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Trips started, mean minutes and mean km per start station and hour of day."""
+    return reports.station_trip_report(read_table(spark, base, "trip_data"), by_hour=True)
+
+
+def station_daily_balance_job(spark: SparkSession, base: str) -> DataFrame:
+    """Departures, arrivals and net change of bikes per station and date."""
+    return reports.station_balance(read_table(spark, base, "trip_data"))
+
+
 def trip_enrich_job(spark: SparkSession, base: str) -> DataFrame:
     """Every trip with hour label, duration in minutes and distance in km."""
     return reports.enrich_trips(read_table(spark, base, "trip_data"))
@@ -319,3 +329,25 @@ SELECT start_station_id, count(*) AS total_count_of_trips, avg(trip_duration / 6
        avg(2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END))) AS avg_distance_kms
 FROM t GROUP BY 1
 """
+
+TRIP_STATION_HOURLY_REPORT_SQL = """
+WITH t AS (
+  SELECT start_station_id, strftime(start_time, '%H') AS hour, trip_duration,
+         pow(sin(radians(end_station_lat - start_station_lat) / 2), 2)
+           + cos(radians(start_station_lat)) * cos(radians(end_station_lat))
+             * pow(sin(radians(end_station_lon - start_station_lon) / 2), 2) AS h
+  FROM trip_data)
+SELECT start_station_id, hour, count(*) AS total_count_of_trips, avg(trip_duration / 60.0) AS avg_duration_mins,
+       avg(2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END))) AS avg_distance_kms
+FROM t GROUP BY 1, 2
+"""
+
+STATION_DAILY_BALANCE_SQL = """
+WITH d AS (SELECT start_station_id AS station_id, CAST(start_time AS DATE) AS date, count(*) AS n
+           FROM trip_data WHERE start_station_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2),
+     a AS (SELECT end_station_id AS station_id, CAST(stop_time AS DATE) AS date, count(*) AS n
+           FROM trip_data WHERE end_station_id IS NOT NULL AND stop_time IS NOT NULL GROUP BY 1, 2)
+SELECT station_id, date, coalesce(d.n, 0) AS departures, coalesce(a.n, 0) AS arrivals,
+       coalesce(a.n, 0) - coalesce(d.n, 0) AS net_bikes
+FROM d FULL JOIN a USING (station_id, date)
+"""

@@ -15,6 +15,11 @@ LOSSLESS_CSV_OPTIONS = {
 }
 
 
+# Stands for an empty field without quotes while a file is parsed; no field holds
+# it, so an empty text in quotes is told apart from NULL.
+NO_VALUE = "\u0000no value\u0000"
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = False) -> None:
     """Write ``df`` as CSV files under ``path`` without losing values."""
     writer = df.write.mode("errorifexists").options(**LOSSLESS_CSV_OPTIONS).option("header", header)
@@ -23,13 +28,15 @@ def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = F
     writer.csv(path)
 
 
-def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
+def read_csv_strict(spark: SparkSession, path: str | list[str], schema: T.StructType,
                     header: bool = True, quote: str | None = None,
-                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
+                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS", multi_line: bool = False) -> DataFrame:
     """Positional CSV with a fixed schema that fails on any malformed record.
 
-    Quotes inside a quoted field are doubled; ``quote=""`` turns quoting off, so quote characters are data.  A record
-    with too few or too many fields, or a value that does not convert, fails
+    An empty field is NULL, and one in quotes is an empty text.  Quotes inside a
+    quoted field are doubled; ``quote=""`` turns quoting off, so
+    quote characters are data.  With ``multi_line`` quoted fields may hold line
+    breaks, and a file is read by one task.  A record with too few or too many fields, or a value that does not convert, fails
     the job when the rows are read with every column (as a load's write does).
     """
     reader = (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
@@ -39,7 +46,9 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
     if quote is not None:
         reader = reader.option("quote", quote)
     if quote != "":
-        reader = reader.option("escape", '"')
+        reader = reader.option("escape", '"').option("nullValue", NO_VALUE)
+    if multi_line:
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
     return reader.csv(path)
 
 

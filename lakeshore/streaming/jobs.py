@@ -4,6 +4,7 @@ the review feed and the deduplicated session summary."""
 from __future__ import annotations
 
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def hourly_trip_stream(wh: Warehouse, trips: DataFrame, checkpoint: str) -> str:
 
 def trip_hourly_stream_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "stream")
-    table = hourly_trip_stream(wh, read_table_stream(spark, base, "trip_data", 1),
+    table = hourly_trip_stream(wh, read_table_stream(spark, base, "trip_data"),
                                scratch_path(spark, "checkpoint"))
     return reports.finish_hourly_report(wh.read(table))
 
@@ -71,7 +72,7 @@ def monthly_nps_stream(wh: Warehouse, responses: DataFrame, checkpoint: str) ->
 
 def nps_monthly_stream_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "stream")
-    table = monthly_nps_stream(wh, read_table_stream(spark, base, "nps", 1), scratch_path(spark, "checkpoint"))
+    table = monthly_nps_stream(wh, read_table_stream(spark, base, "nps"), scratch_path(spark, "checkpoint"))
     return reports.finish_nps(wh.read(table))
 
 
@@ -110,7 +111,7 @@ def quote_upsert_stream(wh: Warehouse, quotes: DataFrame, checkpoint: str) -> st
 
 def quote_days_stream_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "stream")
-    table = quote_upsert_stream(wh, read_table_stream(spark, base, "quote_days", 1),
+    table = quote_upsert_stream(wh, read_table_stream(spark, base, "quote_days"),
                                 scratch_path(spark, "checkpoint"))
     return wh.read(table).select("date", "open", "close", "high", "low", "volume", "symbol")
 
@@ -128,7 +129,7 @@ def feed_ingest_stream(wh: Warehouse, reviews: DataFrame, checkpoint: str) -> st
 
 def feed_stream_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "stream")
-    table = feed_ingest_stream(wh, read_table_stream(spark, base, "reviews", 1),
+    table = feed_ingest_stream(wh, read_table_stream(spark, base, "reviews"),
                                scratch_path(spark, "checkpoint"))
     return wh.read(table).select("put", "doc_id", "title", "text")
 
@@ -136,9 +137,11 @@ def feed_stream_ingest_job(spark: SparkSession, base: str) -> DataFrame:
 def staged_trip_stream(wh: Warehouse, lines: DataFrame, checkpoint: str) -> str:
     """Parse staged trip lines as they land; append kept records and quarantine the rest.
 
-    Each batch is one atomic load whose id is the batch id, so a retried batch
-    is not appended twice.
+    Each batch is one atomic load whose id comes from the stream's checkpoint and
+    the batch, so a retried batch is not appended twice, and a stream with a new
+    checkpoint adds to the same tables.
     """
+    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
     trips = wh.table("raw", "trip_data_stream")
     quarantine = wh.table("raw", "trip_data_stream_quarantine")
     trip_schema = T.StructType([T.StructField("file_path", T.StringType()),
@@ -156,7 +159,7 @@ def staged_trip_stream(wh: Warehouse, lines: DataFrame, checkpoint: str) -> str:
                 trips: stage.lenient_trip_records(None, parsed=parsed),
                 quarantine: stage.rejected_trip_records(None, strict=False, parsed=parsed)
                 .select("file_path", "line_no", "reason"),
-            }, load_id=f"batch-{epoch_id:012d}")
+            }, load_id=f"batch-{stream_id}-{epoch_id:012d}")
         finally:
             parsed.unpersist()
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
@@ -165,7 +168,7 @@ def staged_trip_stream(wh: Warehouse, lines: DataFrame, checkpoint: str) -> str:
 
 def trip_stage_stream_load_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "stream")
-    table = staged_trip_stream(wh, read_table_stream(spark, base, "staged_trip_lines", 1),
+    table = staged_trip_stream(wh, read_table_stream(spark, base, "staged_trip_lines"),
                                scratch_path(spark, "checkpoint"))
     return wh.read(table).select("file_path", "line_no", "id", "start_time", "trip_duration")
 
@@ -238,19 +241,22 @@ def session_summary_stream(wh: Warehouse, channels: DataFrame, timestamps: DataF
         _session_update, SESSION_OUT_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select("sessionId").distinct()
-        kept = wh.read(table).join(changed, "sessionId", "left_anti") \
-            .select("userId", "sessionId", "channel", "ts")
-        now = batch.where("present").select("userId", "sessionId", "channel", "ts")
-        wh.replace_table(table, kept.unionByName(now))
+        batch = batch.persist()  # read twice, but the state step runs once
+        try:
+            kept = wh.read(table).join(batch.select("sessionId"), "sessionId", "left_anti") \
+                .select("userId", "sessionId", "channel", "ts")
+            now = batch.where("present").select("userId", "sessionId", "channel", "ts")
+            wh.replace_table(table, kept.unionByName(now))
+        finally:
+            batch.unpersist()
     run_available(status.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return table
 
 
 def session_summary_stream_job(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "stream")
-    table = session_summary_stream(wh, read_table_stream(spark, base, "user_session_channel", 1),
-                                   read_table_stream(spark, base, "session_timestamp", 1),
+    table = session_summary_stream(wh, read_table_stream(spark, base, "user_session_channel"),
+                                   read_table_stream(spark, base, "session_timestamp"),
                                    scratch_path(spark, "checkpoint"))
     return wh.read(table).select("userId", "sessionId", "channel", "ts",
                                  F.lit(1).cast("long").alias("row_num"),

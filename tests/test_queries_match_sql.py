@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeshore.plans import feed, history, nps, prices, search, sessions, trips
+from lakeshore.plans import feed, history, nps, price_audits, prices, search, sessions, trips
 from lakeshore.streaming import jobs as streams
 from oracle import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
@@ -51,6 +51,14 @@ CASES = [
     (search.doc_lookup_by_id_job, search.DOC_LOOKUP_SQL),
     (search.recommend_similar_for_seeds_job, search.RECOMMEND_SIMILAR_SQL),
     (search.similar_items_all_products_job, search.SIMILAR_ITEMS_SQL),
+    (trips.trip_station_hourly_report_job, trips.TRIP_STATION_HOURLY_REPORT_SQL),
+    (trips.station_daily_balance_job, trips.STATION_DAILY_BALANCE_SQL),
+    (sessions.user_retention_cohorts_job, sessions.USER_RETENTION_COHORTS_SQL),
+    (sessions.active_user_models_build_job, sessions.ACTIVE_USER_MODELS_SQL),
+    (price_audits.price_download_gaps_job, price_audits.PRICE_DOWNLOAD_GAPS_SQL),
+    (price_audits.price_source_reconciliation_job, price_audits.PRICE_SOURCE_RECONCILIATION_SQL),
+    (search.hybrid_search_job, search.HYBRID_SEARCH_SQL),
+    (search.product_review_summary_job, search.PRODUCT_REVIEW_SUMMARY_SQL),
     (streams.trip_hourly_stream_job, trips.HOURLY_TRIP_REPORT_SQL),
     (streams.nps_monthly_stream_job, nps.MONTHLY_NPS_SQL),
     (streams.quote_days_stream_upsert_job, streams.QUOTE_DAYS_UPSERT_SQL),
@@ -92,18 +100,20 @@ def test_staged_load_reports_equal_report_over_parsed_lines(spark, sf001):
     assert rows_of_spark(trips.trip_daily_incremental_report_job(spark, sf001)) == expected
 
 
+@pytest.mark.parametrize("exact_job,approx_job", [
+    (sessions.monthly_active_users_job, sessions.approx_monthly_active_users_job),
+    (sessions.weekly_active_users_job, sessions.approx_weekly_active_users_job)], ids=["month", "week"])
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
-def test_approx_monthly_active_users_error(spark, data_dir, folder):
+def test_approx_active_users_error(spark, data_dir, folder, exact_job, approx_job):
     import os
     base = os.path.join(data_dir, folder)
-    exact = {r["month"]: r["active_users"] for r in sessions.monthly_active_users_job(spark, base).collect()}
-    approx = {r["month"]: r["active_users"] for r in sessions.approx_monthly_active_users_job(spark, base).collect()}
+    exact, approx = (dict(map(tuple, job(spark, base).collect())) for job in (exact_job, approx_job))
     assert set(approx) == set(exact)
-    for month, n in exact.items():
+    for period, n in exact.items():
         if n < 100:
-            assert approx[month] == n
+            assert approx[period] == n
         else:
-            assert abs(approx[month] - n) <= 0.05 * n
+            assert abs(approx[period] - n) <= 0.05 * n
 
 
 def test_day_by_day_runs_equal_backfill(spark, data_dir):
