@@ -3,6 +3,9 @@
 Trust spreads from hosts with allowed pages along their links; distrust spreads from hosts with
 blocked pages against the links, to those who link to them.  Both are personalised PageRank over host
 edges: a host keeps a share of its own seed and takes the rest from its neighbours.
+
+Distrust is shared out among all who link to a host, so each gets little where they are many.  Exposure
+doesn't depend on the others: it is how far a host's own links to other hosts lead to blocked pages.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from lakeshore.sources.tables import read_table
 #: Share of a host's score that comes from its neighbours, the largest change that ends the rounds, and their number at most.
 DAMPING, TOLERANCE, MAX_ROUNDS = 0.85, 1e-4, 40
 
-#: A host without a fitting rule is blocked if its distrust exceeds its trust by more than this.
+#: A host without a fitting rule is blocked if its distrust or its exposure exceeds its trust by more than this.
 MARGIN = 0.5
 
+SCORES = ["trust", "distrust", "exposure"]
+
 
 class Rule(NamedTuple):
     """``prefix`` is a host, which stands for its subdomains too, and the start of a path."""
@@ -64,27 +69,35 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """(host, trust, distrust) after both have spread over the links.
+    """(host, trust, distrust, exposure) after all have spread over the links.
 
-    ``seeds`` has the same columns, with values from 0 to 1.  A host without a seed starts from 0, and
-    a host whose links all stay on it keeps its seed.
+    ``seeds`` has ``host``, ``trust`` and ``distrust``, with values from 0 to 1.  A host without a seed
+    starts from 0, and a host whose links all stay on it keeps its seed.  Exposure is the distrust seed,
+    and for the share of a host that has no seed the damped mean exposure of the other hosts it links to.
     """
     links = settle(links, "host-links")
-    given, taken = (links.groupBy(end).agg(F.sum("n").alias(total)) for end, total in (("from", "given"), ("to", "taken")))
-    forward = links.join(given, "from").select("from", "to", (F.col("n") / F.col("given")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
-    back = links.join(taken, "to").select(F.col("to").alias("from"), F.col("from").alias("to"), F.lit(0.0), F.col("n") / F.col("taken"))
+    elsewhere = F.col("from") != F.col("to")
+    given = links.groupBy("from").agg(F.sum("n").alias("given"), F.sum(F.when(elsewhere, F.col("n"))).alias("given_elsewhere"))
+    taken = links.groupBy("to").agg(F.sum("n").alias("taken"))
+    nothing = F.lit(0.0)
+    forward = links.join(given, "from").select("from", "to", (F.col("n") / F.col("given")).alias("trust_share"),
+                                               nothing.alias("distrust_share"), nothing.alias("exposure_share"))
+    back = links.join(taken, "to").join(given, "from").select(F.col("to").alias("from"), F.col("from").alias("to"), nothing, F.col("n") / F.col("taken"),
+                                                              F.when(elsewhere, F.col("n") / F.col("given_elsewhere")).otherwise(nothing))
     steps = settle(forward.union(back), "host-steps")
     nodes = steps.select(F.col("from").alias("host")).distinct()
     start = settle(nodes.join(seeds, "host", "left").na.fill(0.0, ["trust", "distrust"]).toDF("host", "trust_seed", "distrust_seed"), "host-seeds")
-    scores = start.toDF("host", "trust", "distrust")
+    scores = start.select("host", "trust_seed", "distrust_seed", F.col("distrust_seed").alias("exposure")).toDF("host", *SCORES)
+    gain = {kind: DAMPING * F.coalesce(f"{kind}_gain", nothing) for kind in SCORES}
+    new = [((1 - DAMPING) * F.col(f"{kind}_seed") + gain[kind]).alias(kind) for kind in ("trust", "distrust")]
+    new.append((F.col("distrust_seed") + (1 - F.col("trust_seed") - F.col("distrust_seed")) * gain["exposure"]).alias("exposure"))
     for _ in range(MAX_ROUNDS):
         gained = steps.join(scores.withColumnRenamed("host", "from"), "from").groupBy(F.col("to").alias("host")).agg(
-            *(F.sum(F.col(kind) * F.col(f"{kind}_share")).alias(f"{kind}_gain") for kind in ("trust", "distrust")))
-        new = [((1 - DAMPING) * F.col(f"{kind}_seed") + DAMPING * F.coalesce(f"{kind}_gain", F.lit(0.0))).alias(kind) for kind in ("trust", "distrust")]
-        before = scores.toDF("host", "trust_before", "distrust_before")
+            *(F.sum(F.col(kind) * F.col(f"{kind}_share")).alias(f"{kind}_gain") for kind in SCORES))
+        before = scores.toDF("host", *(f"{kind}_before" for kind in SCORES))
         after = settle(start.join(gained, "host", "left").select("host", *new).join(before, "host"), "host-scores")
-        change = after.agg(F.max(F.greatest(F.abs(F.col("trust") - F.col("trust_before")), F.abs(F.col("distrust") - F.col("distrust_before"))))).first()[0]
-        scores = after.select("host", "trust", "distrust")
+        change = after.agg(F.max(F.greatest(*(F.abs(F.col(kind) - F.col(f"{kind}_before")) for kind in SCORES)))).first()[0]
+        scores = after.select("host", *SCORES)
         if (change or 0) < TOLERANCE:
             break
     return scores
@@ -105,7 +118,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ruled = located.join(by_host, F.col("host") == F.col("rule_host"), "left").select("page_id", "host", "path", F.try_element_at(fitting, F.lit(1)).alias("rule"))
     shares = [F.avg(F.when(F.col("rule.verdict") == v, 1.0).otherwise(0.0)).alias(name) for v, name in (("allow", "trust"), ("block", "distrust"))]
     scores = spread(ruled.groupBy("host").agg(*shares), host_links(pages.select(host.alias("host"), "html")))
-    blocked = scores.select(F.col("host").alias("scored"), F.when(F.col("distrust") - F.col("trust") > MARGIN, "block").otherwise("allow").alias("by_links"))
+    blocked = scores.select(F.col("host").alias("scored"), F.when(F.greatest("distrust", "exposure") - F.col("trust") > MARGIN, "block").otherwise("allow").alias("by_links"))
     return ruled.join(blocked, F.col("host") == F.col("scored"), "left").select(
         "page_id", "host", "path", F.col("rule.prefix").alias("rule"), F.coalesce("rule.verdict", "by_links").alias("verdict"))
 

@@ -39,6 +39,15 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     assert got[101][3] == got[102][3] == "allow"
 
 
+def test_distrust_reaches_each_of_many_who_link_to_one_blocked_host(spark):
+    bad, fine = '<a href="http://bad.net/x">', "".join(f'<a href="http://fine{i}.com/">' for i in range(9))
+    rows = [(0, "http://bad.net/x", "")] + [(i, f"http://fan{i}.com/", '<a href="/home">' * 20 + bad) for i in range(1, 201)]
+    rows += [(300, "http://fan-of-fan.com/", '<a href="http://fan7.com/">'), (301, "http://guide.com/", fine + bad)]
+    got = {i: verdict for i, (*_, verdict) in judged(spark, rows).items()}
+    assert {got[i] for i in range(1, 201)} == {"block"}
+    assert (got[300], got[301]) == ("block", "allow")
+
+
 def test_scores_match_plain_iteration(spark):
     links = [("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("c", "c", 3), ("d", "a", 1), ("d", "d", 1)]
     seeds = {"a": (1.0, 0.0), "c": (0.0, 0.5)}
