@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from lakeshore.llm.common import settle
 from lakeshore.sources.tables import read_table
 
-#: Share of a host's score that comes from its neighbours, the largest change that ends the rounds, and their number at most.
-DAMPING, TOLERANCE, MAX_ROUNDS = 0.85, 1e-4, 40
+#: Share of a host's score that comes from its neighbours, the largest change that ends the rounds, and their number at most:
+#: changes shrink by the share each round, so even the summed scores of billions of hosts settle before.
+DAMPING, TOLERANCE, MAX_ROUNDS = 0.85, 1e-4, 200
 
 #: A host without a fitting rule is blocked if its distrust or its exposure exceeds its trust by more than this.
 MARGIN = 0.5

@@ -62,6 +62,13 @@ def test_scores_match_plain_iteration(spark):
     assert all(got[h] == pytest.approx(scores[h], abs=2e-3) for h in got)
 
 
+def test_slow_scores_settle(spark):
+    seeds = spark.createDataFrame([("a", 1.0, 0.0)], "host string, trust double, distrust double")
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "from string, to string, n long")
+    got = {r.host: r.trust for r in url_filter.spread(seeds, links).collect()}
+    assert got == {"a": pytest.approx(1 / 1.85, abs=1e-4), "b": pytest.approx(0.85 / 1.85, abs=1e-4)}
+
+
 def test_long_urls_and_empty_table(spark):
     url = "http://" + "a." * 300 + "net/" + quote("é" * 50_000)
     assert judged(spark, [(1, url, "x" * 100_000), (1, url, None)])[1][2:] == ("net/", "block")
