@@ -14,6 +14,7 @@ their closest clusters only.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,12 @@ DOC_BLOCK = 8_192
 QUERY_BLOCK = 1_024
 ROUND_PLACES = 6
 
+# Approximate search probes so many clusters at least, and as many as it takes to find this share of the
+# true neighbours of so many queries.
+LEAST_PROBES = 8
+SAMPLE_RECALL = 0.95
+SAMPLE_QUERIES = 100
+
 
 def usable_vectors(vectors: DataFrame, corpus: DataFrame | None = None,
                    id_col: str = "doc_id", vec_col: str = "embedding") -> DataFrame:
@@ -62,7 +69,7 @@ def _top_k_of_blocks(docs: DataFrame, queries: DataFrame, blocks: list[str], k:
 
     def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
-            return pd.DataFrame({"query_key": [], "doc_id": [], "closeness": []})
+            return pd.DataFrame({"query_key": [], "doc_id": [], "closeness": []}, dtype=object)
         queries, documents = _matrix(q["query_vector"]), _matrix(d["embedding"])
         if queries.shape[1] != documents.shape[1]:
             raise ValueError(f"vectors of unequal length: queries have {queries.shape[1]}, documents {documents.shape[1]}")
@@ -115,15 +122,44 @@ def nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame,
     return _ranked(_top_k_of_blocks(dealt_docs, dealt_queries, ["d", "q"], k, exclude_self), key_col, k)
 
 
+def _probes_needed(docs: DataFrame, asked: DataFrame, k: int, centroids: np.ndarray) -> int:
+    """How many of its closest clusters a query has to probe, measured by exact search for a sample of ``asked``."""
+    rows = asked.orderBy(F.xxhash64("query_key"), "query_key").limit(SAMPLE_QUERIES).collect()
+    if not rows:
+        return LEAST_PROBES
+    sample = _matrix(pd.Series([r["query_vector"] for r in rows]))
+    # Place of each cluster in each query's order of probing.
+    places = np.argsort(np.argsort(-(sample @ centroids.T), axis=1), axis=1)
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for d in batches:
+            if d.empty:
+                continue
+            documents = _matrix(d["embedding"])
+            closeness = _closeness_matrix(sample, documents)
+            di = np.argsort(-closeness, axis=1)[:, :k].ravel()
+            qi = np.repeat(np.arange(len(sample)), len(di) // len(sample))
+            clusters = np.argmax(documents[di] @ centroids.T, axis=1)
+            yield pd.DataFrame({"query": qi, "doc_id": d["doc_id"].to_numpy(dtype=object)[di],
+                                "closeness": closeness[qi, di], "place": places[qi, clusters]})
+
+    found = docs.select("doc_id", "embedding").mapInPandas(nearest, "query int, doc_id string, closeness double, place int")
+    top = top_k_per_group(found, ["query"], [F.col("closeness").desc(), F.col("doc_id").asc()], k)
+    needed = np.quantile([r["place"] for r in top.select("place").collect()], SAMPLE_RECALL, method="higher") + 1
+    return max(LEAST_PROBES, int(needed))
+
+
 def approximate_nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame,
-                                  k: int = 5, n_probe: int = 8, n_clusters: int | None = None,
+                                  k: int = 5, n_probe: int | None = None, n_clusters: int | None = None,
                                   key_col: str = "query_id",
                                   vec_col: str = "query_vector") -> DataFrame:
     """Nearest neighbours searched in a few clusters of the corpus only.
 
     Documents are assigned to the closest of ``n_clusters`` (default
     ``sqrt(#docs)``) centroids, which are documents picked by hash of their id.
-    Each query scores only the documents of its ``n_probe`` closest clusters,
+    Each query scores only the documents of its ``n_probe`` closest clusters
+    (default: as many as a sample of the queries needs to find 95% of its true
+    neighbours, which takes less work than assigning a large corpus to clusters),
     saving roughly ``n_clusters / n_probe`` of the work; a query whose probed
     clusters hold fewer than ``k`` documents probes them all, so it still gets
     ``k`` results.  Returned closeness values are exact.
@@ -143,6 +179,8 @@ def approximate_nearest_neighbors(spark: SparkSession, docs: DataFrame, queries:
         m = _unit_rows(np.asarray(np.stack(vectors.tolist()), dtype=np.float64))
         return pd.Series(np.argmax(m @ bc.value.T, axis=1).astype("int32"))
 
+    asked = _usable_queries(queries, key_col, vec_col)
+    n_probe = n_probe or _probes_needed(docs, asked, k, cent)
     assigned = docs.select("doc_id", "embedding", nearest_centroid("embedding").alias("cluster"))
     sizes = np.zeros(len(cent), dtype=np.int64)
     for r in assigned.groupBy("cluster").count().collect():
@@ -159,6 +197,6 @@ def approximate_nearest_neighbors(spark: SparkSession, docs: DataFrame, queries:
 
     in_cluster = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("cluster") + 1)
     dealt_docs = assigned.withColumn("part", F.pmod(F.xxhash64("doc_id"), in_cluster).cast("int"))
-    dealt_queries = _usable_queries(queries, key_col, vec_col).select("*", F.explode(probed("query_vector")).alias("b")).select(
+    dealt_queries = asked.select("*", F.explode(probed("query_vector")).alias("b")).select(
         "query_key", "query_vector", "b.cluster", "b.part")
     return _ranked(_top_k_of_blocks(dealt_docs, dealt_queries, ["cluster", "part"], k, exclude_self=False), key_col, k)

@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lakeshore.operators.search import keyword_search
@@ -65,6 +67,22 @@ def test_approximate_recall_on_clustered_vectors(spark):
     assert hits / len(approx) >= 0.9
 
 
+def test_approximate_recall_on_many_vectors_in_dense_categories(spark, tmp_path):
+    # Made-up vectors: 12 groups of over 4,000 products each, spread over many clusters.
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 64))
+    docs, queries = ((centres[np.arange(n) % 12] + 0.3 * rng.normal(size=(n, 64))).astype(np.float32) for n in (50_000, 300))
+    vectors = pa.ListArray.from_arrays(pa.array(np.arange(0, docs.size + 1, 64), pa.int32()), pa.array(docs.ravel()))
+    pq.write_table(pa.table({"doc_id": [str(i) for i in range(len(docs))], "embedding": vectors}), tmp_path / "docs.parquet")
+    ddf = spark.read.parquet(str(tmp_path / "docs.parquet")).repartition(8)
+    qdf = spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(queries)], "query_id long, query_vector array<float>")
+    cosines = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ (docs / np.linalg.norm(docs, axis=1, keepdims=True)).T
+    expected = np.argsort(-cosines, axis=1)[:, :5]
+    approx = approximate_nearest_neighbors(spark, ddf, qdf, 5).collect()
+    assert len(approx) == 300 * 5
+    assert sum(int(r["doc_id"]) in expected[r["query_id"]] for r in approx) / len(approx) >= 0.9
+
+
 def test_unequal_lengths_fail(spark):
     ddf = spark.createDataFrame([("a", [1.0, 0.0, 0.0])], "doc_id string, embedding array<float>")
     qdf = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, query_vector array<float>")
