@@ -27,8 +27,8 @@ LINKED = ["identifier", "secret", "endpoint"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-IDENTIFIER = re.compile(r"""(?:user|login|account|client_id|access_key_id)(?:name)?["']?\x20?[:=]\x20?["']?[\w.@+-]{3,}""", re.A)
-ENDPOINT = re.compile(r"""(?:https?|ftps?|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+""", re.A)
+IDENTIFIER = re.compile(r"""(?:user|login|account|client_id|access_key_id)(?:name)?["']?\x20?[:=]\x20?["']?[\w.@+-]{3,}""", re.I | re.A)
+ENDPOINT = re.compile(r"""(?:https?|ftps?|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+""", re.I | re.A)
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
 #: Code points between two parts of one credential, at most.

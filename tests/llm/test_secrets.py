@@ -33,6 +33,12 @@ def test_weak_parts_need_complements_in_reach():
         ("access", KEY), ("endpoint", "https://db.example.com"), ("secret", RANDOM)]
 
 
+def test_names_and_schemes_in_any_case():
+    for name in ("User: maria", "DB_USER=svc", "AWS_ACCESS_KEY_ID=abc", "userName = maria"):
+        assert [kind for kind, _ in kinds(f"{name}\n{RANDOM}")] == ["identifier", "secret"]
+    assert kinds(f"{KEY} on HTTPS://db.example.com with {RANDOM}")[1] == ("endpoint", "HTTPS://db.example.com")
+
+
 def test_failing_matches_are_dropped_and_long_s_is_no_letter_s():
     assert kinds("password = short, AKIA123, " + "ab" * 15) == []
     assert kinds("paſſword = longenough") == []
