@@ -6,7 +6,7 @@ begin with, in groups that fit a memory budget, and every group builds its part
 
 1. Frequent words get numbers, the most frequent first.  A rarer word can't be part of a phrase.
 2. A suffix that begins with an ordinary word goes to the group of that word.  Very frequent words
-   would exceed the budget, so their prefixes are extended by two more words.
+   would exceed the budget, so their prefixes are extended by another word or two.
 3. A group sorts its suffixes, which puts the leaves of its subtree in order.  A phrase's count is the
    total of the leaves below it.
 4. Only the counts of frequent phrases leave a group.  Joins on them find the parts of each phrase,
@@ -16,7 +16,7 @@ begin with, in groups that fit a memory budget, and every group builds its part
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,8 +82,8 @@ class _Numbers(dict):
         return 0
 
 
-def _word_numbers(docs: DataFrame, words: DataFrame, size: int) -> DataFrame:
-    """(ids): per text the numbers of its words as 32-bit integers, 0 for rare words and breaks."""
+def _word_numbers(docs: DataFrame, words: DataFrame, size: int) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]]:
+    """Rows, and a function that turns batches of them into ``ids``: per text the numbers of its words as 32-bit integers, 0 for rare words and breaks."""
     if size <= MAX_BROADCAST_WORDS:
         numbers: dict[str, _Numbers] = {}
         for lang, word, number in words.select("lang", "word", "id").toLocalIterator():
@@ -96,7 +96,7 @@ def _word_numbers(docs: DataFrame, words: DataFrame, size: int) -> DataFrame:
                        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
 
-        return docs.select("lang", "text").mapInArrow(look_up, "ids binary")
+        return docs.select("lang", "text"), look_up
 
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:
@@ -110,7 +110,7 @@ def _word_numbers(docs: DataFrame, words: DataFrame, size: int) -> DataFrame:
     placed = numbered.select("lang", "text_id", F.posexplode("words").alias("at", "word"))
     joined = placed.join(words.select("lang", "word", "id"), ["lang", "word"], "left")
     in_order = F.array_sort(F.collect_list(F.struct("at", F.coalesce("id", F.lit(0)).alias("id"))))
-    return joined.groupBy("text_id").agg(in_order.alias("words")).select(pack(F.col("words.id")).alias("ids"))
+    return joined.groupBy("text_id").agg(in_order.alias("words")).select(pack(F.col("words.id")).alias("ids")), iter
 
 
 def _subtree(suffixes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,18 +134,32 @@ def _suffixes(ids: np.ndarray, places: int) -> np.ndarray:
     return rows
 
 
-def _group_of(rows: np.ndarray, long_prefixes: int, groups: int) -> np.ndarray:
-    """The group of each suffix: by its first word, or by three words where the first is among the ``long_prefixes`` most frequent."""
-    extended = rows[:, 0] <= long_prefixes
-    key = rows[:, 0].astype(np.uint64)
-    for level in (1, 2):
-        key = key * np.uint64(0x9E3779B97F4A7C15) + np.where(extended, rows[:, level], 0).astype(np.uint64)
-    key = (key ^ key >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
-    return (key >> np.uint64(33)).astype(np.int64) % groups
+def _group_of(rows: np.ndarray, counts: np.ndarray, budget: int, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each suffix, and over how many groups its pair of first words is spread.
+
+    ``counts`` has the occurrences of the most frequent words, from word 1 on, down to an eighth of the
+    budget.  A prefix is as long as it has to be: one of these words takes in the next, and a pair that
+    may exceed the budget by itself is spread by its third word.
+    """
+    times = np.append(counts, 0)
+    rarer = np.minimum(rows[:, :2].max(axis=1) - 1, len(counts))
+    spread = 1 + times[rarer] // budget
+    frequent = rows[:, 0] <= len(counts)
+    third = _scattered(rows[:, 2]) % spread.astype(np.uint64)
+    pair = _scattered(rows[:, 0]) ^ _scattered(np.where(frequent, rows[:, 1], 0)) >> np.uint64(1)
+    return ((_scattered(pair) + third) % np.uint64(groups)).astype(np.int64), spread
+
+
+def _scattered(x: np.ndarray) -> np.ndarray:
+    x = (x.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return (x ^ x >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(20)
 
 
-def _dealt_suffixes(ids: DataFrame, long_prefixes: int, groups: int) -> DataFrame:
-    """(grp, suffixes, times): the suffixes of all texts by group; equal ones are counted before they are shuffled."""
+def _dealt_suffixes(rows: DataFrame, read: Callable, counts: np.ndarray, budget: int, groups: int) -> DataFrame:
+    """(grp, suffixes, times): the suffixes of all texts by group; equal ones are counted before they are shuffled.
+
+    ``rows`` and ``read`` come from :func:`_word_numbers`.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -158,7 +172,7 @@ def _dealt_suffixes(ids: DataFrame, long_prefixes: int, groups: int) -> DataFram
                 if not len(rows):
                     continue
                 rows, times, _ = _subtree(rows, np.ones(len(rows), np.int64))
-                group = _group_of(rows, long_prefixes, groups)
+                group, _ = _group_of(rows, counts, budget, groups)
                 order = np.argsort(group, kind="stable")
                 rows, times, group = rows[order], times[order].astype(np.int32), group[order]
                 found, starts = np.unique(group, return_index=True)
@@ -169,7 +183,7 @@ def _dealt_suffixes(ids: DataFrame, long_prefixes: int, groups: int) -> DataFram
                     pa.array([times[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())], ["grp", "suffixes", "times"])
             held.clear()
 
-        for batch in batches:
+        for batch in read(batches):
             for text in batch["ids"]:
                 held += [np.frombuffer(text.as_py(), np.int32), np.zeros(1, np.int32)]
                 size += len(held[-2])
@@ -179,29 +193,30 @@ def _dealt_suffixes(ids: DataFrame, long_prefixes: int, groups: int) -> DataFram
         if held:
             yield from flush()
 
-    return ids.mapInArrow(deal, "grp long, suffixes binary, times binary")
+    return rows.mapInArrow(deal, "grp long, suffixes binary, times binary")
 
 
-def count_phrases(ids: DataFrame, long_prefixes: int, groups: int, min_count: int) -> DataFrame:
+def count_phrases(dealt: DataFrame, counts: np.ndarray, budget: int, min_count: int) -> DataFrame:
     """(words, a): every phrase of two to five word numbers that occurs ``min_count`` times or more."""
 
     def count(table: pa.Table) -> pa.Table:
         rows = np.concatenate([np.frombuffer(x.as_py(), np.int32).reshape(LONGEST, -1).T for x in table["suffixes"]])
         times = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["times"]]).astype(np.int64)
         leaves, times, shared = _subtree(rows, times)
+        _, spread = _group_of(leaves, counts, budget, 1)
         parts = []
         for length in range(2, LONGEST + 1):
             nodes = np.flatnonzero(shared < length)
             total = np.add.reduceat(times, nodes)
-            # Other groups hold the rest of a pair whose prefix was extended.
-            wanted = (total >= min_count) | ((length == 2) & (leaves[nodes, 0] <= long_prefixes))
+            # Other groups hold the rest of a pair that is spread.
+            wanted = (total >= min_count) | ((length == 2) & (spread[nodes] > 1))
             wanted &= leaves[nodes, length - 1] > 0
             found = leaves[nodes[wanted], :length]
             offsets = np.arange(len(found) + 1, dtype=np.int32) * length
             parts.append(pa.table([pa.ListArray.from_arrays(offsets, found.ravel()), pa.array(total[wanted])], ["words", "a"]))
         return pa.concat_tables(parts)
 
-    counted = _dealt_suffixes(ids, long_prefixes, groups).groupBy("grp").applyInArrow(count, "words array<int>, a long")
+    counted = dealt.groupBy("grp").applyInArrow(count, "words array<int>, a long")
     return counted.groupBy("words").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
 
@@ -256,9 +271,12 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     counted = settle(count_words(docs), "word-counts")
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
     words = _numbered(counted.where(F.col("n") >= min_count))
-    size, places, long_prefixes = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > GROUP_SUFFIXES // 8)).first()
+    size, places = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # At most eight words for each group.
+    often = np.array([n for n, in words.where(F.col("n") > GROUP_SUFFIXES // 8).orderBy("id").select("n").collect()], np.int64)
     groups = 1 + places // GROUP_SUFFIXES
-    phrases = settle(count_phrases(_word_numbers(docs, words, size), long_prefixes, groups, min_count), "phrase-counts")
+    dealt = _dealt_suffixes(*_word_numbers(docs, words, size), often, GROUP_SUFFIXES, groups)
+    phrases = settle(count_phrases(dealt, often, GROUP_SUFFIXES, min_count), "phrase-counts")
 
     order = [F.desc("score"), F.desc("a")]
     scored = _not_redundant(phrases).select("words").join(_with_scores(phrases, words, totals), "words")
