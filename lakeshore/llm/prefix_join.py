@@ -81,11 +81,11 @@ def _shown(text: Column, width: int, min_percent: int) -> Column:
 
 def _meeting(signed: DataFrame, min_percent: int) -> DataFrame:
     """(doc_id, hub): pairs that connect all documents which meet under the first two orders."""
-    shown = signed.select("doc_id", "n_shingles", F.xxhash64("digest").alias("copy"), F.explode("shown").alias("shingle"))
-    shared = shown.groupBy("shingle").agg(F.count("*").alias("n"), F.min("copy").alias("a"), F.max("copy").alias("b")).where("a < b").select("shingle", "n")
-    text = Window.partitionBy("doc_id", "copy")
+    shown = signed.select("doc_id", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("shown").alias("shingle"))
+    shared = shown.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    document = Window.partitionBy("doc_id")
     ranked = shown.join(shared, "shingle").select(
-        "doc_id", "n_shingles", "shingle", F.count("*").over(text).alias("held"), F.row_number().over(text.orderBy("n", "shingle")).alias("at"))
+        "doc_id", "n_shingles", "shingle", F.count("*").over(document).alias("held"), F.row_number().over(document.orderBy("n", "shingle")).alias("at"))
     smallest_partner = F.col("n_shingles") - most_missing(F.col("n_shingles"), min_percent)
     prefix = ranked.where(F.col("at") <= F.col("held") - _shared_shown(smallest_partner, min_percent) + 1).select("doc_id", "shingle")
     prefix = settle(prefix, "rare-prefixes")
