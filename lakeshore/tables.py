@@ -11,8 +11,8 @@ place:
   fresh folder first, for every table of the load, and only then registers the
   folders as partitions; bad data or a failed job therefore changes nothing;
 * **partition overwrite** (tables partitioned by a business key such as a date)
-  uses Spark's dynamic partition overwrite, which swaps only the partitions
-  present in the new data when the job commits;
+  writes the new partitions to a fresh folder and then points the table at them,
+  one by one, so that a stop leaves each partition old or new, never empty;
 * **delete** rewrites only the partitions that hold matching rows.
 
 The partition registrations of one multi-table load are separate catalog
@@ -180,24 +180,30 @@ class Warehouse:
 
     # ----------------------------------------------------- partition overwrite
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-        columns = [f.name for f in self.read(table).schema.fields]
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key, None)
-        # insertInto takes the overwrite mode from the session, not from writer options.
-        self.spark.conf.set(key, "dynamic")
+        """Replace exactly the partitions present in ``df``.
+
+        The new partitions are complete in a fresh folder before the table points at
+        them, one catalog operation each.  Whenever a run stops, every partition holds
+        either its old or its new rows.
+        """
+        parts = self.partition_columns(table)
+        root = self._fresh(table, "p")
         # Rebalancing on the partition columns writes one file per small
         # partition; adaptive execution splits a partition that is too large.
-        parts = self.partition_columns(table)
-        try:
-            df.select(*columns).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
-        finally:
-            if previous is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, previous)
+        columns = [f.name for f in self.read(table).schema.fields]
+        df.select(*columns).hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(root)
+        written = self.spark.read.schema(self.read(table).schema).parquet(root)
+        folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
+        for *values, location in written.select(*parts, folder).distinct().collect():
+            self._point_partition(table, dict(zip(parts, values)), location)
         self.spark.catalog.refreshTable(table)
 
+    def _point_partition(self, table: str, values: dict, location: str) -> None:
+        """Let one partition, new or not, consist of the files in ``location``."""
+        spec = ", ".join(f"{c}={'NULL' if v is None else repr(str(v))}" for c, v in values.items())
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
+
     # ---------------------------------------------------------------- delete
     def delete_rows(self, table: str, predicate: Column | None = None) -> None:
         """Delete all rows, or those where ``predicate`` is true (NULL keeps the row).

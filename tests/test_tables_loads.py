@@ -63,3 +63,28 @@ def test_replace_day(spark):
     with pytest.raises(Exception):
         replace_day(wh, good.unionByName(empty_later), d2)
     assert wh.read(table).count() == 2
+
+
+def test_partitions_are_old_or_new_after_a_stop(spark, monkeypatch):
+    wh = Warehouse.scratch(spark, "t")
+    table = wh.create_table(wh.table("raw", "t"), SCHEMA, partition_by=["v"])
+    wh.overwrite_partitions(table, spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], SCHEMA))
+    point, done = wh._point_partition, []
+
+    def stop_at(count):
+        def pointed(*args):
+            if len(done) == count:
+                raise RuntimeError("stopped")
+            done.append(point(*args))
+        return pointed
+
+    for count in (0, 1):
+        monkeypatch.setattr(wh, "_point_partition", stop_at(count))
+        with pytest.raises(RuntimeError):
+            wh.overwrite_partitions(table, spark.createDataFrame([(10, "a"), (20, "b")], SCHEMA))
+        spark.catalog.refreshTable(table)
+        rows = {r["v"]: r["k"] for r in wh.read(table).collect()}
+        assert rows[None] == 3 and sum(rows[v] in new for v, new in (("a", [10]), ("b", [20]))) == count and wh.read(table).count() == 3
+    monkeypatch.setattr(wh, "_point_partition", point)
+    wh.overwrite_partitions(table, spark.createDataFrame([(10, "a"), (20, "b"), (40, "d")], SCHEMA))
+    assert {tuple(r) for r in wh.read(table).collect()} == {(10, "a"), (20, "b"), (3, None), (40, "d")}
