@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators import reports
-from lakeshore.operators.loads import (copy_into, create_load_table, pending_files, rows_per_file, stamp_file_identity)
+from lakeshore.operators.loads import (copy_into, create_load_table, loaded_files_table, pending_files, rows_per_file,
+                                       stamp_file_identity)
 from lakeshore.operators.topk import order_by_key, preview
 from lakeshore.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from lakeshore.sources import stage
 from lakeshore.sources.tables import read_table
-from lakeshore.tables import Warehouse
+from lakeshore.tables import LOAD_ID, Warehouse
 
 TRIP_FIELDS = [n for n, _ in TRIP_COLUMNS]
 QUARANTINE_SCHEMA = T.StructType([
@@ -96,9 +97,10 @@ def prepare_trip_tables(wh: Warehouse, replace: bool = False) -> tuple[str, str]
 
 
 def load_staged_trips(wh: Warehouse, lines: DataFrame, force: bool,
-                      files: DataFrame | None = None) -> None:
+                      files: DataFrame | None = None) -> str | None:
     """One load of staged trip files: parsed rows into the trips table and
-    unconvertible records into quarantine, atomically."""
+    unconvertible records into quarantine, atomically.  Returns the load's id,
+    or None if there was nothing to load."""
     trips, quarantine = prepare_trip_tables(wh)
     files = files if files is not None else stage.list_stage_files(lines)
     if not force:
@@ -106,12 +108,35 @@ def load_staged_trips(wh: Warehouse, lines: DataFrame, force: bool,
         lines = lines.join(files, stage.FILE_IDENTITY, "left_semi")
     parsed = stage.parse_trip_lines(lines).persist()
     try:
-        copy_into(wh, trips, _stamped_records(parsed), files, force=force,
-                  extra={quarantine: _quarantine_rows(parsed)})
+        return copy_into(wh, trips, _stamped_records(parsed), files, force=force,
+                         extra={quarantine: _quarantine_rows(parsed)}).load_id
     finally:
         parsed.unpersist()
 
 
+def copy_trip_files(wh: Warehouse, location: str, force: bool = False) -> DataFrame:
+    """Load the trip CSV files below ``location`` and report on each file of this load.
+
+    Columns: ``file_path``, ``rows_parsed``, ``rows_loaded``, ``errors_seen`` (rejected records, which
+    go to quarantine), ``first_error_line`` (numbered from 1 in the file) and ``first_error_column``, the
+    leftmost field of that line that doesn't convert.  Files loaded before are skipped unless ``force``.
+    """
+    lines = stage.read_stage_lines(wh.spark, location)
+    load = F.col(LOAD_ID) == F.lit(load_staged_trips(wh, lines, force))
+    trips, quarantine = prepare_trip_tables(wh)
+    rejected = wh.read(quarantine).where(load).groupBy("file_path").agg(
+        F.count("*").alias("errors_seen"), F.min(F.struct("line_no", "line")).alias("first"))
+    # Only the first bad line of each file is parsed again, to name its column.
+    first = rejected.select("file_path", F.lit(None).cast("long").alias("file_size"), F.lit(None).cast("timestamp_ntz").alias("modified_at"), "first.*")
+    columns = stage.parse_trip_lines(first).select(
+        "file_path", F.col("line_no").alias("first_error_line"), F.get("bad_fields", F.lit(0)).alias("first_error_column"))
+    files = wh.read(loaded_files_table(trips)).where(load).select("file_path", F.col("n_rows").alias("rows_loaded"))
+    errors = F.coalesce("errors_seen", F.lit(0))
+    return files.join(rejected.drop("first"), "file_path", "left").join(columns, "file_path", "left").select(
+        "file_path", (F.col("rows_loaded") + errors).alias("rows_parsed"), "rows_loaded", errors.alias("errors_seen"),
+        "first_error_line", "first_error_column")
+
+
 def trip_stage_load_hourly_report_job(spark: SparkSession, base: str,
                                       wh: Warehouse | None = None) -> DataFrame:
     """Recreate the trips table, load every staged file (forced) and report by hour."""

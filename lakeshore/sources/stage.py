@@ -16,11 +16,12 @@ column expressions, so it runs in parallel over every line of every file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.schemas import TRIP_COLUMNS
+from lakeshore.session import scratch_path
 
 FILE_IDENTITY = ["file_path", "file_size", "modified_at"]
 
@@ -64,22 +65,33 @@ def list_stage_location(spark: SparkSession, location: str, glob: str | None = N
 
 
 def read_stage_lines(spark: SparkSession, location: str, glob: str | None = None) -> DataFrame:
-    """Lines of real staged CSV files in the staged-lines form.
+    """Lines of real staged CSV files in the staged-lines form, numbered from 1 in each file.
 
-    File identity comes from each file's metadata.  Spark's text source does
-    not report line positions, so ``line_no`` is NULL; loads and reports do
-    not need it, only quarantine listings lose the position.  Compressed
-    files must carry their codec's extension.
+    Spark reads a large file in several splits at once, so no task knows how many lines come
+    before its own.  The lines are written to the checkpoint folder with their place in the
+    split; the line counts of all earlier splits of the file then give the number.  File identity
+    comes from each file's metadata.  A line ends with a line feed, and a carriage return
+    before it stays.  Compressed files must carry their codec's extension.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(location).select(
+    read = reader.text(location).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.lit(None).cast("long").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"))
+    path = scratch_path(spark, "stage-lines")
+    read.write.parquet(path)
+    placed = spark.read.schema(read.schema).parquet(path)
+
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = placed.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(
+        "file_path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return placed.join(splits, ["file_path", "split"]).select(
+        *FILE_IDENTITY, (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def split_fields(line: Column) -> Column:

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from lakeshore.sources import stage
 from lakeshore.sources.stage import lenient_trip_records, rejected_trip_records
 
 IDENTITY = ("stage/f.csv", 100, dt.datetime(2024, 1, 1))
@@ -38,3 +39,17 @@ def test_lenient_parse_short_long_empty_and_bad(spark):
     assert strict == {1: "field_count", 2: "field_count", 3: "field_count", 4: "field_count", 5: "field_count"}
     lenient = {r["line_no"]: r["reason"] for r in rejected_trip_records(_lines(spark, lines), strict=False).collect()}
     assert lenient == {4: "conversion", 5: "conversion"}
+
+
+def test_line_numbers_of_files_read_in_splits(spark, tmp_path):
+    lines = {name: [f"{name},{'y' * (i % 7)}" if i % 5 else "" for i in range(n)] for name, n in (("a.csv", 400), ("b.csv", 3), ("c.csv", 90))}
+    for name, content in lines.items():
+        (tmp_path / name).write_bytes("".join(f"{line}\r\n" if name == "c.csv" else f"{line}\n" for line in content).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        read = stage.read_stage_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r["file_path"].rsplit("/", 1)[1], r["line_no"], r["line"].rstrip("\r")) for r in read.collect()}
+    assert got == {(name, i, line) for name, content in lines.items() for i, line in enumerate(content, 1)}
