@@ -18,6 +18,7 @@ from lakeshore.functions.text import pack_fields
 from lakeshore.operators import search, vectors
 from lakeshore.operators.feed import review_corpus, review_feed_order, reviews_to_feed
 from lakeshore.operators.search import flatten_hits
+from lakeshore.operators.text_index import TextIndex
 from lakeshore.operators.topk import top_k_per_group
 from lakeshore.sources.tables import read_table
 from lakeshore.tables import Warehouse
@@ -48,6 +49,26 @@ def review_field_lengths_job(spark: SparkSession, base: str) -> DataFrame:
     return search.field_lengths(corpus(spark, base))
 
 
+def index_review_years(index: TextIndex, reviews: DataFrame) -> None:
+    """Put the review feed into a text index year by year, undated reviews first; years it holds are skipped."""
+    feed = reviews_to_feed(reviews, keep=["review_date"]).select(
+        "fields.*", F.col("review_date").alias("put_date"), F.substring("review_date", 1, 4).alias("year"))
+    years = [year for year, in feed.select("year").distinct().collect()]
+    for year in sorted(years, key=lambda y: (y is not None, y)):
+        index.add(feed.where(F.col("year").eqNullSafe(F.lit(year))), "undated" if year is None else f"year {year}")
+
+
+def review_index_update_job(spark: SparkSession, base: str) -> DataFrame:
+    """What each yearly batch of reviews does to the stored text index, and what the index holds after it."""
+    index = TextIndex(Warehouse.scratch(spark, "index"))
+    index_review_years(index, read_table(spark, base, "reviews"))
+    so_far = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return index.batches().select(
+        F.when(F.col("batch") != "undated", F.substring("batch", 6, 4)).alias("batch_year"), "docs_added", "docs_replaced",
+        F.sum("docs_added").over(so_far).alias("docs_indexed"),
+        F.sum(F.col("postings_added") - F.col("postings_replaced")).over(so_far).alias("postings"))
+
+
 def query_term_match_job(spark: SparkSession, base: str) -> DataFrame:
     """(query_id, doc_id, matched_terms) for documents holding any query term."""
     wanted = search.query_terms(queries(spark, base))
@@ -272,6 +293,21 @@ UNION ALL
 SELECT doc_id, 'text' AS field, coalesce(len({TERMS_SQL.format(col='text')}), 0) AS len FROM ({CORPUS_SQL})
 """
 
+REVIEW_INDEX_UPDATE_SQL = f"""
+WITH puts AS (SELECT *, substr(review_date, 1, 4) AS y, id AS doc_id, name AS title,
+                     concat_ws(' ', coalesce(review_title, ''), coalesce(review_text, ''), coalesce(categories, '')) AS text
+              FROM reviews),
+     last AS (SELECT * FROM puts QUALIFY row_number() OVER (
+                PARTITION BY doc_id, y ORDER BY review_date DESC NULLS LAST, text DESC NULLS LAST, title DESC NULLS LAST) = 1),
+     sized AS (SELECT doc_id, y, len(list_distinct(coalesce({TERMS_SQL.format(col='title')}, [])))
+                                 + len(list_distinct({TERMS_SQL.format(col='text')})) AS n FROM last),
+     changes AS (SELECT y, n - coalesce(lag(n) OVER w, 0) AS more, lag(n) OVER w IS NULL AS new
+                 FROM sized WINDOW w AS (PARTITION BY doc_id ORDER BY y NULLS FIRST))
+SELECT y AS batch_year, count(*) FILTER (new) AS docs_added, count(*) FILTER (NOT new) AS docs_replaced,
+       CAST(sum(count(*) FILTER (new)) OVER o AS BIGINT) AS docs_indexed, CAST(sum(sum(more)) OVER o AS BIGINT) AS postings
+FROM changes GROUP BY y WINDOW o AS (ORDER BY y NULLS FIRST)
+"""
+
 QUERY_TERMS_SQL = f"""
 SELECT query_id, unnest(list_distinct({TERMS_SQL.format(col='query_text')})) AS term FROM search_queries
 """

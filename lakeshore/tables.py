@@ -166,6 +166,12 @@ class Warehouse:
         for table in {s.table for s in staged}:
             self.spark.catalog.refreshTable(table)
 
+    def write_scratch(self, df: DataFrame, label: str) -> str:
+        """Write rows that several later steps read to a fresh folder of the checkpoint storage."""
+        path = scratch_path(self.spark, label)
+        df.write.parquet(path)
+        return path
+
     def append(self, table: str, df: DataFrame, load_id: str | None = None) -> str:
         load_id = load_id or new_load_id()
         self.commit([self.stage(table, df, load_id)])
