@@ -16,11 +16,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.common import release_memory
 from lakeshore.session import ship_package
 from lakeshore.sources.tables import read_table
 
@@ -106,6 +108,12 @@ class Encoder:
 _TO_PIECE = {b: BYTE_BASE + b for b in range(256)}
 
 
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    ids = [encoder.encode(text or "") for text in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]))
+
+
 def encode_text(text: Column, model: bytes) -> Column:
     """Token ids of each text as an array of ints; null and empty texts give an empty array."""
 
@@ -113,34 +121,61 @@ def encode_text(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
         for batch in batches:
-            ids = [encoder.encode(text or "") for text in batch.to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]))
+            yield _encoded(encoder, batch)
 
     return encode(text)
 
 
+class Decoder:
+    """Turns arrays of token ids into the bytes that they stand for."""
+
+    def __init__(self, model: bytes):
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = pieces.id_to_piece(list(range(pieces.vocab_size() - 1)))
+        self.tokens = pa.array([bytes(ord(c) - BYTE_BASE for c in name) for name in names], pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        flat = self.tokens.take(ids.flatten())
+        starts = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
+        ends = np.frombuffer(flat.buffers()[1], np.int32, len(flat) + 1, flat.offset * 4)
+        offsets = pa.py_buffer(np.ascontiguousarray(ends[starts], np.int32))
+        valid = ids.is_valid()
+        return pa.Array.from_buffers(pa.binary(), len(ids), [
+            None if not ids.null_count else pa.array(valid.to_pylist(), pa.bool_()).buffers()[1],
+            offsets, flat.buffers()[2]])
+
+
 def decode_ids(ids: Column, model: bytes) -> Column:
     """The bytes that each array of token ids stands for; null gives null."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = pieces.id_to_piece(list(range(pieces.vocab_size() - 1)))
-        tokens = pa.array([bytes(ord(c) - BYTE_BASE for c in name) for name in names], pa.binary())
+        decoder = Decoder(model)
         for batch in batches:
-            flat = tokens.take(batch.flatten())
-            starts = np.cumsum([0, *(n or 0 for n in batch.value_lengths().to_pylist())])
-            ends = np.frombuffer(flat.buffers()[1], np.int32, len(flat) + 1, flat.offset * 4)
-            offsets = pa.py_buffer(np.ascontiguousarray(ends[starts], np.int32))
-            valid = batch.is_valid()
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [
-                None if not batch.null_count else pa.array(valid.to_pylist(), pa.bool_()).buffers()[1],
-                offsets, flat.buffers()[2]])
+            yield decoder.decode(batch)
 
     return decode(ids)
 
 
+def encode_and_check(text: Column, model: bytes) -> Column:
+    """(ids, decodes): token ids of each text as by :func:`encode_text`, and whether they decode to the same bytes.
+
+    Both happen in one Python worker, so a task needs no second one for the check.
+    """
+
+    @F.arrow_udf("ids array<int>, decodes boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(model), Decoder(model)
+        for batch in batches:
+            ids = _encoded(encoder, batch)
+            same = pc.equal(decoder.decode(ids), pc.fill_null(batch, "").cast(pa.binary()))
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "decodes"])
+        del encoder, decoder
+        release_memory()
+
+    return encode(text)
+
+
 def tokenize_documents_job(spark: SparkSession, base: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both.
 

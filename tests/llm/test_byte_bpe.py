@@ -32,6 +32,8 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, rank_path, reference):
         text = TEXTS[row.doc_id] or ""
         assert row.tokens == reference.encode_ordinary(text)
         assert bytes(row.back) == text.encode()
+    checked = docs.select("doc_id", byte_bpe.encode_and_check(F.col("text"), model).alias("e")).select("doc_id", "e.*")
+    assert {(r.doc_id, *r.ids, r.decodes) for r in checked.collect()} == {(i, *reference.encode_ordinary(t or ""), True) for i, t in enumerate(TEXTS)}
 
 
 def test_every_token_of_the_vocabulary_encodes_as_tiktoken_does(rank_path, reference):
