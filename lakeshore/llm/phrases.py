@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.llm.common import settle
+from lakeshore.llm.common import release_memory, settle
 from lakeshore.session import ship_package
 from lakeshore.sources.tables import read_table
 
@@ -66,6 +66,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 if len(found[lang]) > _DISTINCT_WORDS:
                     yield from flush()
         yield from flush()
+        release_memory()
 
     return docs.select("lang", "text").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
@@ -192,6 +193,7 @@ def _dealt_suffixes(rows: DataFrame, read: Callable, counts: np.ndarray, budget:
                     size = 0
         if held:
             yield from flush()
+        release_memory()
 
     return rows.mapInArrow(deal, "grp long, suffixes binary, times binary")
 
