@@ -48,9 +48,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     ship_package(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     model = byte_bpe.sentencepiece_model(byte_bpe.read_ranks(path))
-    encoded = docs.select("doc_id", "source", "text", byte_bpe.encode_text(F.col("text"), model).alias("ids"))
-    same = byte_bpe.decode_ids(F.col("ids"), model) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
+    encoded = docs.select("doc_id", "source", byte_bpe.encode_and_check(F.col("text"), model).alias("e")).select("doc_id", "source", "e.*")
+    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), "decodes")
 
 
 STAGES = [
