@@ -90,7 +90,11 @@ def _meeting(signed: DataFrame, min_percent: int) -> DataFrame:
     prefix = ranked.where(F.col("at") <= F.col("held") - _shared_shown(smallest_partner, min_percent) + 1).select("doc_id", "shingle")
     prefix = settle(prefix, "rare-prefixes")
     hubs = prefix.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    return prefix.join(hubs, "shingle").select("doc_id", "hub").where("doc_id != hub").distinct()
+    # Documents of one family meet at the same hubs, so these are joined to each other once, not by every document.
+    met = prefix.join(hubs, "shingle").groupBy("doc_id").agg(F.min("hub").alias("first"), F.collect_set("hub").alias("hubs"))
+    met = settle(met, "meeting-places")
+    between = met.select("first", F.explode("hubs").alias("hub")).where("first != hub").distinct()
+    return met.where("doc_id != first").select("doc_id", "first").union(between)
 
 
 class _Prefixes:
