@@ -3,7 +3,8 @@
 ``closeness = 1 / (1 + acos(c))`` with ``c`` the cosine of the two vectors
 clamped to [-1, 1].  NULL and all-zero vectors take no part.
 
-Queries and documents are dealt into blocks of bounded size, and blocks meet on
+A small batch of queries is sent to the documents where they are.  Otherwise
+queries and documents are dealt into blocks of bounded size, and blocks meet on
 executors: each task scores one block of documents against one of queries with
 a matrix product and keeps its local top ``k`` per query.  A final group limit
 picks the global top ``k``.  Exact search pairs every block of queries with
@@ -64,27 +65,48 @@ def _matrix(rows: pd.Series) -> np.ndarray:
     return _unit_rows(np.stack(rows.tolist()).astype(np.float64))
 
 
+def _local_top(keys: np.ndarray, queries: np.ndarray, d: pd.DataFrame, k: int, exclude_self: bool) -> pd.DataFrame:
+    """(query_key, doc_id, closeness): of the documents in ``d`` the best ``k`` for each query, and their ties."""
+    documents, ids = _matrix(d["embedding"]), d["doc_id"].to_numpy(dtype=object)
+    if queries.shape[1] != documents.shape[1]:
+        raise ValueError(f"vectors of unequal length: queries have {queries.shape[1]}, documents {documents.shape[1]}")
+    closeness = _closeness_matrix(queries, documents)
+    rounded = np.round(closeness, ROUND_PLACES)
+    if exclude_self:
+        rounded[keys[:, None] == ids[None, :]] = -np.inf
+    kth = -np.partition(-rounded, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+    qi, di = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
+    return pd.DataFrame({"query_key": keys[qi], "doc_id": ids[di], "closeness": closeness[qi, di]})
+
+
 def _top_k_of_blocks(docs: DataFrame, queries: DataFrame, blocks: list[str], k: int, exclude_self: bool) -> DataFrame:
     """(query_key, doc_id, closeness): per pair of blocks the best ``k`` documents of each query, and their ties."""
 
     def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({"query_key": [], "doc_id": [], "closeness": []}, dtype=object)
-        queries, documents = _matrix(q["query_vector"]), _matrix(d["embedding"])
-        if queries.shape[1] != documents.shape[1]:
-            raise ValueError(f"vectors of unequal length: queries have {queries.shape[1]}, documents {documents.shape[1]}")
-        keys, ids = q["query_key"].to_numpy(dtype=object), d["doc_id"].to_numpy(dtype=object)
-        closeness = _closeness_matrix(queries, documents)
-        rounded = np.round(closeness, ROUND_PLACES)
-        if exclude_self:
-            rounded[keys[:, None] == ids[None, :]] = -np.inf
-        kth = -np.partition(-rounded, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-        qi, di = np.nonzero((rounded >= kth[:, None]) & np.isfinite(rounded))
-        return pd.DataFrame({"query_key": keys[qi], "doc_id": ids[di], "closeness": closeness[qi, di]})
-
-    schema = T.StructType([T.StructField("query_key", queries.schema["query_key"].dataType),
-                           T.StructField("doc_id", T.StringType()), T.StructField("closeness", T.DoubleType())])
-    return queries.groupBy(*blocks).cogroup(docs.groupBy(*blocks)).applyInPandas(score, schema)
+        return _local_top(q["query_key"].to_numpy(dtype=object), _matrix(q["query_vector"]), d, k, exclude_self)
+
+    return queries.groupBy(*blocks).cogroup(docs.groupBy(*blocks)).applyInPandas(score, _scored_schema(queries))
+
+
+def _top_k_of_batches(docs: DataFrame, queries: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """The same for a small batch of queries: they go to the documents, which aren't shuffled."""
+    rows = queries.collect()
+    keys = np.array([r["query_key"] for r in rows], dtype=object)
+    asked = _matrix(pd.Series([r["query_vector"] for r in rows])) if rows else None
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for d in batches:
+            if asked is not None and not d.empty:
+                yield _local_top(keys, asked, d, k, exclude_self)
+
+    return docs.select("doc_id", "embedding").mapInPandas(score, _scored_schema(queries))
+
+
+def _scored_schema(queries: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField("query_key", queries.schema["query_key"].dataType),
+                         T.StructField("doc_id", T.StringType()), T.StructField("closeness", T.DoubleType())])
 
 
 def _ranked(candidates: DataFrame, key_col: str, k: int) -> DataFrame:
@@ -115,7 +137,9 @@ def nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame,
     """
     ship_package(spark)
     asked = _usable_queries(queries, key_col, vec_col)
-    doc_blocks, query_blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((docs, DOC_BLOCK), (asked, QUERY_BLOCK)))
+    if (n_queries := asked.count()) <= QUERY_BLOCK:
+        return _ranked(_top_k_of_batches(docs, asked, k, exclude_self), key_col, k)
+    doc_blocks, query_blocks = (max(1, math.ceil(n / size)) for n, size in ((docs.count(), DOC_BLOCK), (n_queries, QUERY_BLOCK)))
     dealt_docs = docs.select("doc_id", "embedding", F.pmod(F.xxhash64("doc_id"), F.lit(doc_blocks)).cast("int").alias("d"),
                              _all(query_blocks).alias("q"))
     dealt_queries = asked.select("*", F.pmod(F.xxhash64("query_key"), F.lit(query_blocks)).cast("int").alias("q"), _all(doc_blocks).alias("d"))

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lakeshore.operators import vectors
 from lakeshore.operators.search import keyword_search
 from lakeshore.operators.vectors import approximate_nearest_neighbors, nearest_neighbors, usable_vectors
 from lakeshore.plans import search as search_jobs
@@ -36,7 +37,10 @@ def _brute(docs, queries, k):
     return out
 
 
-def test_nearest_neighbors_equal_brute_force(spark):
+@pytest.mark.parametrize("query_block", [None, 10])
+def test_nearest_neighbors_equal_brute_force(spark, monkeypatch, query_block):
+    if query_block:  # too small for the batch, so queries and documents meet in blocks
+        monkeypatch.setattr(vectors, "QUERY_BLOCK", query_block)
     rng = np.random.default_rng(7)
     docs = [(f"d{i:03d}", rng.normal(size=8).astype(np.float32).tolist()) for i in range(120)]
     docs.append(("dup", docs[0][1]))  # an exact tie with d000
@@ -44,8 +48,10 @@ def test_nearest_neighbors_equal_brute_force(spark):
     queries = [(i, rng.normal(size=8).astype(np.float32).tolist()) for i in range(25)]
     ddf = usable_vectors(spark.createDataFrame(docs, "doc_id string, embedding array<float>").repartition(4))
     qdf = spark.createDataFrame(queries + [(99, None)], "query_id long, query_vector array<float>")
+    found = nearest_neighbors(spark, ddf, qdf, 10)
+    assert ("FlatMapCoGroups" in found._jdf.queryExecution().toString()) == bool(query_block)
     got = {}
-    for r in nearest_neighbors(spark, ddf, qdf, 10).collect():
+    for r in found.collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["doc_id"]))
     expected = _brute([d for d in docs if d[0] != "zero"], queries, 10)
     assert {q: [d for _, d in sorted(v)] for q, v in got.items()} == expected
@@ -72,8 +78,8 @@ def test_approximate_recall_on_many_vectors_in_dense_categories(spark, tmp_path)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 64))
     docs, queries = ((centres[np.arange(n) % 12] + 0.3 * rng.normal(size=(n, 64))).astype(np.float32) for n in (50_000, 300))
-    vectors = pa.ListArray.from_arrays(pa.array(np.arange(0, docs.size + 1, 64), pa.int32()), pa.array(docs.ravel()))
-    pq.write_table(pa.table({"doc_id": [str(i) for i in range(len(docs))], "embedding": vectors}), tmp_path / "docs.parquet")
+    column = pa.ListArray.from_arrays(pa.array(np.arange(0, docs.size + 1, 64), pa.int32()), pa.array(docs.ravel()))
+    pq.write_table(pa.table({"doc_id": [str(i) for i in range(len(docs))], "embedding": column}), tmp_path / "docs.parquet")
     ddf = spark.read.parquet(str(tmp_path / "docs.parquet")).repartition(8)
     qdf = spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(queries)], "query_id long, query_vector array<float>")
     cosines = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ (docs / np.linalg.norm(docs, axis=1, keepdims=True)).T
