@@ -4,6 +4,10 @@ A window holds whole turns.  It starts with the conversation's system turn and a
 before as the history budget allows, then goes on with new turns while they fit.  Assistant turns
 are marked for the loss once, in the window where they are new.
 
+A system turn that takes more than its share of the budget, or leaves no room for the next turn, isn't
+repeated.  With history and system turn within half of the budget, all windows together hold at most
+three times the tokens of the conversation.
+
 A turn is written as ``<s>role``, a line break, the text and ``</s>``.  Control strings inside roles
 and texts get a backslash after their first character, so no text can open or close a turn, and
 :func:`unescape` gives back exactly what was there.
@@ -27,6 +31,9 @@ from lakeshore.session import ship_package
 #: Tokens in a window, and how many of them may repeat earlier turns besides the system turn.
 BUDGET, HISTORY = 1024, 256
 
+#: Share of a window that a repeated system turn may take.
+SYSTEM_SHARE = 1 / 4
+
 #: What counts as a token: a word, or a sign on its own.
 TOKEN = re.compile(r"\w+|[^\w\s]")
 
@@ -74,8 +81,9 @@ def windows(turns: Iterator[Turn], budget: int = BUDGET, history: int = HISTORY)
     for turn in turns:
         if used + turn.tokens > budget and len(now) > repeated:
             yield now, repeated
-            room = budget - turn.tokens - sum(t.tokens for t in system)
-            now = system + _history([t for t in now if t not in system], min(history, room))
+            lasting = [t for t in system if t.tokens <= min(budget * SYSTEM_SHARE, budget - turn.tokens)]
+            room = budget - turn.tokens - sum(t.tokens for t in lasting)
+            now = lasting + _history([t for t in now if t not in system], min(history, room))
             repeated, used = len(now), sum(t.tokens for t in now)
         if turn.role == "system" and not system:
             system = [turn]

@@ -50,6 +50,18 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history():
     assert all(repeated == 2 for _, repeated in made[1:])
 
 
+def test_a_system_turn_of_any_length_keeps_the_output_bounded():
+    rng = random.Random(3)
+    for size in (0, 10, 200, 250, 260, 1_000, 1_100, 5_000):
+        turns = [chat.Turn.of("system", "rule " * size)] + [chat.Turn.of("user", "word " * rng.choice([3, 100, 900])) for _ in range(60)]
+        made = list(chat.windows(iter(turns)))
+        assert [t for held, repeated in made for t in held[repeated:]] == turns
+        assert all(sum(t.tokens for t in held) <= chat.BUDGET or len(held) == 1 for held, _ in made)
+        assert sum(t.tokens for held, _ in made for t in held) <= 3 * sum(t.tokens for t in turns)
+        short = [held for held, repeated in made[1:] if held[repeated].tokens < 700]
+        assert all((held[0] == turns[0]) == (size <= 250) for held in short)
+
+
 def test_escaping_is_reversible_and_hides_every_control_string():
     rng = random.Random(2)
     for _ in range(3_000):
