@@ -1,14 +1,19 @@
 """Exact search for the vectors with the highest inner products, without random access.
 
-Each component is a list of all vectors sorted by that component, read from its high end where the
-query's component is positive and from its low end where it is negative.  After some depth, every
-vector has a lower and an upper bound: components read so far count as they are, the others as the
-list's last value or as the value reached.  Reading stops for a query when few vectors can still be
-among its best; their final scores are then computed in full.
+Each component is a list of all vectors sorted by that component.  A query reads first the lists that
+can contribute most, each from its high end where the query's component is positive and from its low
+end where it is negative.  What has been read is added to the vectors' partial scores.  The rest of a
+score is at most the product of the lengths of what is left of both vectors, which gives every vector a
+lower and an upper bound.
+
+A list is left as soon as no vector further down can still be among the query's best.  Reading ends
+when few vectors can be; their final scores are then computed in full.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,42 +22,69 @@ from pyspark.sql import functions as F
 from lakeshore.session import ship_package
 from lakeshore.sources.tables import read_table
 
-#: Vectors and queries that one task compares, and queries whose bounds it holds at a time.
-VECTOR_BLOCK, QUERY_BLOCK, AT_ONCE = 8_192, 2_048, 256
+#: Vectors and queries that one task compares.
+VECTOR_BLOCK, QUERY_BLOCK = 8_192, 2_048
 
-#: Shares of the lists read before each look at the bounds; the last reads all.
-DEPTHS = (1 / 16, 1 / 4, 1)
+#: Parts in which a list is read, and lists read between two looks at the lower bounds.
+PARTS, LISTS = 2, 4
 
 #: Stop once no more than so many times k vectors can qualify.
 FEW = 8
 
 
-def top_scores(queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int, tie: np.ndarray) -> list[np.ndarray]:
-    """For each query (row of integers) the positions of its k best vectors, best first.
-
-    ``allowed`` masks (query, vector) pairs, and ``tie`` orders vectors of one score, smaller first.
-    """
-    lists = np.sort(vectors, axis=0)
-    positive, negative = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
-    out: list[np.ndarray] = [np.empty(0, int)] * len(queries)
-    open_queries = np.arange(len(queries))
-    for depth in DEPTHS:
-        read = max(1, int(depth * len(vectors)))
-        high, low = lists[-read], lists[read - 1]
-        p, n, ok = positive[open_queries], negative[open_queries], allowed[open_queries]
-        upper = p @ np.maximum(vectors, high).T.astype(float) + n @ np.minimum(vectors, low).T.astype(float)
-        lower = p @ np.where(vectors >= high, vectors, lists[0]).T.astype(float) + n @ np.where(vectors <= low, vectors, lists[-1]).T.astype(float)
-        lower[~ok] = -np.inf
-        worst = np.partition(lower, -k, axis=1)[:, -k] if k < len(vectors) else np.full(len(p), -np.inf)
-        able = ok & (upper >= worst[:, None])
-        done = (able.sum(axis=1) <= FEW * k) | (depth == 1)
-        for row in np.flatnonzero(done):
-            found, query = np.flatnonzero(able[row]), open_queries[row]
-            out[query] = found[np.lexsort((tie[found], -(vectors[found] @ queries[query])))[:k]]
-        open_queries = open_queries[~done]
-        if not len(open_queries):
-            break
-    return out
+class Found(NamedTuple):
+    """Positions of a query's best vectors, best first, and the share of all list entries read for them."""
+
+    best: np.ndarray
+    read: float
+
+
+class SortedLists:
+    """Vectors of integers (rows), and for each component the list of their values in order."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
+        self.places = np.ascontiguousarray(np.argsort(vectors, axis=0).T)
+        self.values = np.ascontiguousarray(np.sort(vectors, axis=0).T).astype(float)
+        self.squares = np.square(vectors.astype(float)).sum(axis=1)
+
+    def best(self, query: np.ndarray, allowed: np.ndarray, k: int, tie: np.ndarray) -> Found:
+        """The query's k best vectors among those ``allowed``; ``tie`` orders vectors of one score, smaller first."""
+        able, score, left = allowed.copy(), np.zeros(len(allowed)), self.squares.copy()
+        weights, count = query.astype(float), len(allowed)
+        query_left, least, read = float(np.square(weights).sum()), -np.inf, 0
+        reach = np.abs(weights) * np.abs(self.values[:, [0, -1]]).max(axis=1) if count else weights
+        for turn, component in enumerate(np.argsort(-reach), 1):
+            if np.count_nonzero(able) <= FEW * k:
+                break
+            weight = weights[component]
+            query_left -= weight * weight
+            way = slice(None, None, -1 if weight > 0 else 1)
+            places, values = self.places[component][way], self.values[component][way]
+            for part in range(PARTS):
+                start, end = part * count // PARTS, (part + 1) * count // PARTS
+                score[places[start:end]] += weight * values[start:end]
+                left[places[start:end]] -= np.square(values[start:end])
+                read += end - start
+                below = places[end:]
+                if least > -np.inf and len(below):
+                    most = score[below] + weight * values[end - 1] + _rest(query_left, left[below])
+                    if not np.any(able[below] & (most >= least)):
+                        able[below] = False
+                        break
+            if turn % LISTS == 0:
+                rest = _rest(query_left, left)
+                lower = np.where(able, score - rest, -np.inf)
+                least = max(least, np.partition(lower, -k)[-k])
+                able &= score + rest >= least
+        found = np.flatnonzero(able)
+        order = np.lexsort((tie[found], -(self.vectors[found] @ query)))
+        return Found(found[order[:k]], read / max(1, self.places.size))
+
+
+def _rest(query_left: float, left: np.ndarray) -> np.ndarray:
+    """What unread components can add to a score at most; one more makes up for rounding."""
+    return np.sqrt(max(query_left, 0.0)) * np.sqrt(left) * (1 + 1e-12) + 1
 
 
 def _block(column: str, count: int, size: int) -> tuple[Column, int]:
@@ -71,7 +103,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     the queries among them.  Scores and their partial sums must stay below 2**53.  Vectors meet those
     of their own length only, and never one with their own id.  Returns ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``; a query with fewer than k others gets all of them.  Repeated rows of
-    one id count once.
+    one id count once, with the vector that is smallest in component order.
     """
     ship_package(vectors.sparkSession)
     vectors = vectors.select("vec_id", "v").where("vec_id IS NOT NULL")
@@ -83,12 +115,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
 
     def best(queries: pa.Table, others: pa.Table) -> pa.Table:
         (ids, all_vectors), (asking, all_queries) = _matrix(others), _matrix(queries)
-        rows: list[tuple[int, int, int]] = []
-        for start in range(0, len(asking) if len(ids) else 0, AT_ONCE):
-            part = slice(start, start + AT_ONCE)
-            found = top_scores(all_queries[part], all_vectors, asking[part, None] != ids, k, ids)
-            for query_id, vector, at in zip(asking[part], all_queries[part], found, strict=True):
-                rows += zip([query_id] * len(at), ids[at], all_vectors[at] @ vector, strict=True)
+        lists, rows = SortedLists(all_vectors), []
+        for query_id, query in zip(asking, all_queries, strict=True) if len(ids) else ():
+            at = lists.best(query, ids != query_id, k, ids).best
+            rows += zip([query_id] * len(at), ids[at], all_vectors[at] @ query, strict=True)
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [[]] * 3)], ["query_id", "vec_id", "score"])
 
     found = asked.groupBy(key).cogroup(data.groupBy(key)).applyInArrow(best, "query_id long, vec_id long, score long")
@@ -98,9 +128,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids in order, each once, and their vectors as rows."""
-    ids, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
-    flat = table["v"].combine_chunks().flatten().to_numpy()
-    return ids, flat.reshape(table.num_rows, -1)[first] if table.num_rows else np.empty((0, 1), np.int64)
+    if not table.num_rows:
+        return np.empty(0, np.int64), np.empty((0, 1), np.int64)
+    ids, vectors = table["vec_id"].to_numpy(), table["v"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+    order = np.lexsort((*vectors.T[::-1], ids))
+    once, first = np.unique(ids[order], return_index=True)
+    return once, vectors[order[first]]
 
 
 def embedding_search_job(spark: SparkSession, base: str) -> DataFrame:

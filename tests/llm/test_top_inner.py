@@ -26,11 +26,33 @@ def test_matches_all_scores(spark, monkeypatch, spread):
     assert got.count() == len(by_hand(vectors, 5, 10))
 
 
-def test_reading_stops_early_where_bounds_allow():
+def test_reading_stops_early_on_stored_embeddings(spark, data_dir):
+    stored = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").where("forall(embedding, x -> x is not null and not isnan(x))")
+    vectors = np.floor(np.array([v for v, in stored.orderBy("vec_id").select("embedding").collect()], float) * 256).astype(int)
+    lists, every = top_inner.SortedLists(vectors), np.arange(len(vectors))
+    shares = []
+    for query in every[::20]:
+        found = lists.best(vectors[query], every != query, 5, every)
+        scores = vectors @ vectors[query]
+        assert found.best.tolist() == [i for i in np.lexsort((every, -scores)) if i != query][:5]
+        shares.append(found.read)
+    assert np.quantile(shares, 0.9) < 0.85
+
+
+def test_ties_and_few_vectors():
     vectors = np.zeros((1_000, 2), int)
-    vectors[:3] = [[900, 0], [800, 0], [700, 0]]
-    found = top_inner.top_scores(np.array([[1, 0]]), vectors, np.ones((1, 1_000), bool), 3, np.arange(1_000))
-    assert found[0].tolist() == [0, 1, 2]
+    vectors[:3] = [[900, 0], [800, 0], [900, 0]]
+    every = np.arange(1_000)
+    lists = top_inner.SortedLists(vectors)
+    assert lists.best(np.array([1, 0]), every >= 0, 5, every).best.tolist() == [0, 2, 1, 3, 4]
+    assert lists.best(np.array([0, 0]), every > 900, 200, -every).best.tolist() == list(range(999, 900, -1))
+
+
+def test_repeated_ids_count_once_whatever_their_order(spark):
+    rows = [(0, [1, 1]), (1, [5, 5]), (1, [2, 9]), (2, [3, 3])]
+    for given in (rows, rows[::-1]):
+        frame = spark.createDataFrame(given, "vec_id long, v array<long>")
+        assert [tuple(r) for r in top_inner.top_inner_products(frame, F.col("vec_id") == 0, 5).orderBy("rank").collect()] == [(0, 1, 1, 11), (0, 2, 2, 6)]
 
 
 def test_job_skips_unusable_embeddings(spark, tmp_path):
