@@ -4,6 +4,10 @@ Three patterns are reported wherever they match: assignments to names such as ``
 key identifiers and long hexadecimal strings.  User names, addresses and random-looking strings are
 everywhere, so they count only as parts: an interval join keeps those that have complementary parts
 within the same scope, a stretch of text around them.
+
+A string looks random if its letters, and the places where lower case, upper case and digits meet, are
+likelier under even chances than in names made of words.  Parts of an address aren't secrets, except
+what stands before its host.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
+from math import log
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +36,14 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 IDENTIFIER = re.compile(r"""(?:user|login|account|client_id|access_key_id)(?:name)?["']?\x20?[:=]\x20?["']?[\w.@+-]{3,}""", re.I | re.A)
 ENDPOINT = re.compile(r"""(?:https?|ftps?|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+""", re.I | re.A)
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+CREDENTIALS = re.compile(r"[^/?#@]*@")
+
+#: How often each letter, a to z, stands in English texts, in percent.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", [
+    8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074], strict=True))
+
+#: Share of neighbouring characters that are of different kinds, in random strings and in names made of words.
+MIXED_RANDOM, MIXED_NAMES = 0.62, 0.36
 
 #: Code points between two parts of one credential, at most.
 REACH = 200
@@ -54,8 +68,20 @@ class _Places:
         return bisect_right(self.starts, span.end + self.reach) > bisect_left(self.ends, span.start - self.reach)
 
 
-def _looks_random(text: str) -> bool:
-    return bool(re.search("[0-9]", text) and re.search("[a-z]", text) and re.search("[A-Z]", text))
+def looks_random(text: str) -> bool:
+    """Whether a string of ASCII characters is likelier drawn at random than made of words."""
+    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in text]
+    if not {"a", "A", "0"} <= set(kinds):
+        return False
+    mixed = sum(a != b for a, b in pairwise(kinds))
+    letters = sum(log(100 / 26 / LETTERS[c]) for c in text.lower() if c in LETTERS)
+    return letters + mixed * log(MIXED_RANDOM / MIXED_NAMES) + (len(text) - 1 - mixed) * log((1 - MIXED_RANDOM) / (1 - MIXED_NAMES)) > 0
+
+
+def _locations(endpoints: list[Span], text: str) -> list[Span]:
+    """The addresses without the credentials before their hosts."""
+    starts = [text.index("://", s.start) + 3 for s in endpoints]
+    return [Span(m.end() if (m := CREDENTIALS.match(text, start, s.end)) else s.start, s.end, s.kind) for start, s in zip(starts, endpoints, strict=True)]
 
 
 def _matches(pattern: re.Pattern, text: str, kind: str) -> list[Span]:
@@ -72,9 +98,11 @@ def scan(text: str, reach: int = REACH) -> list[Span]:
     identifiers = [s for s in _matches(IDENTIFIER, text, "identifier") if not taken.near(s)]
     linked: list[Span] = []
     if identifiers or access:
-        secrets = [s for s in _matches(RANDOM, text, "secret") if _looks_random(text[s.start:s.end]) and not taken.near(s)]
+        addresses = _matches(ENDPOINT, text, "endpoint")
+        located = _Places(_locations(addresses, text), -1)
+        secrets = [s for s in _matches(RANDOM, text, "secret") if not taken.near(s) and not located.near(s) and looks_random(text[s.start:s.end])]
         names, keys = _Places(identifiers + access, reach), _Places(secrets + assign + hexes, reach)
-        endpoints = [s for s in _matches(ENDPOINT, text, "endpoint") if names.near(s) and keys.near(s) and not taken.near(s)]
+        endpoints = [s for s in addresses if names.near(s) and keys.near(s) and not taken.near(s)]
         linked = [s for s in identifiers if keys.near(s)] + [s for s in secrets if names.near(s)] + endpoints
     order = {kind: i for i, kind in enumerate(ALONE + LINKED)}
     return sorted(alone + linked, key=lambda s: (s.start, order[s.kind], s.end))

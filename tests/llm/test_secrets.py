@@ -1,7 +1,9 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -33,6 +35,39 @@ def test_weak_parts_need_complements_in_reach():
         ("access", KEY), ("endpoint", "https://db.example.com"), ("secret", RANDOM)]
 
 
+def test_parts_of_addresses_and_names_made_of_words_are_no_secrets():
+    assert kinds("User: maria wrote https://example.com/Docs/Release2024/UserGuide here") == []
+    for name in ("getUserAccountByIdV2FromDatabase", "AbstractSingletonProxyFactory2Bean", "docs/Release2024/UserGuide", "convertUtf8StringToUpperCase"):
+        assert kinds(f"account: none. Call {name} then") == []
+    address = f"postgres://svc:{RANDOM}@db.example.com/Main2Database/AndMoreOfIt"
+    assert ("secret", RANDOM) in kinds(f"user: svc {address}") and len(kinds(f"user: svc {address}")) == 3
+
+
+def test_most_random_strings_look_random():
+    rng = random.Random(4)
+    for size, least in ((20, 0.9), (40, 0.98)):
+        drawn = ["".join(rng.choices(string.ascii_letters + string.digits, k=size)) for _ in range(2_000)]
+        assert sum(map(secrets.looks_random, drawn)) > least * len(drawn)
+
+
+def test_linked_parts_match_all_pairs():
+    rng = random.Random(5)
+    pieces = ["user: maria", KEY, RANDOM, "https://db.example.com/x", "password=abcdefgh1", "word " * 25, "ab" * 20]
+    for _ in range(300):
+        text = " ".join(rng.choices(pieces, k=rng.randrange(1, 9)))
+        found = by_hand(text)
+        parts = [("identifier", *m.span()) for m in re.finditer("user: maria", text)] + [("secret", *m.span()) for m in re.finditer(RANDOM, text)]
+        parts += [("endpoint", *m.span()) for m in re.finditer(r"https\S+", text)]
+        names = [s for s in found + parts if s[0] in ("identifier", "access")]
+        keys = [s for s in found + parts if s[0] in ("secret", "assign", "hex")]
+
+        def near(span, others):
+            return any(a <= span[2] + secrets.REACH and b >= span[1] - secrets.REACH for _, a, b in others)
+
+        linked = {s for s in parts if (s[0] == "identifier" or near(s, names)) and (s[0] == "secret" or near(s, keys))}
+        assert {(s.kind, s.start, s.end) for s in secrets.scan(text)} == set(found) | linked
+
+
 def test_names_and_schemes_in_any_case():
     for name in ("User: maria", "DB_USER=svc", "AWS_ACCESS_KEY_ID=abc", "userName = maria"):
         assert [kind for kind, _ in kinds(f"{name}\n{RANDOM}")] == ["identifier", "secret"]
