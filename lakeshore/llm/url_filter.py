@@ -6,6 +6,8 @@ edges: a host keeps a share of its own seed and takes the rest from its neighbou
 
 Distrust is shared out among all who link to a host, so each gets little where they are many.  Exposure
 doesn't depend on the others: it is how far a host's own links to other hosts lead to blocked pages.
+Anyone can be linked to, but a host chooses its own links.  So trust makes up for some distrust only,
+however many trusted hosts link to a host.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from lakeshore.sources.tables import read_table
 #: changes shrink by the share each round, so even the summed scores of billions of hosts settle before.
 DAMPING, TOLERANCE, MAX_ROUNDS = 0.85, 1e-4, 200
 
-#: A host without a fitting rule is blocked if its distrust or its exposure exceeds its trust by more than this.
-MARGIN = 0.5
+#: A host without a fitting rule is blocked if its distrust or its exposure exceeds its trust by more than the margin;
+#: trust counts up to this much.
+MARGIN, MOST_TRUST = 0.5, 0.3
 
 SCORES = ["trust", "distrust", "exposure"]
 
@@ -119,7 +122,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ruled = located.join(by_host, F.col("host") == F.col("rule_host"), "left").select("page_id", "host", "path", F.try_element_at(fitting, F.lit(1)).alias("rule"))
     shares = [F.avg(F.when(F.col("rule.verdict") == v, 1.0).otherwise(0.0)).alias(name) for v, name in (("allow", "trust"), ("block", "distrust"))]
     scores = spread(ruled.groupBy("host").agg(*shares), host_links(pages.select(host.alias("host"), "html")))
-    blocked = scores.select(F.col("host").alias("scored"), F.when(F.greatest("distrust", "exposure") - F.col("trust") > MARGIN, "block").otherwise("allow").alias("by_links"))
+    blocked = scores.select(F.col("host").alias("scored"), F.when(F.greatest("distrust", "exposure") - F.least("trust", F.lit(MOST_TRUST)) > MARGIN, "block").otherwise("allow").alias("by_links"))
     return ruled.join(blocked, F.col("host") == F.col("scored"), "left").select(
         "page_id", "host", "path", F.col("rule.prefix").alias("rule"), F.coalesce("rule.verdict", "by_links").alias("verdict"))
 

@@ -48,6 +48,21 @@ def test_distrust_reaches_each_of_many_who_link_to_one_blocked_host(spark):
     assert (got[300], got[301]) == ("block", "allow")
 
 
+def test_trusted_links_tip_the_balance_but_never_cancel_distrust(spark):
+    bad, fine = '<a href="http://bad.net/x">', '<a href="http://fine.com/">'
+    rows, asked = [(0, "http://bad.net/x", "")], {}
+    for trusted in (0, 1, 2, 5, 100):
+        for kind, links in (("all", bad), ("most", bad * 3 + fine)):
+            host = f"{kind}{trusted}.com"
+            asked[len(rows)] = (kind, trusted)
+            rows.append((len(rows), f"http://{host}/", links))
+            rows += [(len(rows) + i, f"http://{kind}{trusted}-{i}.org/fr/", f'<a href="http://{host}/">') for i in range(trusted)]
+    got = judged(spark, rows)
+    verdicts = {asked[i]: got[i][3] for i in asked}
+    assert {verdicts["all", n] for n in (0, 1, 2, 5, 100)} == {"block"}
+    assert (verdicts["most", 0], verdicts["most", 5], verdicts["most", 100]) == ("block", "allow", "allow")
+
+
 def test_scores_match_plain_iteration(spark):
     links = [("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("c", "c", 3), ("d", "a", 1), ("d", "d", 1)]
     seeds = {"a": (1.0, 0.0), "c": (0.0, 0.5)}
