@@ -6,8 +6,9 @@ end where it is negative.  What has been read is added to the vectors' partial s
 score is at most the product of the lengths of what is left of both vectors, which gives every vector a
 lower and an upper bound.
 
-A list is left as soon as no vector further down can still be among the query's best.  Reading ends
-when few vectors can be; their final scores are then computed in full.
+The first lists can't rule out many vectors, so they are read whole, for many queries at once.  A later
+one is left as soon as no vector further down can still be among the query's best.  Reading ends when
+few vectors can be; their final scores are then computed in full.
 """
 
 from __future__ import annotations
@@ -22,18 +23,18 @@ from pyspark.sql import functions as F
 from lakeshore.session import ship_package
 from lakeshore.sources.tables import read_table
 
-#: Vectors and queries that one task compares.
-VECTOR_BLOCK, QUERY_BLOCK = 8_192, 2_048
+#: Vectors and queries that one task compares, and queries whose scores it holds at a time.
+VECTOR_BLOCK, QUERY_BLOCK, AT_ONCE = 8_192, 2_048, 256
 
-#: Parts in which a list is read, and lists read between two looks at the lower bounds.
-PARTS, LISTS = 2, 4
+#: Share of the lists that is read whole, and parts in which a later list is read.
+WHOLE, PARTS = 3 / 4, 2
 
 #: Stop once no more than so many times k vectors can qualify.
 FEW = 8
 
 
 class Found(NamedTuple):
-    """Positions of a query's best vectors, best first, and the share of all list entries read for them."""
+    """Positions of a query's best vectors, best first, and the share of all lists read for them."""
 
     best: np.ndarray
     read: float
@@ -43,48 +44,51 @@ class SortedLists:
     """Vectors of integers (rows), and for each component the list of their values in order."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
+        self.vectors, self.values = vectors, vectors.astype(float)
         self.places = np.ascontiguousarray(np.argsort(vectors, axis=0).T)
-        self.values = np.ascontiguousarray(np.sort(vectors, axis=0).T).astype(float)
-        self.squares = np.square(vectors.astype(float)).sum(axis=1)
-
-    def best(self, query: np.ndarray, allowed: np.ndarray, k: int, tie: np.ndarray) -> Found:
-        """The query's k best vectors among those ``allowed``; ``tie`` orders vectors of one score, smaller first."""
-        able, score, left = allowed.copy(), np.zeros(len(allowed)), self.squares.copy()
-        weights, count = query.astype(float), len(allowed)
-        query_left, least, read = float(np.square(weights).sum()), -np.inf, 0
-        reach = np.abs(weights) * np.abs(self.values[:, [0, -1]]).max(axis=1) if count else weights
-        for turn, component in enumerate(np.argsort(-reach), 1):
-            if np.count_nonzero(able) <= FEW * k:
+        self.squares = np.square(self.values)
+
+    def best(self, queries: np.ndarray, allowed: np.ndarray, k: int, tie: np.ndarray) -> list[Found]:
+        """Each query's k best vectors among those ``allowed`` for it; ``tie`` orders vectors of one score, smaller first."""
+        weights = queries.astype(float)
+        order = np.argsort(-np.abs(weights) * np.abs(self.values).max(axis=0), axis=1)
+        whole = int(WHOLE * order.shape[1])
+        begun = np.zeros(weights.shape)
+        np.put_along_axis(begun, order[:, :whole], 1.0, axis=1)
+        scores, left = (weights * begun) @ self.values.T, self.squares.sum(axis=1) - begun @ self.squares.T
+        return [self._read_on(query, lists, whole, *state, k, tie) for query, lists, *state in zip(queries, order, allowed, scores, left, strict=True)]
+
+    def _read_on(self, query: np.ndarray, lists: np.ndarray, done: int, able: np.ndarray, score: np.ndarray, left: np.ndarray, k: int, tie: np.ndarray) -> Found:
+        """The result of one query whose first ``done`` lists are in ``score`` and no longer in ``left``."""
+        able = able.copy()
+        while True:
+            open_to = np.flatnonzero(able)
+            rest = _rest(query[lists[done:]], left[open_to])
+            if len(open_to) > k:
+                least = np.partition(score[open_to] - rest, -k)[-k]
+                able[open_to] = score[open_to] + rest >= least
+            if done == len(lists) or np.count_nonzero(able) <= FEW * k:
                 break
-            weight = weights[component]
-            query_left -= weight * weight
-            way = slice(None, None, -1 if weight > 0 else 1)
-            places, values = self.places[component][way], self.values[component][way]
-            for part in range(PARTS):
-                start, end = part * count // PARTS, (part + 1) * count // PARTS
-                score[places[start:end]] += weight * values[start:end]
-                left[places[start:end]] -= np.square(values[start:end])
-                read += end - start
-                below = places[end:]
-                if least > -np.inf and len(below):
-                    most = score[below] + weight * values[end - 1] + _rest(query_left, left[below])
-                    if not np.any(able[below] & (most >= least)):
-                        able[below] = False
-                        break
-            if turn % LISTS == 0:
-                rest = _rest(query_left, left)
-                lower = np.where(able, score - rest, -np.inf)
-                least = max(least, np.partition(lower, -k)[-k])
-                able &= score + rest >= least
+            component, done = lists[done], done + 1
+            weight = float(query[component])
+            places = self.places[component][:: -1 if weight > 0 else 1]
+            places = places[able[places]]
+            for part in np.array_split(places, PARTS):
+                values = self.values[part, component]
+                score[part] += weight * values
+                left[part] -= np.square(values)
+                places = places[len(part):]
+                if len(places) and np.all(score[places] + weight * values[-1] + _rest(query[lists[done:]], left[places]) < least):
+                    able[places] = False
+                    break
         found = np.flatnonzero(able)
         order = np.lexsort((tie[found], -(self.vectors[found] @ query)))
-        return Found(found[order[:k]], read / max(1, self.places.size))
+        return Found(found[order[:k]], done / len(lists))
 
 
-def _rest(query_left: float, left: np.ndarray) -> np.ndarray:
-    """What unread components can add to a score at most; one more makes up for rounding."""
-    return np.sqrt(max(query_left, 0.0)) * np.sqrt(left) * (1 + 1e-12) + 1
+def _rest(unread: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """What a query's unread components can add to scores at most, given the squared lengths left; one more makes up for rounding."""
+    return np.sqrt(np.square(unread.astype(float)).sum() * left) * (1 + 1e-12) + 1
 
 
 def _block(column: str, count: int, size: int) -> tuple[Column, int]:
@@ -115,10 +119,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
 
     def best(queries: pa.Table, others: pa.Table) -> pa.Table:
         (ids, all_vectors), (asking, all_queries) = _matrix(others), _matrix(queries)
-        lists, rows = SortedLists(all_vectors), []
-        for query_id, query in zip(asking, all_queries, strict=True) if len(ids) else ():
-            at = lists.best(query, ids != query_id, k, ids).best
-            rows += zip([query_id] * len(at), ids[at], all_vectors[at] @ query, strict=True)
+        rows: list[tuple[int, int, int]] = []
+        lists = SortedLists(all_vectors)
+        for start in range(0, len(asking) if len(ids) else 0, AT_ONCE):
+            part = slice(start, start + AT_ONCE)
+            found = lists.best(all_queries[part], asking[part, None] != ids, k, ids)
+            for query_id, query, (at, _) in zip(asking[part], all_queries[part], found, strict=True):
+                rows += zip([query_id] * len(at), ids[at], all_vectors[at] @ query, strict=True)
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [[]] * 3)], ["query_id", "vec_id", "score"])
 
     found = asked.groupBy(key).cogroup(data.groupBy(key)).applyInArrow(best, "query_id long, vec_id long, score long")
