@@ -47,6 +47,20 @@ def test_a_batch_that_stops_changes_nothing(spark, monkeypatch):
     assert ("a", "text", "blue", 1) in held(index) and len(held(index)) == 2
 
 
+def test_a_search_skips_blocks_that_cannot_reach_its_best_hits(spark, monkeypatch):
+    index, read = TextIndex(Warehouse.scratch(spark, "index")), []
+    rows = [(f"d{i:03}", None, "lamp " * (1 + i % 2) + "word " * (i * 2), "2020") for i in range(200)]
+    index.add(puts(spark, *rows[:150]), "1")
+    index.add(puts(spark, *rows[150:], ("d003", None, "word", "2021"), ("d190", None, "lamp", "2021")), "2")
+    queries = spark.createDataFrame([(1, "lamp"), (2, "lamp word"), (3, "absent"), (4, "")], "query_id long, query_text string")
+    plain = index.block_postings
+    monkeypatch.setattr(index, "block_postings", lambda *args: (read.append(plain(*args)), read[-1])[1])
+    want = keyword_search(index.documents(), queries)
+    assert {tuple(r)[:3] for r in index.search(queries).collect()} == {tuple(r)[:3] for r in want.collect()}
+    common = sum(part.where("query_id = 1").count() for part in read)
+    assert 5 <= common < 60
+
+
 def test_index_equals_a_rebuild_and_search_agrees(spark, data_dir, monkeypatch):
     base = os.path.join(data_dir, "sf0.001")
     index = TextIndex(Warehouse.scratch(spark, "index"))
