@@ -49,10 +49,15 @@ def review_field_lengths_job(spark: SparkSession, base: str) -> DataFrame:
     return search.field_lengths(corpus(spark, base))
 
 
+def review_puts(reviews: DataFrame) -> DataFrame:
+    """The review feed as a text index takes it, with the year of each put."""
+    return reviews_to_feed(reviews, keep=["review_date"]).select(
+        "fields.*", F.col("review_date").alias("put_date"), F.substring("review_date", 1, 4).alias("year"))
+
+
 def index_review_years(index: TextIndex, reviews: DataFrame) -> None:
     """Put the review feed into a text index year by year, undated reviews first; years it holds are skipped."""
-    feed = reviews_to_feed(reviews, keep=["review_date"]).select(
-        "fields.*", F.col("review_date").alias("put_date"), F.substring("review_date", 1, 4).alias("year"))
+    feed = review_puts(reviews)
     years = [year for year, in feed.select("year").distinct().collect()]
     for year in sorted(years, key=lambda y: (y is not None, y)):
         index.add(feed.where(F.col("year").eqNullSafe(F.lit(year))), "undated" if year is None else f"year {year}")
@@ -69,6 +74,16 @@ def review_index_update_job(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.col("postings_added") - F.col("postings_replaced")).over(so_far).alias("postings"))
 
 
+def review_index_search_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The best documents of every search request, from a stored text index of the reviews.
+
+    The hits are those of :func:`keyword_search_bm25_job`; only blocks of postings that can hold one are read.
+    """
+    index = TextIndex(Warehouse.scratch(spark, "index"))
+    index.add(review_puts(read_table(spark, base, "reviews")).drop("year"), "all")
+    return index.search(queries(spark, base), k)
+
+
 def query_term_match_job(spark: SparkSession, base: str) -> DataFrame:
     """(query_id, doc_id, matched_terms) for documents holding any query term."""
     wanted = search.query_terms(queries(spark, base))

@@ -78,6 +78,12 @@ def test_index_equals_a_rebuild_and_search_agrees(spark, data_dir, monkeypatch):
     assert "EqualTo(term,lamp)" in few._jdf.queryExecution().toString() or "In(term" in few._jdf.queryExecution().toString()
 
 
+def test_search_matches_sql(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    rows = rows_of_spark(search.review_index_search_job(spark, base))
+    assert diff(rows, rows_of_duckdb(duckdb_over(base), search.bm25_sql(require_all=False))) is None
+
+
 def test_yearly_batches_match_sql(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     rows = rows_of_spark(search.review_index_update_job(spark, base))
