@@ -57,15 +57,3 @@ def review_corpus(reviews: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Dat
     """The searchable corpus: one document (doc_id, title, text) per product."""
     feed = reviews_to_feed(reviews, namespace, keep=["review_date"])
     return ingest_last_put(feed, review_feed_order(feed)).select("doc_id", "title", "text")
-
-
-def upsert_documents(store: DataFrame | None, docs: DataFrame, order_key_col: str) -> DataFrame:
-    """Merge new documents into a store keyed by ``put``; the larger order key wins.
-
-    Both inputs carry ``put, doc_id, title, text`` and ``order_key_col``.
-    """
-    merged = docs if store is None else store.unionByName(docs)
-    cols = ["doc_id", "title", "text", order_key_col]
-    return (merged.groupBy("put")
-            .agg(F.max_by(F.struct(*cols), F.col(order_key_col)).alias("_d"))
-            .select("put", *[F.col(f"_d.{c}").alias(c) for c in cols]))

@@ -58,7 +58,7 @@ def _new_versions(rows: DataFrame, columns: list[str], key: str, updated_at: str
 
 def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at: str = "ts",
              run_ts: dt.datetime | None = None, hard_deletes: bool = False,
-             check: bool = True, single_scan: bool = False) -> DataFrame:
+             check: bool = True, single_scan: bool = False, changes_only: bool = False) -> DataFrame:
     """The full history after one snapshot run of ``source``.
 
     ``history`` is ``None`` on the first run.  The result is meant to replace
@@ -69,7 +69,8 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
     one ``inline``, so the join is evaluated once.  By default closed versions
     bypass the join; with ``single_scan`` they go through it unmatched, so the
     history is read once and chained runs that are not written out between
-    them build a plan that grows linearly.
+    them build a plan that grows linearly.  With ``changes_only`` the result
+    holds just the versions that this run closes or opens.
     """
     if check:
         check_snapshot_source(source, key)
@@ -81,7 +82,7 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
 
     hist_cols = columns + ["scd_id", "updated_at", "valid_from", "valid_to"]
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns])
-    if single_scan:
+    if single_scan or changes_only:
         o = history.select(*[F.col(c).alias(f"o_{c}") for c in hist_cols])
         cond = (F.col(f"o_{key}") == F.col(f"s_{key}")) & F.col("o_valid_to").isNull()
         closed = None
@@ -101,7 +102,7 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
     if hard_deletes:
         close_at = close_at.when(missing, ntz_literal(run_ts))
     old_valid_to = F.when(is_open, close_at).otherwise(F.col("o_valid_to"))
-    old = F.when(has_old, F.struct(*[F.col(f"o_{c}").alias(c) for c in hist_cols[:-1]],
+    old = F.when(is_open & close_at.isNotNull() if changes_only else has_old, F.struct(*[F.col(f"o_{c}").alias(c) for c in hist_cols[:-1]],
                                    old_valid_to.alias("valid_to")))
     opens = in_source & s_ts.isNotNull() & (~is_open | advanced)
     new_id = F.md5(F.concat_ws("|", F.col(f"s_{key}"), F.date_format(s_ts, HISTORY_TS_FORMAT)))

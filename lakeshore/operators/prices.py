@@ -31,12 +31,6 @@ def merge_price_history(bars: DataFrame) -> DataFrame:
                           BAR_FIELDS + ["fetched_at", "response_id"])
 
 
-def upsert_price_history(history: DataFrame | None, bars: DataFrame) -> DataFrame:
-    """Merge new bars into a stored history; merging the same bars twice changes nothing."""
-    merged = bars if history is None else history.unionByName(bars)
-    return merge_price_history(merged)
-
-
 def latest_n_bars(bars: DataFrame, n: int = 90) -> DataFrame:
     """The ``n`` most recent dates per symbol (all if fewer)."""
     return top_k_per_group(bars, ["symbol"], [F.col("date").desc()], n, "_rank").drop("_rank")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators import feed as feed_ops
+from lakeshore.operators.keyed_store import KeyedStore
 from lakeshore.sources.csvfiles import read_csv_inferred
 from lakeshore.sources.tables import read_table
 from lakeshore.tables import Warehouse
@@ -44,14 +45,14 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, order_key: F.Column) -> str:
     """Upsert feed records into the document store; the last put of an id wins.
 
     The store keeps each document's order key so that a later ingest can be
-    merged with it; ingesting the same feed again changes nothing.
+    merged with it, and lies in buckets of the put id: an ingest rewrites only
+    the buckets of documents that it changes, so the same feed again writes nothing.
     """
-    store = wh.table("search", "documents")
     docs = feed.select("put", F.col("fields.doc_id").alias("doc_id"), F.col("fields.title").alias("title"),
                        F.col("fields.text").alias("text"), order_key.alias("feed_order"))
-    current = wh.read(store) if wh.exists(store) else None
-    wh.replace_table(store, feed_ops.upsert_documents(current, docs, "feed_order"))
-    return store
+    store = KeyedStore(wh, wh.table("search", "documents"), docs.schema, ["put"])
+    store.keep_latest(docs, ["feed_order"])
+    return store.table
 
 
 def feed_ingest_last_put_job(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.time import ntz_literal
 from lakeshore.operators import history, quality, sessions
+from lakeshore.operators.history_store import HistoryStore
 from lakeshore.sources.tables import read_table
 from lakeshore.tables import Warehouse
 
@@ -24,18 +25,15 @@ def summary_source(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_snapshot(wh: Warehouse, source: DataFrame, run_ts: dt.datetime | None = None,
-                 hard_deletes: bool = False, table: str | None = None) -> str:
-    """One snapshot run: rewrite the history table from its current state.
+                 hard_deletes: bool = False) -> str:
+    """One snapshot run of the session summary; returns the name of the full history.
 
-    The new history is written to a fresh location and swapped in, so a failed
-    run (including a NULL or repeated key) leaves the history unchanged.
+    Only versions that the run opens or closes are written.  A failed run
+    (including a NULL or repeated key) leaves the history unchanged.
     """
-    table = table or wh.table("snapshots", "snapshot_session_summary")
-    current = wh.read(table) if wh.exists(table) else None
-    new = history.snapshot(current, source, "sessionId", "ts", run_ts=run_ts,
-                           hard_deletes=hard_deletes)
-    wh.replace_table(table, new.select(*HISTORY_COLUMNS))
-    return table
+    store = HistoryStore(wh, "snapshots", "snapshot_session_summary", source.schema, "sessionId")
+    store.snapshot(source, run_ts, hard_deletes)
+    return store.view
 
 
 def snapshot_initial_job(spark: SparkSession, base: str) -> DataFrame:

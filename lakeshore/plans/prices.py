@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators import prices
+from lakeshore.operators.keyed_store import KeyedStore
 from lakeshore.schemas import DAILY_PRICE_SCHEMA
 from lakeshore.sources import quotes as quote_src
 from lakeshore.sources import series
@@ -35,21 +36,20 @@ def merge_series_into_history(wh: Warehouse, responses: DataFrame) -> str:
     """Upsert all bars of the responses into the price history table.
 
     The stored history keeps each bar's fetch time and response id so that a
-    later merge can tell which value is newest; rejected responses go to a
+    later merge can tell which value is newest, and lies in months: a merge
+    rewrites only the months that hold newer bars.  Rejected responses go to a
     quarantine table in the same run.
     """
-    history = wh.table("analytics", "price_history")
-    bars = series.series_bars(responses)
-    current = wh.read(history) if wh.exists(history) else None
-    merged = prices.upsert_price_history(current, bars.select(
-        "symbol", "date", *prices.BAR_FIELDS, "fetched_at", "response_id"))
+    bars = series.series_bars(responses).select("symbol", "date", *prices.BAR_FIELDS, "fetched_at", "response_id")
+    history = KeyedStore(wh, wh.table("analytics", "price_history"), bars.schema, ["symbol", "date"],
+                         part=F.date_format("date", "yyyy-MM"))
     quarantine, rejected = wh.table("quarantine", "series_responses"), series.rejected_responses(responses)
     if wh.exists(quarantine):
         earlier = wh.read(quarantine).join(rejected.select("response_id"), "response_id", "left_anti")
         rejected = rejected.unionByName(earlier)
     wh.replace_table(quarantine, rejected)
-    wh.replace_table(history, merged)
-    return history
+    history.keep_latest(bars, ["fetched_at", "response_id"])
+    return history.table
 
 
 def price_history_merge_job(spark: SparkSession, base: str) -> DataFrame:

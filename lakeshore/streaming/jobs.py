@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeshore.operators import feed as feed_ops
 from lakeshore.operators import prices, reports
+from lakeshore.operators.keyed_store import KeyedStore
 from lakeshore.plans.feed import ingest_feed
 from lakeshore.schemas import TRIP_COLUMNS
 from lakeshore.session import scratch_path, ship_package
@@ -225,13 +226,13 @@ def session_summary_stream(wh: Warehouse, channels: DataFrame, timestamps: DataF
     count and the multiplicity of each (userId, channel).  A session is in the
     summary when it has exactly one timestamp row and its first channel row
     (by userId, then channel, NULLs last) is not repeated.  Each batch upserts
-    the sessions whose status changed.
+    its sessions and rewrites only the buckets that hold them.
     """
     ship_package(wh.spark)
-    table = wh.table("analytics", "session_summary_stream")
-    wh.create_table(table, T.StructType([
+    store = KeyedStore(wh, wh.table("analytics", "session_summary_by_id"), T.StructType([
         T.StructField("userId", T.LongType()), T.StructField("sessionId", T.StringType()),
-        T.StructField("channel", T.StringType()), T.StructField("ts", T.TimestampNTZType())]))
+        T.StructField("channel", T.StringType()), T.StructField("ts", T.TimestampNTZType())]), ["sessionId"])
+    table = wh.create_view(wh.table("analytics", "session_summary_stream"), [store.table], store.columns)
     c = channels.where(F.col("sessionId").isNotNull()).select(
         "sessionId", F.lit("c").alias("kind"), "userId", "channel", F.lit(None).cast("timestamp_ntz").alias("ts"))
     t = timestamps.where(F.col("sessionId").isNotNull()).select(
@@ -243,10 +244,7 @@ def session_summary_stream(wh: Warehouse, channels: DataFrame, timestamps: DataF
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()  # read twice, but the state step runs once
         try:
-            kept = wh.read(table).join(batch.select("sessionId"), "sessionId", "left_anti") \
-                .select("userId", "sessionId", "channel", "ts")
-            now = batch.where("present").select("userId", "sessionId", "channel", "ts")
-            wh.replace_table(table, kept.unionByName(now))
+            store.put(batch.where("present"), replacing=batch)
         finally:
             batch.unpersist()
     run_available(status.writeStream.outputMode("update").foreachBatch(write), checkpoint)

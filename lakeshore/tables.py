@@ -96,7 +96,7 @@ class Warehouse:
 
     # ---------------------------------------------------------------- create
     def create_table(self, table: str, schema: T.StructType, replace: bool = False,
-                     partition_by: list[str] | None = None) -> str:
+                     partition_by: list[str] | None = None, properties: dict[str, str] | None = None) -> str:
         """Create an empty table; with ``replace`` an existing one is replaced by
         an empty one (its load history goes with it), else it is kept."""
         if self.exists(table):
@@ -106,15 +106,29 @@ class Warehouse:
         location = self._fresh(table, "v")
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts} "
-                       f"LOCATION '{location}'")
+                       f"LOCATION '{location}'" + (f" TBLPROPERTIES ({_pairs(properties)})" if properties else ""))
         return table
 
+    def set_properties(self, table: str, properties: dict[str, str]) -> None:
+        """Note facts about a table beside it in the catalog, in one step."""
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_pairs(properties)})")
+
+    def properties(self, table: str) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
     def create_append_table(self, table: str, schema: T.StructType, replace: bool = False) -> str:
         """A table that grows by atomic loads, partitioned by ``_load_id``."""
         full = T.StructType([f for f in schema.fields if f.name != LOAD_ID]
                             + [T.StructField(LOAD_ID, T.StringType())])
         return self.create_table(table, full, replace=replace, partition_by=[LOAD_ID])
 
+    def create_view(self, view: str, tables: list[str], columns: list[str]) -> str:
+        """Let readers see some columns of one or more stored tables under one name."""
+        if not self.exists(view):
+            names = ", ".join(f"`{c}`" for c in columns)
+            self.spark.sql(f"CREATE VIEW {view} AS " + " UNION ALL ".join(f"SELECT {names} FROM {t}" for t in tables))
+        return view
+
     # --------------------------------------------------------------- replace
     def replace_table(self, table: str, df: DataFrame) -> str:
         """Replace a table's rows (and schema) with ``df`` in one step."""
@@ -185,12 +199,12 @@ class Warehouse:
         return load_id
 
     # ----------------------------------------------------- partition overwrite
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``.
+    def overwrite_partitions(self, table: str, df: DataFrame) -> list[dict]:
+        """Replace exactly the partitions present in ``df``, and return their values.
 
         The new partitions are complete in a fresh folder before the table points at
-        them, one catalog operation each.  Whenever a run stops, every partition holds
-        either its old or its new rows.
+        them, one catalog operation each (a table without partitions gets all in one).
+        Whenever a run stops, every partition holds either its old or its new rows.
         """
         parts = self.partition_columns(table)
         root = self._fresh(table, "p")
@@ -200,15 +214,29 @@ class Warehouse:
         df.select(*columns).hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(root)
         written = self.spark.read.schema(self.read(table).schema).parquet(root)
         folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
-        for *values, location in written.select(*parts, folder).distinct().collect():
-            self._point_partition(table, dict(zip(parts, values)), location)
+        places = [(dict(zip(parts, values)), location)
+                  for *values, location in written.select(*parts, folder).distinct().collect()]
+        if self.has_partitions(table):
+            for values, location in places:
+                self._point_partition(table, values, location)
+        elif places:
+            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+                f"PARTITION ({_spec(values)}) LOCATION '{location}'" for values, location in places))
         self.spark.catalog.refreshTable(table)
+        return [values for values, _ in places]
+
+    def has_partitions(self, table: str) -> bool:
+        return bool(self.spark.sql(f"SHOW PARTITIONS {table}").take(1))
 
     def _point_partition(self, table: str, values: dict, location: str) -> None:
         """Let one partition, new or not, consist of the files in ``location``."""
-        spec = ", ".join(f"{c}={'NULL' if v is None else repr(str(v))}" for c, v in values.items())
-        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{location}'")
-        self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({_spec(values)}) LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {table} PARTITION ({_spec(values)}) SET LOCATION '{location}'")
+
+    def drop_partition(self, table: str, values: dict) -> None:
+        """Take one partition out of a table, if it is there."""
+        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(values)})")
+        self.spark.catalog.refreshTable(table)
 
     # ---------------------------------------------------------------- delete
     def delete_rows(self, table: str, predicate: Column | None = None) -> None:
@@ -258,6 +286,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(table)
 
 
+def _pairs(properties: dict[str, str]) -> str:
+    return ", ".join(f"'{key}'='{value}'" for key, value in properties.items())
+
+
+def _spec(values: dict) -> str:
+    """A partition's values as SQL names them."""
+    return ", ".join(f"{c}={'NULL' if v is None else repr(str(v))}" for c, v in values.items())
+
+
 def _spec_sql(spec: str) -> str:
     """``a=1/b=x`` (as SHOW PARTITIONS prints it) to ``a='1', b='x'``."""
     return ", ".join(f"{k}='{v}'" for k, v in (p.split("=", 1) for p in spec.split("/")))
