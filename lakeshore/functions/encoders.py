@@ -1,23 +1,9 @@
-"""Sentence encoders for embedding documents and queries.
-
-An encoder is a picklable callable taking a list of strings and returning a
-float32 matrix with one row per string.  ``embed_column`` applies it inside an
-Arrow-batched pandas UDF, so Spark partitions the work and each task encodes a
-batch at a time.
-
-``HashingEncoder`` is the built-in default: signed feature hashing of terms
-into a fixed number of dimensions, L2-normalised.  It needs no model files,
-is deterministic across machines, and keeps the whole embedding path testable;
-it captures shared vocabulary, not meaning.
-"""
+"""Embedding of text columns, as documents and queries are stored."""
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,43 +11,11 @@ from lakeshore.functions.vectors import to_bfloat16
 
 # Instruction prepended to search queries (not to documents) by the retrieval encoder.
 QUERY_PREFIX = "Represent this sentence for searching relevant passages: "
-DIMENSIONS = 384
-_TERM = regex.compile(r"[\p{L}\p{N}]+")
-
-
-class HashingEncoder:
-    """Signed feature hashing of lower-cased terms, L2-normalised."""
-
-    def __init__(self, dimensions: int = DIMENSIONS):
-        self.dimensions = dimensions
-
-    def _slot(self, term: str) -> tuple[int, float]:
-        digest = hashlib.md5(term.encode("utf-8")).digest()
-        idx = int.from_bytes(digest[:8], "big") % self.dimensions
-        sign = 1.0 if digest[8] & 1 else -1.0
-        return idx, sign
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), self.dimensions), dtype=np.float64)
-        for row, text in enumerate(texts):
-            for term in _TERM.findall((text or "").lower()):
-                idx, sign = self._slot(term)
-                out[row, idx] += sign
-        norms = np.linalg.norm(out, axis=1, keepdims=True)
-        return (out / np.where(norms == 0, 1.0, norms)).astype(np.float32)
-
-
-def embed_column(text: Column, encoder=None, prefix: str = "") -> Column:
-    """Embed a text column into a bfloat16-precision float array."""
-    from pyspark.sql import SparkSession
-    from lakeshore.session import ship_package
 
-    ship_package(SparkSession.active())
-    encoder = encoder or HashingEncoder()
 
-    @F.pandas_udf("array<float>")
-    def encode(texts: pd.Series) -> pd.Series:
-        values = [prefix + (t if t is not None else "") for t in texts.tolist()]
-        return pd.Series(list(encoder(values)))
+def embed_column(text: Column, encode: Callable[[Column], Column], prefix: str = "") -> Column:
+    """Embed a text column into a float array of bfloat16 precision.
 
-    return to_bfloat16(encode(text))
+    ``encode`` turns a column of texts into one of vectors; NULL text counts as empty.
+    """
+    return to_bfloat16(encode(F.concat(F.lit(prefix), F.coalesce(text, F.lit("")))))

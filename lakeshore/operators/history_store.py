@@ -44,6 +44,9 @@ class HistoryStore:
     def snapshot(self, source: DataFrame, run_ts: dt.datetime | None = None, hard_deletes: bool = False) -> None:
         """One run over ``source``, by the rules of :func:`lakeshore.operators.history.snapshot`."""
         self.finish()
+        if self.open.is_empty():  # nothing to close; a run stopped here is completed by running it again
+            self.open.fill(history.snapshot(None, source, self.key, self.updated_at, run_ts, hard_deletes))
+            return
         changes = history.snapshot(self.open.rows(), source, self.key, self.updated_at, run_ts=run_ts,
                                    hard_deletes=hard_deletes, changes_only=True)
         run = new_load_id()

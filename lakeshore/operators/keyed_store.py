@@ -56,6 +56,14 @@ class KeyedStore:
         """The parts that hold the keys of ``rows``: at most as many as the store has."""
         return [part for part, in rows.select(self._part).distinct().collect()]
 
+    def is_empty(self) -> bool:
+        return not self.wh.has_partitions(self.table)
+
+    def fill(self, rows: DataFrame) -> list[str]:
+        """Store the first rows of an empty store (one per key), which are read once."""
+        written = self.wh.overwrite_partitions(self.table, rows.select(*self.columns, self._part.alias(PART)))
+        return [part[PART] for part in written]
+
     def put(self, rows: DataFrame, replacing: DataFrame | None = None) -> list[str]:
         """Store ``rows`` (one per key) in place of the rows that have the same keys.
 
@@ -82,9 +90,8 @@ class KeyedStore:
         """
         values = [c for c in self.columns if c not in self.keys]
         newest = latest_per_key(rows, self.keys, order, values)
-        if not self.wh.has_partitions(self.table):
-            written = self.wh.overwrite_partitions(self.table, newest.withColumn(PART, self._part))
-            return [part[PART] for part in written]
+        if self.is_empty():
+            return self.fill(newest)
         delivered = self._kept(newest, "delivery")
         stored = self.sharing_parts(self.parts_of(delivered)).select(*self.keys, *order)
         changed = self._without(delivered, stored, F.struct(*[F.col(f"_s_{c}").alias(c) for c in order])

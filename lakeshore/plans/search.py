@@ -7,10 +7,11 @@ cached, since the index, the scoring and the title lookups all read it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.encoders import QUERY_PREFIX, embed_column
@@ -18,6 +19,7 @@ from lakeshore.functions.text import pack_fields
 from lakeshore.operators import search, vectors
 from lakeshore.operators.feed import review_corpus, review_feed_order, reviews_to_feed
 from lakeshore.operators.search import flatten_hits
+from lakeshore.operators.text_encoder import TextEncoder, train_text_encoder
 from lakeshore.operators.text_index import TextIndex
 from lakeshore.operators.topk import top_k_per_group
 from lakeshore.sources.tables import read_table
@@ -255,26 +257,59 @@ def product_review_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- encoders
-def embed_review_documents_job(spark: SparkSession, base: str, encoder=None) -> DataFrame:
+def whole_text() -> Column:
+    """A document's title, a space and its text."""
+    return F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit("")))
+
+
+def train_review_encoder(wh: Warehouse, docs: DataFrame) -> TextEncoder:
+    """Train an encoder on title and text of documents and store it for later ones."""
+    table = wh.table("search", "text_encoder")
+    train_text_encoder(wh, docs.select(whole_text().alias("text"))).save(wh, table)
+    return TextEncoder.load(wh, table)
+
+
+def review_encoder(spark: SparkSession, base: str) -> Callable[[Column], Column]:
+    """The encoder that the embedding jobs use unless they are given another."""
+    return train_review_encoder(Warehouse.scratch(spark, "encoder"), review_corpus(read_table(spark, base, "reviews"))).encode
+
+
+def text_encoder_training_job(spark: SparkSession, base: str) -> DataFrame:
+    """Train an encoder on most documents, and encode titles and texts of the others with it.
+
+    Documents whose id ends in a digit are held out.  Their titles should come closer to their
+    own texts than to other texts, which shows what the encoder has learned.
+    """
+    docs = review_corpus(read_table(spark, base, "reviews"))
+    held_out = F.col("doc_id").rlike("[0-9]$")
+    encoder = train_review_encoder(Warehouse.scratch(spark, "encoder"), docs.where(~held_out))
+    return docs.where(held_out).select("doc_id", encoder.encode(F.col("title")).alias("title_vector"),
+                                       encoder.encode(F.col("text")).alias("text_vector"))
+
+
+def embed_review_documents_job(spark: SparkSession, base: str,
+                               encode: Callable[[Column], Column] | None = None) -> DataFrame:
     """(doc_id, embedding): title, a space and text of every document, encoded."""
-    docs = corpus(spark, base)
-    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit("")))
-    return docs.select("doc_id", embed_column(text, encoder).alias("embedding"))
+    encode = encode or review_encoder(spark, base)
+    return review_corpus(read_table(spark, base, "reviews")).select(
+        "doc_id", embed_column(whole_text(), encode).alias("embedding"))
 
 
-def embed_search_queries_job(spark: SparkSession, base: str, encoder=None) -> DataFrame:
+def embed_search_queries_job(spark: SparkSession, base: str,
+                             encode: Callable[[Column], Column] | None = None) -> DataFrame:
     """(query_id, query_vector): each query text with the query instruction prefix, encoded."""
-    return queries(spark, base).select(
-        "query_id", embed_column(F.col("query_text"), encoder, QUERY_PREFIX).alias("query_vector"))
+    return queries(spark, base).select("query_id", embed_column(
+        F.col("query_text"), encode or review_encoder(spark, base), QUERY_PREFIX).alias("query_vector"))
 
 
-def semantic_search_with_encoder_job(spark: SparkSession, base: str, encoder=None, k: int = 5) -> DataFrame:
+def semantic_search_with_encoder_job(spark: SparkSession, base: str, k: int = 5,
+                                     encode: Callable[[Column], Column] | None = None) -> DataFrame:
     """Encode documents and queries with the same encoder, then search by closeness."""
+    encode = encode or review_encoder(spark, base)
     docs = corpus(spark, base)
-    doc_vecs = vectors.usable_vectors(embed_review_documents_job(spark, base, encoder)) \
+    doc_vecs = vectors.usable_vectors(embed_review_documents_job(spark, base, encode)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    qs = embed_search_queries_job(spark, base, encoder)
-    return semantic_search(spark, docs, doc_vecs, qs, k)
+    return semantic_search(spark, docs, doc_vecs, embed_search_queries_job(spark, base, encode), k)
 
 
 # DuckDB statements of what the search jobs return, used to check the jobs.
