@@ -34,7 +34,8 @@ def test_words_of_one_subject_come_close(spark):
 
 def test_empty_corpus_gives_zero_vectors(spark):
     encoder = train_text_encoder(Warehouse.scratch(spark, "encoder"), spark.createDataFrame([], "text string"))
-    assert not encoder.matrix.any()
+    assert encoder.vectors.shape == (0, DIMENSIONS)
+    assert spark.range(1).select(encoder.encode(F.lit("boat"))).first()[0] == [0.0] * DIMENSIONS
 
 
 def test_held_out_titles_come_close_to_their_texts(spark, data_dir):
