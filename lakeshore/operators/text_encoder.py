@@ -139,7 +139,7 @@ def _covariance_times(documents: DataFrame, slots: np.ndarray, rarity: np.ndarra
             .groupBy("start", "part").applyInPandas(add, "start int, part int, sums binary")
     product = np.zeros_like(directions)
     for start, data in sums.select("start", "sums").collect():
-        product[start:start + _BLOCK] = np.frombuffer(bytes(data), dtype=np.float32).reshape(-1, directions.shape[1])
+        product[start:start + _BLOCK] += np.frombuffer(bytes(data), dtype=np.float32).reshape(-1, directions.shape[1])
     shared.destroy()
     return product
 
