@@ -8,15 +8,19 @@ pair that passes under several different orders is seldom one.
    has to, so that a similar one shares several of them.
 2. The second order puts rare ones first, and applies to what was shown.  Most shingles occur in one
    text only, and those can't meet: an ordinary document drops out here, even if it quotes others.
-3. Documents that still meet form clusters, each of which goes to a task.  There, pairs are compared
+3. The whole sets of documents that still meet are cut into parts by hash, a few more parts than
+   members in which similar sets can differ.  So these have whole parts in common, which texts that
+   only quote the same passages hardly ever have.
+4. Documents with a common part form clusters, each of which goes to a task.  There, pairs are compared
    in full if they also meet under each of three more orders of their whole sets.
-4. A cluster too large for one task is cut into blocks.  Some leaders join every block, so that a
+5. A cluster too large for one task is cut into blocks.  Some leaders join every block, so that a
    large group of copies finds itself without all its pairs.  Only documents outside the largest group
    then visit all blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.common import settle
 from lakeshore.llm.components import connected_components
-from lakeshore.llm.near_dups import Shingler
+from lakeshore.llm.near_dups import _FACTOR, Shingler, _mix
 from lakeshore.session import ship_package
 from lakeshore.sources.tables import read_table
 
@@ -80,7 +84,7 @@ def _shown(text: Column, width: int, min_percent: int) -> Column:
 
 
 def _meeting(signed: DataFrame, min_percent: int) -> DataFrame:
-    """(doc_id, hub): pairs that connect all documents which meet under the first two orders."""
+    """``doc_id`` of the documents that meet another one under the first two orders."""
     shown = signed.select("doc_id", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("shown").alias("shingle"))
     shared = shown.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     document = Window.partitionBy("doc_id")
@@ -89,12 +93,45 @@ def _meeting(signed: DataFrame, min_percent: int) -> DataFrame:
     smallest_partner = F.col("n_shingles") - most_missing(F.col("n_shingles"), min_percent)
     prefix = ranked.where(F.col("at") <= F.col("held") - _shared_shown(smallest_partner, min_percent) + 1).select("doc_id", "shingle")
     prefix = settle(prefix, "rare-prefixes")
-    hubs = prefix.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    # Documents of one family meet at the same hubs, so these are joined to each other once, not by every document.
-    met = prefix.join(hubs, "shingle").groupBy("doc_id").agg(F.min("hub").alias("first"), F.collect_set("hub").alias("hubs"))
-    met = settle(met, "meeting-places")
-    between = met.select("first", F.explode("hubs").alias("hub")).where("first != hub").distinct()
-    return met.where("doc_id != first").select("doc_id", "first").union(between)
+    places = prefix.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return prefix.join(places, "shingle", "left_semi").select("doc_id").distinct()
+
+
+def part_keys(shingles: np.ndarray, min_percent: int) -> np.ndarray:
+    """Keys of parts of a set (not empty), of which any two sets that are similar enough share at least one.
+
+    Similar sets lie in the same band of sizes or in neighbouring ones, so a set is cut once for its band
+    with the next and once for the previous band with its own.  Of the parts that two sets have in
+    common, the largest is never among the ``spare`` smallest parts of either, which are left out.
+    """
+    step = math.log(100 / min_percent) + 0.01
+    band = int(math.log(len(shingles)) / step)
+    before, keys = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)]), []
+    for lower in (band - 1, band):
+        differing = int((100 - min_percent) / min_percent * math.exp((lower + 1) * step) + 1e-6)
+        spare = (differing + 3) // 4
+        parts = differing + 1 + spare
+        sizes = np.bincount(((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), minlength=parts)
+        ends = np.cumsum(sizes)
+        label = np.arange(parts, dtype=np.uint64) + np.uint64((lower + 1) << 32)
+        key = _mix((before[ends] - before[ends - sizes]) * _FACTOR + label)
+        keys.append(key[np.argsort(sizes, kind="stable")[spare:]])
+    return np.concatenate(keys)
+
+
+def _sharing_parts(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """(node, first): pairs that connect all texts which have a part of their sets in common."""
+
+    @F.arrow_udf("array<long>")
+    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        shingler = Shingler(width)
+        for batch in batches:
+            sets = (shingler.shingles(shingler.words(text.as_py())) for text in batch.cast(pa.binary()))
+            found = [np.empty(0, np.uint64), *(part_keys(s, min_percent) if len(s) else s for s in sets)]
+            yield pa.ListArray.from_arrays(np.cumsum([len(k) for k in found], dtype=np.int32), np.concatenate(found).view(np.int64))
+
+    parts = texts.select("node", F.explode(keys("text")).alias("part"))
+    return parts.select("node", F.min("node").over(Window.partitionBy("part")).alias("first")).where("node != first").distinct()
 
 
 class _Prefixes:
@@ -222,15 +259,21 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent:
     ship_package(docs.sparkSession)
     signed = settle(docs.select("doc_id", _shown(F.col("text"), width, min_percent).alias("s")).select("doc_id", "s.*"), "shown-shingles")
     known = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    clusters = connected_components(_meeting(known, min_percent))
+    bucket = F.pmod(F.xxhash64("node"), F.lit(CLUSTER_BUCKETS)).alias("bucket")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        """(node, text) of these documents, and of few others."""
+        return docs.select(F.col("doc_id").alias("node"), "text").select("*", bucket).join(
+            F.broadcast(nodes.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
 
     ids = known.select("doc_id", "digest", "n_shingles")
     same_words = ids.groupBy("digest").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"))
-    members = settle(clusters.join(same_words.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node"), "cluster-members")
-    bucket = F.pmod(F.xxhash64("node"), F.lit(CLUSTER_BUCKETS)).alias("bucket")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").select("*", bucket).join(F.broadcast(members.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
+    met = _meeting(known, min_percent).withColumnRenamed("doc_id", "node")
+    met = settle(met.join(same_words.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node"), "meeting-documents")
+    clusters = connected_components(_sharing_parts(texts_of(met), width, min_percent))
+    members = settle(clusters.join(met, "node"), "cluster-members")
     copies = ids.join(same_words.select("digest", "node"), "digest").where("doc_id != node").select("node", "doc_id")
-    groups = connected_components(copies.union(_verified(members, texts, width, min_percent)))
+    groups = connected_components(copies.union(_verified(members, texts_of(members), width, min_percent)))
     return signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -75,3 +76,28 @@ def test_odd_rows(spark):
     check(spark, [(1, None), (2, ""), (3, " \n\t"), (4, "One"), (5, "one "), (6, "one "), (7, "É a b c d"), (8, "é a b c d"), (9, "a b c d " * 9_000),
                   (10, "A\vB C D " * 9_000), (10, "one more text with other words"), (12, "one more text with other words"), (12, "ONE"), (None, "one")])
     assert prefix_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_only_quote_each_other_form_no_cluster(spark, monkeypatch):
+    """Each made-up text shares a quarter with the text before it and another with the next."""
+    rng, members = random.Random(3), []
+    shared, own = ([" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for _ in range(61)] for n in (50, 100))
+    rows = [(i, f"{a} {b} {c}") for i, (a, b, c) in enumerate(zip(shared, own, shared[1:]))]
+    verified = prefix_join._verified
+    monkeypatch.setattr(prefix_join, "_verified", lambda found, *rest: members.append(found) or verified(found, *rest))
+    check(spark, [*rows, (100, rows[0][1] + " more")])
+    sizes = Counter(r.root for r in members[0].collect())
+    assert 2 <= sizes[0] <= max(sizes.values()) < 10
+
+
+def test_similar_sets_share_a_part():
+    rng = np.random.default_rng(1)
+    for percent in (60, 85, 100):
+        for n in [*range(1, 40), 300, 5_000]:
+            whole = np.unique(rng.integers(0, 2**64, n, np.uint64))
+            for smallest in {-(-n * percent // 100), n}:
+                part = np.sort(rng.permutation(whole)[:smallest])
+                assert np.isin(prefix_join.part_keys(part, percent), prefix_join.part_keys(whole, percent)).any()
+                swapped = n * (100 - percent) // (100 + percent)
+                other = np.unique(np.concatenate([rng.permutation(whole)[swapped:], rng.integers(0, 2**64, swapped, np.uint64)]))
+                assert np.isin(prefix_join.part_keys(other, percent), prefix_join.part_keys(whole, percent)).any()
