@@ -3,21 +3,18 @@ the review feed and the deduplicated session summary."""
 
 from __future__ import annotations
 
-import json
 import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeshore.operators import feed as feed_ops
 from lakeshore.operators import prices, reports
 from lakeshore.operators.keyed_store import KeyedStore
 from lakeshore.plans.feed import ingest_feed
 from lakeshore.schemas import TRIP_COLUMNS
-from lakeshore.session import scratch_path, ship_package
+from lakeshore.session import scratch_path
 from lakeshore.sources import quotes as quote_src
 from lakeshore.sources import stage
 from lakeshore.sources.tables import read_table_stream
@@ -175,79 +172,49 @@ def trip_stage_stream_load_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # -------------------------------------------------------- session summary
-SESSION_EVENT_SCHEMA = T.StructType([
-    T.StructField("sessionId", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("userId", T.LongType()), T.StructField("channel", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType())])
-SESSION_STATE_SCHEMA = T.StructType([
-    T.StructField("n_ts", T.LongType()), T.StructField("ts", T.StringType()),
-    T.StructField("channels", T.StringType())])
-SESSION_OUT_SCHEMA = T.StructType([
-    T.StructField("sessionId", T.StringType()), T.StructField("present", T.BooleanType()),
-    T.StructField("userId", T.LongType()), T.StructField("channel", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType())])
-
-
-def _session_update(key, batches, state: GroupState):
-    """Fold new channel and timestamp rows of one session into its state and
-    emit whether the session is in the summary now, and with which row."""
-    (session_id,) = key
-    if state.exists:
-        n_ts, ts_text, channels_text = state.get
-        channels = {tuple(k): v for k, v in json.loads(channels_text)}
-    else:
-        n_ts, ts_text, channels = 0, None, {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "t":
-                n_ts += 1
-                ts_text = None if pd.isna(row.ts) else pd.Timestamp(row.ts).isoformat()
-            else:
-                k = (None if pd.isna(row.userId) else int(row.userId),
-                     None if row.channel is None or (isinstance(row.channel, float) and pd.isna(row.channel))
-                     else row.channel)
-                channels[k] = channels.get(k, 0) + 1
-    state.update((n_ts, ts_text, json.dumps([[list(k), v] for k, v in channels.items()])))
-    present, user, channel = False, None, None
-    if n_ts == 1 and channels:
-        first = min(channels, key=lambda k: (k[0] is None, k[0] or 0, k[1] is None, k[1] or ""))
-        if channels[first] == 1:
-            present, (user, channel) = True, first
-    ts = pd.Timestamp(ts_text) if (present and ts_text) else pd.NaT
-    yield pd.DataFrame({"sessionId": [session_id], "present": [present],
-                        "userId": pd.array([user], dtype="Int64"), "channel": [channel], "ts": [ts]})
+def session_status(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """One row per session seen: ``present`` tells whether it is in the summary, and the rest is its row there.
+
+    The state of a session is one row, however often it is repeated.  Every channel row gets a random
+    number.  The first row (by userId, then channel, NULLs last) is not repeated if it has both the
+    smallest and the largest number of the rows that are equal to it.
+    """
+    def first(number: Column) -> Column:
+        return F.min(F.when(F.col("number").isNotNull(), F.struct(
+            F.col("userId").isNull().alias("no_user"), "userId", F.col("channel").isNull().alias("no_channel"), "channel", number.alias("number"))))
+
+    c = channels.where(F.col("sessionId").isNotNull()).select(
+        "sessionId", "userId", "channel", F.lit(None).cast("timestamp_ntz").alias("ts"), F.xxhash64(F.uuid()).alias("number"))
+    t = timestamps.where(F.col("sessionId").isNotNull()).select(
+        "sessionId", F.lit(None).cast("long").alias("userId"), F.lit(None).cast("string").alias("channel"), "ts",
+        F.lit(None).cast("long").alias("number"))
+    state = c.unionByName(t).groupBy("sessionId").agg(
+        F.count_if(F.col("number").isNull()).alias("n_ts"), F.max("ts").alias("ts"),
+        first(F.col("number")).alias("low"), first(F.bitwise_not("number")).alias("high"))
+    once = F.col("low.number") == F.bitwise_not(F.col("high.number"))
+    return state.select("sessionId", F.coalesce((F.col("n_ts") == 1) & once, F.lit(False)).alias("present"),
+                        F.col("low.userId").alias("userId"), F.col("low.channel").alias("channel"), "ts")
 
 
 def session_summary_stream(wh: Warehouse, channels: DataFrame, timestamps: DataFrame,
                            checkpoint: str) -> str:
     """Maintain the deduplicated session summary from two streams.
 
-    Rows are grouped by session id; each session's state holds its timestamp
-    count and the multiplicity of each (userId, channel).  A session is in the
-    summary when it has exactly one timestamp row and its first channel row
-    (by userId, then channel, NULLs last) is not repeated.  Each batch upserts
-    its sessions and rewrites only the buckets that hold them.
+    A session is in the summary when it has exactly one timestamp row and its
+    first channel row (by userId, then channel, NULLs last) is not repeated.
+    Each batch upserts its sessions and rewrites only the buckets that hold them.
     """
-    ship_package(wh.spark)
     store = KeyedStore(wh, wh.table("analytics", "session_summary_by_id"), T.StructType([
         T.StructField("userId", T.LongType()), T.StructField("sessionId", T.StringType()),
         T.StructField("channel", T.StringType()), T.StructField("ts", T.TimestampNTZType())]), ["sessionId"])
     table = wh.create_view(wh.table("analytics", "session_summary_stream"), [store.table], store.columns)
-    c = channels.where(F.col("sessionId").isNotNull()).select(
-        "sessionId", F.lit("c").alias("kind"), "userId", "channel", F.lit(None).cast("timestamp_ntz").alias("ts"))
-    t = timestamps.where(F.col("sessionId").isNotNull()).select(
-        "sessionId", F.lit("t").alias("kind"), F.lit(None).cast("long").alias("userId"),
-        F.lit(None).cast("string").alias("channel"), "ts")
-    status = c.unionByName(t).groupBy("sessionId").applyInPandasWithState(
-        _session_update, SESSION_OUT_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()  # read twice, but the state step runs once
         try:
             store.put(batch.where("present"), replacing=batch)
         finally:
             batch.unpersist()
-    run_available(status.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(session_status(channels, timestamps).writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return table
 
 

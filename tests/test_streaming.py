@@ -61,6 +61,19 @@ def test_session_summary_stream_over_several_batches(spark):
     assert got == expected
 
 
+def test_session_status_needs_no_python_per_session(spark):
+    from lakeshore.streaming.jobs import session_status
+
+    channels = spark.createDataFrame([(None, "a", "x"), (2, "a", None), (2, "a", "y"), (2, "a", "y"), (3, "b", None), (3, "b", None), (4, "c", "x")],
+                                     "userId long, sessionId string, channel string")
+    stamps = spark.createDataFrame([("a", dt.datetime(2024, 6, 1)), ("b", None), ("d", None)], "sessionId string, ts timestamp_ntz")
+    status = session_status(channels, stamps)
+    assert "Python" not in status._jdf.queryExecution().toString() and "Pandas" not in status._jdf.queryExecution().toString()
+    assert {r.sessionId: r.present for r in status.collect()} == {"a": False, "b": False, "c": False, "d": False}
+    more = session_status(channels.where("channel = 'y' OR userId IS NULL").distinct(), stamps).where("present").collect()
+    assert [tuple(r) for r in more] == [("a", True, 2, "y", dt.datetime(2024, 6, 1))]
+
+
 def test_quote_upsert_latest_fetch_wins_in_any_arrival_order(spark):
     from lakeshore.streaming.jobs import quote_upsert_stream
 
