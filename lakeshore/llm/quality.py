@@ -3,7 +3,9 @@
 Words and pairs of neighbouring words are hashed into a fixed number of buckets.  Two multinomials over
 the buckets, one of trusted documents and one of the whole corpus, give each bucket the logarithm of
 its likelihood ratio.  A document's score is the mean over its n-grams, so length doesn't matter, and
-every document is kept or dropped by the same threshold.  All of it is DataFrame expressions.
+every document is kept or dropped by the same threshold.  Each trusted document counts for both the
+ratios and the threshold: for the latter it is scored by ratios of the half that it isn't in.  All of it
+is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,17 +16,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.common import settle
 from lakeshore.sources.tables import read_table
 
 #: Buckets of the multinomials, and the count that each bucket has besides its own.
 BUCKETS, PRIOR = 10_000, 1.0
 
-#: The most trusted documents that are used, chosen by a hash of their id: half to fit the target, half to set the threshold.
-MAX_TRUSTED = 20_000
-
-#: The threshold lies this far below the score that all but this share of the second half reach.
+#: The threshold lies this far below the score that all but this share of the trusted documents reach.
 MARGIN, MISSED_SHARE = 0.02, 0.001
 
+#: Places that scores are rounded to for the threshold, so that its state stays small whatever their number.
+SCORE_PLACES = 3
+
 #: A text fails with fewer words, or with more than this share of them inside repeated three-word windows.
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 
@@ -97,22 +100,26 @@ def _bucket(ngram: Column) -> Column:
     return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
 
 
-def _sample(trusted: DataFrame, fitted: bool) -> DataFrame:
-    """``trusted_id`` of one half of the trusted documents that are used."""
-    order = F.xxhash64(F.lit("trusted"), "doc_id")
-    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(order, "doc_id").limit(MAX_TRUSTED)
-    return F.broadcast(ids.where((F.pmod(order, F.lit(2)) == 0) == fitted).withColumnRenamed("doc_id", "trusted_id"))
+def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(half, text) of all trusted documents; ``half`` is 0 or 1 by a hash of the id."""
+    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    half = F.pmod(F.xxhash64(F.lit("trusted"), "doc_id"), F.lit(2)).cast("int").alias("half")
+    return settle(docs.select("doc_id", "text").join(ids, "doc_id").select(half, "text"), "trusted-texts")
+
+
+def _bucket_counts(hashed: DataFrame, half: Column) -> list[list[int]]:
+    """For each half the number of n-grams in every bucket."""
+    ngrams = hashed.select(half.alias("half"), F.explode(_ngrams(F.col("hashes"))).alias("ngram"))
+    counts = [[0] * BUCKETS, [0] * BUCKETS]
+    for r in ngrams.groupBy("half", _bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("n")).collect():
+        counts[r.half][r.bucket] = r.n
+    return counts
 
 
-def log_ratios(hashed: DataFrame, trusted: DataFrame) -> Column:
-    """The log-likelihood ratio of every bucket as an array, half of the trusted documents against all documents."""
-    marked = hashed.select("hashes", F.col("row.doc_id").alias("id")).join(_sample(trusted, fitted=True), F.col("id") == F.col("trusted_id"), "left")
-    counted = marked.select(F.col("trusted_id").isNotNull().alias("good"), F.explode(_ngrams(F.col("hashes"))).alias("ngram")).groupBy(
-        _bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("n"), F.count_if("good").alias("good"))
-    counts = {r.bucket: (r.good, r.n) for r in counted.collect()}
-    good, every = (sum(c[i] for c in counts.values()) + PRIOR * BUCKETS for i in (0, 1))
-    pairs = (counts.get(b, (0, 0)) for b in range(BUCKETS))
-    ratios = ",".join(f"{math.log((g + PRIOR) / good) - math.log((n + PRIOR) / every):.5f}" for g, n in pairs)
+def log_ratios(good: list[int], every: list[int]) -> Column:
+    """The log-likelihood ratio of every bucket as an array, from the counts of trusted and of all documents."""
+    goods, all_ = (sum(counts) + PRIOR * BUCKETS for counts in (good, every))
+    ratios = ",".join(f"{math.log((g + PRIOR) / goods) - math.log((n + PRIOR) / all_):.5f}" for g, n in zip(good, every))
     return F.split(F.lit(ratios), ",").cast("array<double>")
 
 
@@ -122,10 +129,13 @@ def _score(ratios: Column) -> Column:
     return F.when(F.size("words") > 0, total / (2 * F.size("words") - 1)).otherwise(0.0)
 
 
-def _threshold(hashed: DataFrame, trusted: DataFrame, ratios: Column) -> float:
-    """The least score to keep, from trusted documents that the ratios weren't fitted on."""
-    left_out = hashed.join(_sample(trusted, fitted=False), F.col("row.doc_id") == F.col("trusted_id")).where(F.size("words") >= MIN_WORDS)
-    reached = left_out.agg(F.percentile(_score(ratios), F.lit(MISSED_SHARE))).first()[0]
+def _threshold(good: DataFrame, halves: list[list[int]], every: list[int]) -> float:
+    """The least score to keep, from all trusted documents, each scored by the ratios of the other half."""
+    if not all(map(any, halves)):
+        return -math.inf
+    first, second = (log_ratios(half, every) for half in halves)
+    score = F.when(F.col("row.half") == 0, _score(second)).otherwise(_score(first))
+    reached = good.where(F.size("words") >= MIN_WORDS).agg(F.percentile(F.round(score, SCORE_PLACES), F.lit(MISSED_SHARE))).first()[0]
     return -math.inf if reached is None else reached - MARGIN
 
 
@@ -141,8 +151,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A null text has no words and fails.  Without trusted documents only the plain rules count.
     """
     hashed = with_hashes(docs)
-    ratios = log_ratios(hashed, trusted)
-    threshold = _threshold(hashed, trusted, ratios)
+    good = with_hashes(_trusted_texts(docs, trusted))
+    halves, every = _bucket_counts(good, F.col("row.half")), _bucket_counts(hashed, F.lit(0))[0]
+    ratios = log_ratios([a + b for a, b in zip(*halves)], every)
+    threshold = _threshold(good, halves, every)
     text = F.coalesce("row.text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = _with_repeated_words(hashed).select(

@@ -57,3 +57,16 @@ def test_measures_match_on_the_table(spark, sf001):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality.judge_documents(docs, docs).count() == 0
+
+
+def test_every_trusted_document_counts(spark):
+    """Made-up texts: 24,000 trusted documents, of which one in a hundred has words of its own."""
+    def text(i):
+        return " ".join(f"{'rare' if i % 100 == 0 else 'good'}{(i + k * k) % 97}" for k in range(60))
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(24_000)], "doc_id long, text string").repartition(8)
+    good = quality.with_hashes(quality._trusted_texts(docs, docs.union(docs)))
+    halves = quality._bucket_counts(good, good["row.half"])
+    assert sum(map(sum, halves)) == 24_000 * (2 * 60 - 1)
+    assert min(map(sum, halves)) > 11_000 * (2 * 60 - 1)
+    assert quality.judge_documents(docs, docs).where("kept").count() == 24_000
