@@ -146,9 +146,18 @@ def nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame,
     return _ranked(_top_k_of_blocks(dealt_docs, dealt_queries, ["d", "q"], k, exclude_self), key_col, k)
 
 
+def _picked(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows that come first by a hash of their key.
+
+    Keys are sorted without their vectors, so that only the picked vectors leave their executors.
+    """
+    first = rows.select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(n)
+    return rows.join(F.broadcast(first), F.col(key).eqNullSafe(F.col("_key")), "left_semi").limit(n)
+
+
 def _probes_needed(docs: DataFrame, asked: DataFrame, k: int, centroids: np.ndarray) -> int:
     """How many of its closest clusters a query has to probe, measured by exact search for a sample of ``asked``."""
-    rows = asked.orderBy(F.xxhash64("query_key"), "query_key").limit(SAMPLE_QUERIES).collect()
+    rows = _picked(asked, "query_key", SAMPLE_QUERIES).collect()
     if not rows:
         return LEAST_PROBES
     sample = _matrix(pd.Series([r["query_vector"] for r in rows]))
@@ -193,8 +202,7 @@ def approximate_nearest_neighbors(spark: SparkSession, docs: DataFrame, queries:
     if n_docs == 0:
         return nearest_neighbors(spark, docs, queries, k, key_col, vec_col)
     c = n_clusters or max(1, int(math.sqrt(n_docs)))
-    centroid_rows = (docs.select("doc_id", "embedding")
-                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(c).collect())
+    centroid_rows = _picked(docs.select("doc_id", "embedding"), "doc_id", c).collect()
     cent = _unit_rows(np.asarray([r["embedding"] for r in centroid_rows], dtype=np.float64))
     bc = spark.sparkContext.broadcast(cent)
 

@@ -102,3 +102,13 @@ def test_approximate_recall_on_tables(spark, sf001):
     n = approx.count()
     hits = approx.join(exact, ["query_id", "doc_id"], "left_semi").count()
     assert n == exact.count() and hits / n >= 0.9
+
+
+def test_picked_rows_are_sorted_without_their_vectors(spark):
+    from lakeshore.operators.vectors import _picked
+
+    docs = spark.createDataFrame([(f"d{i % 40}" if i else None, [float(i), 1.0]) for i in range(50)], "doc_id string, embedding array<double>")
+    picked = _picked(docs, "doc_id", 7)
+    sorts = [line for line in picked._jdf.queryExecution().executedPlan().toString().split("\n") if "TakeOrdered" in line]
+    assert sorts and not any("embedding" in line for line in sorts)
+    assert picked.count() == 7 and _picked(docs, "doc_id", 99).count() == 50
