@@ -17,13 +17,14 @@ Rules, comparing the source with the open versions:
 
 Closed versions are never touched: only open versions and the source are
 shuffled (one full outer join on the key); closed ones pass straight through.
+Chained runs over sources that are dealt by key shuffle only once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import ntz_literal
@@ -56,6 +57,32 @@ def _new_versions(rows: DataFrame, columns: list[str], key: str, updated_at: str
                        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
 
 
+def _snapshot_in_place(history: DataFrame, source: DataFrame, key: str, updated_at: str,
+                       run_ts: dt.datetime | None, hard_deletes: bool) -> DataFrame:
+    """One run that compares each key's rows where they are.
+
+    A union and a window leave rows in the partition of their key, which a full outer join doesn't.
+    """
+    stamp = F.col(updated_at)
+    candidates = source.select("*", F.lit(None).cast("string").alias("scd_id"), stamp.alias("updated_at"),
+                               stamp.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    rows = (history.select(*candidates.columns, F.lit(False).alias("_in_source"))
+            .union(candidates.select("*", F.lit(True).alias("_in_source"))))
+    in_source, same_key = F.col("_in_source"), Window.partitionBy(key)
+    is_open = ~in_source & F.col("valid_to").isNull()
+    compared = rows.select("*", F.bool_or(in_source).over(same_key).alias("_present"),
+                           F.max(F.when(in_source, F.col("updated_at"))).over(same_key).alias("_source_at"),
+                           F.max(F.when(is_open, F.col("updated_at"))).over(same_key).alias("_open_at"))
+
+    opens = F.col("updated_at").isNotNull() & (F.col("_open_at").isNull() | (F.col("updated_at") > F.col("_open_at")))
+    valid_to = F.when(is_open & (F.col("_source_at") > F.col("updated_at")), F.col("_source_at"))
+    if hard_deletes:
+        valid_to = valid_to.when(is_open & ~F.col("_present"), ntz_literal(run_ts))
+    return compared.where(~in_source | opens).select(
+        *source.columns, F.when(in_source, scd_id(key, "updated_at")).otherwise(F.col("scd_id")).alias("scd_id"),
+        "updated_at", "valid_from", valid_to.otherwise(F.col("valid_to")).alias("valid_to"))
+
+
 def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at: str = "ts",
              run_ts: dt.datetime | None = None, hard_deletes: bool = False,
              check: bool = True, single_scan: bool = False, changes_only: bool = False) -> DataFrame:
@@ -66,11 +93,14 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
 
     Open versions are full-outer-joined with the source on the key, and every
     joined row emits its (possibly closed) old version and its new version in
-    one ``inline``, so the join is evaluated once.  By default closed versions
-    bypass the join; with ``single_scan`` they go through it unmatched, so the
-    history is read once and chained runs that are not written out between
-    them build a plan that grows linearly.  With ``changes_only`` the result
-    holds just the versions that this run closes or opens.
+    one ``inline``, so the join is evaluated once.  Closed versions bypass the
+    join.  With ``changes_only`` the result holds just the versions that this
+    run closes or opens.
+
+    With ``single_scan`` the history is read once and every row stays in the
+    partition of its key.  Chained runs that are not written out between them
+    then build a plan that grows linearly, and only the first one shuffles if the
+    sources are dealt by the key into as many partitions as a shuffle has.
     """
     if check:
         check_snapshot_source(source, key)
@@ -80,9 +110,12 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at:
     if history is None:
         return _new_versions(source.where(F.col(updated_at).isNotNull()), columns, key, updated_at)
 
+    if single_scan and not changes_only:
+        return _snapshot_in_place(history, source, key, updated_at, run_ts, hard_deletes)
+
     hist_cols = columns + ["scd_id", "updated_at", "valid_from", "valid_to"]
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns])
-    if single_scan or changes_only:
+    if changes_only:
         o = history.select(*[F.col(c).alias(f"o_{c}") for c in hist_cols])
         cond = (F.col(f"o_{key}") == F.col(f"s_{key}")) & F.col("o_valid_to").isNull()
         closed = None

@@ -59,14 +59,16 @@ def snapshot_daily_replay_job(spark: SparkSession, base: str,
 
     Day ``d`` snapshots the rows with ``ts`` in ``[d - window, d)`` at run time
     ``d 00:00``, each day starting from the previous day's history.  The
-    summary is computed once and stored; the history is written to its table
-    every ``persist_every`` days and after the last day, which bounds the plan
-    each day builds on.  The summary has one row per session by construction,
-    so the per-run key check is not repeated for its slices.
+    summary is computed once and stored by session; the history is written to
+    its table every ``persist_every`` days and after the last day, which bounds
+    the plan each day builds on.  The first day after that deals it by session,
+    and the others shuffle nothing.  The summary has one row
+    per session by construction, so the per-run key check is not repeated for
+    its slices.
     """
     wh = Warehouse.scratch(spark, "history")
-    summary = wh.table("analytics", "session_summary")
-    wh.replace_table(summary, summary_source(spark, base))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    summary = wh.create_dealt_table(wh.table("analytics", "session_summary"), summary_source(spark, base), "sessionId", parts)
     table = wh.table("snapshots", "snapshot_session_summary")
     current = None
     day, n = first_day, 0

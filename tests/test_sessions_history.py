@@ -4,6 +4,7 @@ import pytest
 
 from lakeshore.operators.history import SnapshotSourceError, snapshot
 from lakeshore.operators.sessions import dedup_session_summary, session_join
+from lakeshore.tables import Warehouse
 
 T1, T2, T3 = dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 2), dt.datetime(2024, 6, 3)
 RUN = dt.datetime(2024, 7, 1)
@@ -63,3 +64,20 @@ def test_scd_id_format(spark):
     ts = dt.datetime(2024, 6, 1, 8, 0, 0, 5)
     row = snapshot(None, _src(spark, [(1, "k", "web", ts)]), "sessionId").first()
     assert row["scd_id"] == hashlib.md5(b"k|2024-06-01 08:00:00.000005").hexdigest()
+
+
+def test_chained_runs_shuffle_only_once(spark, capsys):
+    wh = Warehouse.scratch(spark, "history")
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    rows = [(i, f"k{i}", "web", T1 + dt.timedelta(days=i % 8)) for i in range(80)]
+    source = wh.read(wh.create_dealt_table(wh.table("analytics", "summary"), _src(spark, rows), "sessionId", 8))
+    current = snapshot(None, source.where("ts < '2024-06-03'"), "sessionId")
+    for day in range(3, 8):
+        window = source.where(f"ts >= '2024-06-0{day - 2}' AND ts < '2024-06-0{day + 1}'")
+        current = snapshot(current, window, "sessionId", run_ts=dt.datetime(2024, 6, day + 1), hard_deletes=True,
+                           check=False, single_scan=True)
+    current.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    closed = {i: dt.datetime(2024, 6, i + 5) for i in range(4)}
+    expected = [(key, ts, closed.get(i % 8), "web") for i, key, _, ts in rows if i % 8 < 7]
+    assert _versions(current) == sorted(expected, key=lambda v: v[:2])
