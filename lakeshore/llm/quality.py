@@ -25,6 +25,9 @@ BUCKETS, PRIOR = 10_000, 1.0
 #: The threshold lies this far below the score that all but this share of the trusted documents reach.
 MARGIN, MISSED_SHARE = 0.02, 0.001
 
+#: Bits for each trusted id in the bitmaps that find their documents, the bits of one bitmap, and the most bitmaps (128 MB).
+BITS_PER_ID, BITMAP_BITS, MAX_BITMAPS = 32, 32_768, 32_768
+
 #: Places that scores are rounded to for the threshold, so that its state stays small whatever their number.
 SCORE_PLACES = 3
 
@@ -100,19 +103,37 @@ def _bucket(ngram: Column) -> Column:
     return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
 
 
+def _mark_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``found``, whether their ``doc_id`` is among ``ids``; no text is shuffled to tell.
+
+    Each id sets the bit that its hash points to.  Documents that meet such a bit by chance are few; a join
+    of ids alone lists them.
+    """
+    bitmaps = min(MAX_BITMAPS, ids.count() * BITS_PER_ID // BITMAP_BITS + 1)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(bitmaps * BITMAP_BITS))
+    bitmap, bit = F.floor(place / BITMAP_BITS).alias("bitmap"), F.pmod(place, F.lit(BITMAP_BITS)).alias("bit")
+    held = ids.select(bitmap, bit).groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("held"))
+    byte = F.conv(F.hex(F.substring("held", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = F.col("doc_id").isNotNull() & F.col("held").isNotNull() & (F.getbit(byte, F.pmod("bit", F.lit(8)).cast("int")) == 1)
+    marked = docs.select("*", bitmap, bit).join(F.broadcast(held), "bitmap", "left").select(*docs.columns, met.alias("met"))
+    by_chance = settle(marked.where("met").select("doc_id").distinct().join(ids, "doc_id", "left_anti"), "untrusted-ids")
+    return marked.join(by_chance.withColumn("by_chance", F.lit(True)), "doc_id", "left").select(
+        *docs.columns, (F.col("met") & F.col("by_chance").isNull()).alias("found"))
+
+
 def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(half, text) of all trusted documents; ``half`` is 0 or 1 by a hash of the id."""
+    """(half, text) of all documents; ``half`` is 0 or 1 by a hash of the id for trusted ones, and null for others."""
     ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    half = F.pmod(F.xxhash64(F.lit("trusted"), "doc_id"), F.lit(2)).cast("int").alias("half")
-    return settle(docs.select("doc_id", "text").join(ids, "doc_id").select(half, "text"), "trusted-texts")
+    half = F.when(F.col("found"), F.pmod(F.xxhash64(F.lit("trusted"), "doc_id"), F.lit(2)).cast("int")).alias("half")
+    return _mark_ids(docs.select("doc_id", "text"), ids).select(half, "text")
 
 
-def _bucket_counts(hashed: DataFrame, half: Column) -> list[list[int]]:
-    """For each half the number of n-grams in every bucket."""
-    ngrams = hashed.select(half.alias("half"), F.explode(_ngrams(F.col("hashes"))).alias("ngram"))
-    counts = [[0] * BUCKETS, [0] * BUCKETS]
-    for r in ngrams.groupBy("half", _bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("n")).collect():
-        counts[r.half][r.bucket] = r.n
+def _bucket_counts(hashed: DataFrame, part: Column, parts: int = 2) -> list[list[int]]:
+    """For each part, numbered from 0, the number of n-grams in every bucket."""
+    ngrams = hashed.select(part.alias("part"), F.explode(_ngrams(F.col("hashes"))).alias("ngram"))
+    counts = [[0] * BUCKETS for _ in range(parts)]
+    for r in ngrams.groupBy("part", _bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("n")).collect():
+        counts[r.part][r.bucket] = r.n
     return counts
 
 
@@ -151,10 +172,12 @@ def judge_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A null text has no words and fails.  Without trusted documents only the plain rules count.
     """
     hashed = with_hashes(docs)
-    good = with_hashes(_trusted_texts(docs, trusted))
-    halves, every = _bucket_counts(good, F.col("row.half")), _bucket_counts(hashed, F.lit(0))[0]
-    ratios = log_ratios([a + b for a, b in zip(*halves)], every)
-    threshold = _threshold(good, halves, every)
+    marked = with_hashes(_trusted_texts(docs, trusted))
+    *halves, others = _bucket_counts(marked, F.coalesce("row.half", F.lit(2)), parts=3)
+    good = [sum(counts) for counts in zip(*halves)]
+    every = [sum(counts) for counts in zip(good, others)]
+    ratios = log_ratios(good, every)
+    threshold = _threshold(marked.where("row.half IS NOT NULL"), halves, every)
     text = F.coalesce("row.text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = _with_repeated_words(hashed).select(

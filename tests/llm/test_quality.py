@@ -70,3 +70,16 @@ def test_every_trusted_document_counts(spark):
     assert sum(map(sum, halves)) == 24_000 * (2 * 60 - 1)
     assert min(map(sum, halves)) > 11_000 * (2 * 60 - 1)
     assert quality.judge_documents(docs, docs).where("kept").count() == 24_000
+
+
+def test_trusted_documents_are_found_without_shuffling_texts(spark, monkeypatch, capsys):
+    """With one bit for each id, many other documents meet a bit by chance."""
+    monkeypatch.setattr(quality, "BITS_PER_ID", 1)
+    docs = spark.range(-60_000, 60_000).selectExpr("IF(id = 0, NULL, id) AS doc_id", "concat('text ', id) AS text")
+    ids = spark.range(-90_000, 90_000, 3).selectExpr("id AS doc_id").where("id <> 0")
+    found = quality._mark_ids(docs.union(docs.where("doc_id = 3")), ids)
+    assert found.count() == 120_001
+    found = found.where("found")
+    assert sorted(r.doc_id for r in found.collect()) == sorted([i for i in range(-60_000, 60_000, 3) if i] + [3])
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
