@@ -132,8 +132,9 @@ def _bucket_counts(hashed: DataFrame, part: Column, parts: int = 2) -> list[list
     """For each part, numbered from 0, the number of n-grams in every bucket."""
     ngrams = hashed.select(part.alias("part"), F.explode(_ngrams(F.col("hashes"))).alias("ngram"))
     counts = [[0] * BUCKETS for _ in range(parts)]
-    for r in ngrams.groupBy("part", _bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("n")).collect():
-        counts[r.part][r.bucket] = r.n
+    # One number as the key costs less than two.
+    for r in ngrams.groupBy((F.col("part") * BUCKETS + _bucket(F.col("ngram"))).alias("place")).agg(F.count("*").alias("n")).collect():
+        counts[r.place // BUCKETS][r.place % BUCKETS] = r.n
     return counts
 
 
