@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.sources.tables import read_table
@@ -27,5 +27,7 @@ def read_with_file_identity(spark: SparkSession, base: str, name: str) -> DataFr
     return with_file_identity(read_table(spark, base, name))
 
 
-def file_list(stamped: DataFrame) -> DataFrame:
-    return stamped.select("file_path", "file_size", "modified_at").distinct()
+def file_list(stamped: DataFrame, *facts: Column) -> DataFrame:
+    """The files that rows come from, each with ``facts`` aggregated from its rows."""
+    identity = ["file_path", "file_size", "modified_at"]
+    return stamped.groupBy(*identity).agg(*facts) if facts else stamped.select(*identity).distinct()

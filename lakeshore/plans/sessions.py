@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators import quality, reports, sessions
-from lakeshore.operators.loads import FILE_COLS, copy_into, create_load_table, pending_files, stamp_file_identity
+from lakeshore.operators.loads import copy_into, create_load_table, pending_files, stamp_file_identity
 from lakeshore.plans.common import file_list, read_with_file_identity, with_file_identity
 from lakeshore.schemas import SESSION_TIMESTAMP_SCHEMA, USER_SESSION_CHANNEL_SCHEMA
 from lakeshore.sources.csvfiles import read_csv_strict
@@ -155,26 +155,49 @@ def load_sessions(wh: Warehouse, channels: DataFrame, timestamps: DataFrame, str
     ``strict`` one such row in a new file fails the load, and no row is written.
     Each staged file loads only once.  ``channels`` and ``timestamps`` carry
     their file identity (``file_path, file_size, modified_at``).
+
+    One pass over the rows lists their files, each with a rule that it breaks.  The
+    new ones among them are kept as a small table, so rows meet them without a
+    shuffle, and quarantines are written only if there is something to put there.
     """
     names = _prepare(wh)
     channels = quality.apply_defaults(channels, CHANNEL_DEFAULTS)
     c_good, c_bad = _split(channels, ["userId", "sessionId", "channel"], CHANNEL_NOT_NULL, CHANNEL_MAX_LENGTH)
     t_good, t_bad = _split(timestamps, ["sessionId", "ts"], [], TIMESTAMP_MAX_LENGTH)
-    files = file_list(channels).unionByName(file_list(timestamps))
+    files = file_list(channels, _broken_rule(CHANNEL_NOT_NULL, CHANNEL_MAX_LENGTH)).unionByName(
+        file_list(timestamps, _broken_rule([], TIMESTAMP_MAX_LENGTH)))
+    pending = pending_files(wh, names["channel"], files, _companions(names))
+    pending = wh.spark.read.schema(pending.schema).parquet(wh.write_scratch(pending, "session-files"))
+    broken = pending.where("rule IS NOT NULL").first()
+    if broken and strict:
+        raise ValueError(f"a row of {broken['file_path']} breaks the rule {broken['rule']}; nothing was loaded")
     # Both raw tables share one loaded-files record through the channel table's
     # load; the timestamp rows and both quarantines ride along atomically.
-    extra = {names["timestamp"]: t_good, names["channel_quarantine"]: c_bad,
-             names["timestamp_quarantine"]: t_bad}
-    if strict:
-        pending = pending_files(wh, names["channel"], files, tuple(extra)).toDF(*FILE_COLS)
-        for bad in (c_bad, t_bad):
-            broken = bad.join(pending, FILE_COLS, "left_semi").select("_file_path", "rule").first()
-            if broken:
-                raise ValueError(f"a row of {broken['_file_path']} breaks the rule {broken['rule']}; nothing was loaded")
-    copy_into(wh, names["channel"], c_good, files, force=False, extra=extra)
+    extra = {names["timestamp"]: t_good}
+    if broken:
+        extra |= {names["channel_quarantine"]: c_bad, names["timestamp_quarantine"]: t_bad}
+    copy_into(wh, names["channel"], c_good, pending, force=True, extra=extra)  # none of these was loaded before
     return names
 
 
+def _companions(names: dict[str, str]) -> tuple[str, ...]:
+    """The tables that one load fills besides the channel table."""
+    return tuple(table for key, table in names.items() if key != "channel")
+
+
+def _broken_rule(not_null: list[str], max_length: dict[str, int]) -> Column:
+    """A rule that some row breaks, or NULL."""
+    # A set of the few names is kept per file while hashing; the smallest text itself would need sorted rows.
+    return F.array_min(F.collect_set(F.get(quality.broken_rules(not_null, max_length), F.lit(0)))).alias("rule")
+
+
+def _unloaded_rows(wh: Warehouse, names: dict[str, str], path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the CSV files under ``path`` that weren't loaded before; the others aren't opened."""
+    present = with_file_identity(wh.spark.read.format("binaryFile").load(path).select("path"))  # without their content
+    new = [r.file_path for r in pending_files(wh, names["channel"], present, _companions(names)).select("file_path").collect()]
+    return with_file_identity(read_csv_strict(wh.spark, path, schema, multi_line=True)).where(F.col("file_path").isin(new))
+
+
 def load_session_csv(wh: Warehouse, channels_path: str, timestamps_path: str) -> dict[str, str]:
     """Load one delivery of session CSV files, both tables or neither.
 
@@ -182,9 +205,9 @@ def load_session_csv(wh: Warehouse, channels_path: str, timestamps_path: str) ->
     fields may hold commas, doubled quotes and line breaks.  A row that breaks a
     column rule or can't be read fails the load.  Files loaded before are skipped.
     """
-    channels, timestamps = (
-        with_file_identity(read_csv_strict(wh.spark, path, schema, multi_line=True))
-        for path, schema in ((channels_path, USER_SESSION_CHANNEL_SCHEMA), (timestamps_path, SESSION_TIMESTAMP_SCHEMA)))
+    names = _prepare(wh)
+    channels = _unloaded_rows(wh, names, channels_path, USER_SESSION_CHANNEL_SCHEMA)
+    timestamps = _unloaded_rows(wh, names, timestamps_path, SESSION_TIMESTAMP_SCHEMA)
     return load_sessions(wh, channels, timestamps, strict=True)
 
 

@@ -7,6 +7,10 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from lakeshore.operators.loads import loaded_files_table
+from lakeshore.plans import sessions
 from lakeshore.plans.nps import append_nps_csv
 from lakeshore.plans.sessions import load_session_csv
 from lakeshore.session import scratch_path
@@ -39,6 +43,35 @@ def test_session_files_load_whole_or_not_at_all(spark):
         ("a", dt.datetime(2024, 6, 1, 9, 0, 0, 123456)), ("b", None)]
 
 
+def test_session_rows_are_read_to_check_and_to_store_them_and_loaded_ones_never(spark, monkeypatch):
+    wh, folder = Warehouse.scratch(spark, "csv"), scratch_path(spark, "landing")
+    channels = _write(spark, folder, "c", 'userId,sessionId,channel\n"1","a","web"')
+    stamps = _write(spark, folder, "t", 'sessionId,ts\n"a",\n"b",\n,')
+    read, strict = spark.sparkContext.accumulator(0), sessions.read_csv_strict
+    count = F.udf(lambda *_: read.add(1) or True, "boolean")
+
+    def counted(session, path, schema, **options):
+        rows = strict(session, path, schema, **options)
+        return rows.where(count("sessionId")) if "ts" in schema.names else rows
+
+    monkeypatch.setattr(sessions, "read_csv_strict", counted)
+    names = load_session_csv(wh, channels, stamps)
+    assert wh.read(names["timestamp"]).count() == 3 and read.value == 2 * 3
+    load_session_csv(wh, channels, stamps)
+    assert wh.read(names["timestamp"]).count() == 3 and read.value == 2 * 3
+
+
+def test_session_files_without_rows_are_no_load(spark):
+    wh, folder = Warehouse.scratch(spark, "csv"), scratch_path(spark, "landing")
+    channels = _write(spark, folder, "c", "userId,sessionId,channel")
+    stamps = _write(spark, folder, "t", 'sessionId,ts\n"a",')
+    names = load_session_csv(wh, channels, channels)
+    assert wh.read(loaded_files_table(names["channel"])).count() == 0
+    load_session_csv(wh, channels, stamps)
+    assert [wh.read(names[n]).count() for n in names] == [0, 1, 0, 0]
+    assert [r.n_rows for r in wh.read(loaded_files_table(names["channel"])).collect()] == [0]
+
+
 def test_survey_files_append_once_and_malformed_ones_not_at_all(spark):
     wh, folder = Warehouse.scratch(spark, "csv"), scratch_path(spark, "landing")
 
