similar_items_all_products: let documents meet once for both sides

Symptom: Finding similar items shuffled several copies of every vector, and the number of copies grew with the number of products.
Evidence: 39 MB were shuffled for 0.01 GB of input. Every vector went to one task per 1,024 products as a document, and again as a query, although both sides are the same table.
Fix: Documents that look for each other are dealt once, into blocks of 4,096. Two blocks meet in one task, which works out the closeness of each pair once and finds the neighbours of both sides. The matrix is handled in strips, so tasks hold less than before.
Effect: at 1 GB of input CPU 576 -> 462 s, shuffle 2.47 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.26 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 171 -> 186 MB; at 6 GB of input CPU 9062 -> 6647 s, shuffle 58.93 -> 21.09 GB, spill 1.44 -> 0.00 GB, read 2.13 -> 1.55 GB, longest task 65 -> 58 s, peak JVM execution memory of a task 1000 -> 575 MB; with hot keys, at 1 GB of input CPU 587 -> 434 s, shuffle 2.30 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.25 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 206 -> 152 MB.

@@ -9,7 +9,8 @@ executors: each task scores one block of documents against one of queries with
 a matrix product and keeps its local top ``k`` per query.  A final group limit
 picks the global top ``k``.  Exact search pairs every block of queries with
 every block of documents; approximate search pairs queries with the blocks of
-their closest clusters only.
+their closest clusters only.  Where documents look for each other, two blocks
+meet once and each finds its neighbours in the other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from lakeshore.operators.topk import top_k_per_group
 # Documents and queries in a block, on average.
 DOC_BLOCK = 8_192
 QUERY_BLOCK = 1_024
+# Documents in a block where they look for each other.
+PEER_BLOCK = 4_096
 ROUND_PLACES = 6
 
 # Approximate search probes so many clusters at least, and as many as it takes to find this share of the
@@ -70,7 +73,11 @@ def _local_top(keys: np.ndarray, queries: np.ndarray, d: pd.DataFrame, k: int, e
     documents, ids = _matrix(d["embedding"]), d["doc_id"].to_numpy(dtype=object)
     if queries.shape[1] != documents.shape[1]:
         raise ValueError(f"vectors of unequal length: queries have {queries.shape[1]}, documents {documents.shape[1]}")
-    closeness = _closeness_matrix(queries, documents)
+    return _best_of_matrix(keys, ids, _closeness_matrix(queries, documents), k, exclude_self)
+
+
+def _best_of_matrix(keys: np.ndarray, ids: np.ndarray, closeness: np.ndarray, k: int, exclude_self: bool) -> pd.DataFrame:
+    """The same from the closeness of each query (row) to each document (column)."""
     rounded = np.round(closeness, ROUND_PLACES)
     if exclude_self:
         rounded[keys[:, None] == ids[None, :]] = -np.inf
@@ -84,12 +91,37 @@ def _top_k_of_blocks(docs: DataFrame, queries: DataFrame, blocks: list[str], k:
 
     def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
-            return pd.DataFrame({"query_key": [], "doc_id": [], "closeness": []}, dtype=object)
+            return _nothing_found()
         return _local_top(q["query_key"].to_numpy(dtype=object), _matrix(q["query_vector"]), d, k, exclude_self)
 
     return queries.groupBy(*blocks).cogroup(docs.groupBy(*blocks)).applyInPandas(score, _scored_schema(queries))
 
 
+def _top_k_among_peers(docs: DataFrame, peer_blocks: int, k: int, exclude_self: bool, schema: T.StructType) -> DataFrame:
+    """The same where the documents are the queries too; a pair's closeness is worked out once, for both."""
+
+    def score(pair: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+        ids, units = rows["doc_id"].to_numpy(dtype=object), _matrix(rows["embedding"])
+        one, other = (np.flatnonzero(rows["block"] == block) for block in pair)
+        found = [_nothing_found()]
+        for start in range(0, len(one) if len(other) else 0, QUERY_BLOCK):  # keeps the matrix small
+            some = one[start:start + QUERY_BLOCK]
+            closeness = _closeness_matrix(units[some], units[other])
+            found.append(_best_of_matrix(ids[some], ids[other], closeness, k, exclude_self))
+            if pair[0] != pair[1]:
+                found.append(_best_of_matrix(ids[other], ids[some], closeness.T, k, exclude_self))
+        return pd.concat(found[1:] or found)
+
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(peer_blocks)).cast("int").alias("block")
+    dealt = docs.select("doc_id", "embedding", block, _all(peer_blocks).alias("met")).select(
+        "doc_id", "embedding", "block", F.least("block", "met").alias("i"), F.greatest("block", "met").alias("j"))
+    return dealt.groupBy("i", "j").applyInPandas(score, schema)
+
+
+def _nothing_found() -> pd.DataFrame:
+    return pd.DataFrame({"query_key": [], "doc_id": [], "closeness": []}, dtype=object)
+
+
 def _top_k_of_batches(docs: DataFrame, queries: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     """The same for a small batch of queries: they go to the documents, which aren't shuffled."""
     rows = queries.collect()
@@ -124,21 +156,24 @@ def _all(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame, k: int,
+def nearest_neighbors(spark: SparkSession, docs: DataFrame, queries: DataFrame | None, k: int,
                       key_col: str = "query_id", vec_col: str = "query_vector",
                       exclude_self: bool = False) -> DataFrame:
     """(key, rank, doc_id, closeness): the ``k`` closest usable documents per query.
 
     ``docs`` has ``doc_id, embedding`` (usable vectors only); ``queries`` has a
-    key and a vector.  Queries with NULL or zero vectors are skipped.  Ties are
+    key and a vector.  Queries with NULL or zero vectors are skipped.  Without
+    ``queries`` every document is one, with its ``doc_id`` as the key.  Ties are
     broken by closeness rounded to 6 places, descending, then ``doc_id``.
     With ``exclude_self`` a document is never its own neighbour (the key is a
     ``doc_id``).
     """
     ship_package(spark)
-    asked = _usable_queries(queries, key_col, vec_col)
+    asked = _usable_queries(docs, "doc_id", "embedding") if queries is None else _usable_queries(queries, key_col, vec_col)
     if (n_queries := asked.count()) <= QUERY_BLOCK:
         return _ranked(_top_k_of_batches(docs, asked, k, exclude_self), key_col, k)
+    if queries is None:
+        return _ranked(_top_k_among_peers(docs, math.ceil(n_queries / PEER_BLOCK), k, exclude_self, _scored_schema(asked)), key_col, k)
     doc_blocks, query_blocks = (max(1, math.ceil(n / size)) for n, size in ((docs.count(), DOC_BLOCK), (n_queries, QUERY_BLOCK)))
     dealt_docs = docs.select("doc_id", "embedding", F.pmod(F.xxhash64("doc_id"), F.lit(doc_blocks)).cast("int").alias("d"),
                              _all(query_blocks).alias("q"))

@@ -191,8 +191,7 @@ def similar_items_all_products_job(spark: SparkSession, base: str, k: int = 5) -
     """For every product with a vector, its ``k`` most similar other products."""
     docs = corpus(spark, base)
     vecs = doc_vectors(spark, base, docs)
-    top = vectors.nearest_neighbors(spark, vecs, vecs.select(F.col("doc_id").alias("seed"), "embedding"),
-                                    k, key_col="seed", vec_col="embedding", exclude_self=True)
+    top = vectors.nearest_neighbors(spark, vecs, None, k, key_col="seed", exclude_self=True)
     return top.select(F.col("seed").alias("doc_id"), "rank", F.col("doc_id").alias("similar_doc_id"),
                       "closeness")
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.operators import vectors
 from lakeshore.operators.search import keyword_search
@@ -57,6 +58,25 @@ def test_nearest_neighbors_equal_brute_force(spark, monkeypatch, query_block):
     assert {q: [d for _, d in sorted(v)] for q, v in got.items()} == expected
 
 
+@pytest.mark.parametrize("block", [200, 16, 1])
+def test_documents_find_each_other_and_meet_once(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(vectors, "PEER_BLOCK", block)
+    rng = np.random.default_rng(3)
+    docs = [(f"d{i:02d}", rng.normal(size=8).astype(np.float32).tolist()) for i in range(40)]
+    docs += [("same", docs[0][1]), docs[1], docs[1]]  # a tie, and an id that comes three times
+    ddf = spark.createDataFrame(docs, "doc_id string, embedding array<float>").repartition(4)
+
+    found = nearest_neighbors(spark, ddf, None, 5, key_col="seed", exclude_self=True)
+    asked = ddf.select(F.col("doc_id").alias("seed"), "embedding")
+    apart = nearest_neighbors(spark, ddf, asked, 5, key_col="seed", vec_col="embedding", exclude_self=True)
+    rows, expected = ([(r.seed, r.rank, r.doc_id, round(r.closeness, 6)) for r in df.orderBy("seed", "rank").collect()] for df in (found, apart))
+    assert rows == expected and len(rows) == 41 * 5
+
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "CoGroup" not in plan  # one shuffle of vectors, not one for each side
+
+
 def test_approximate_recall_on_clustered_vectors(spark):
     # Made-up vectors: 12 groups around random centres, like products of one category.
     rng = np.random.default_rng(11)
