@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import settle
+from lakeshore.llm.common import settle, shuffle_partitions
 from lakeshore.llm.components import connected_components
 from lakeshore.session import ship_package
 from lakeshore.sources.tables import read_table
@@ -204,7 +204,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: in
     same_words = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
 
     nodes = signed.join(same_words, "digest").where(F.col("doc_id") == F.col("node"))
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    # Dealt by band once, both to find the hubs and to join them; with a given number, parts aren't merged into larger ones.
+    banded = nodes.select("node", F.explode("bands").alias("band")).repartition(shuffle_partitions(docs.sparkSession), "band")
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     clusters = connected_components(banded.join(hubs, "band").select("node", "hub"))
 

@@ -56,6 +56,24 @@ def test_large_groups_in_blocks_match_all_pairs(spark, monkeypatch):
     check(spark, list(enumerate(family(2, 200), 1000)), width=5)
 
 
+def test_bands_are_shuffled_once(spark, monkeypatch):
+    graphs = []
+    monkeypatch.setattr(near_dups, "connected_components", lambda edges: graphs.append(edges) or connected_components(edges))
+    near_dups.near_duplicates(spark.createDataFrame(list(enumerate(family(3, 40))), "doc_id long, text string"))
+    # A final plan before it runs, with the joins of large tables.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = graphs[0].where("node != hub")._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    by_band = [line for line in plan if "Exchange hashpartitioning(band" in line]
+    assert sum("ReusedExchange" not in line for line in by_band) == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "One"), (5, "one "), (6, "one "), (7, "É a b c d"), (8, "é a b c d"),
             (9, "a b c d " * 9_000), (10, "A\vB C D " * 9_000), (10, "one more text with other words"), (12, "one more text with other words"), (12, "ONE")]
